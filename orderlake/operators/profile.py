@@ -41,21 +41,42 @@ def table_profile(df: DataFrame, table_name: str, key: tuple[str, ...]) -> DataF
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column: SQL type, missing count and rate (4 places), distinct non-missing values."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    """Per column: SQL type, missing count and rate (4 places), distinct non-missing values.
+
+    The table is unpivoted to narrow (column, value-as-text, missing) rows
+    and reduced in two aggregations: (column, value) pairs first - map-side
+    partial aggregation collapses repeated values, so a column with few
+    distinct values costs little - then per column.  This keeps the counts
+    exact without one wide distinct aggregate per column.
+    """
+    cells = []
     for i, c in enumerate(df.columns):
-        miss = _missing(df, c)
-        aggs += [F.count_if(miss).alias(f"_m{i}"),
-                 F.count_distinct(F.when(~miss, F.col(c))).alias(f"_u{i}")]
-    entries = [F.struct(F.lit(c).alias("column_name"),
-                        F.lit(df.schema[c].dataType.simpleString()).alias("dtype"),
-                        F.col(f"_m{i}").alias("missing_count"),
-                        F.col(f"_u{i}").alias("unique_count"))
-               for i, c in enumerate(df.columns)]
-    rows = df.agg(*aggs).select("_rows", F.inline(F.array(*entries)))
-    return rows.select(
-        F.lit(table_name).alias("table_name"), "column_name", "dtype", "missing_count",
-        ratio("missing_count", "_rows", 4).alias("missing_rate"), "unique_count")
+        col = F.col(c)
+        dtype = df.schema[c].dataType
+        if isinstance(dtype, (DoubleType, FloatType)):
+            col = col + F.lit(0.0)  # -0.0 and 0.0 are one value
+        cells.append(F.struct(F.lit(i).alias("i"), col.cast("string").alias("v"),
+                              _missing(df, c).alias("m")))
+    pairs = (df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
+             .groupBy("i", "v", "m").agg(F.count(F.lit(1)).alias("n")))
+    per_col = pairs.groupBy("i").agg(
+        F.sum("n").alias("_rows"),
+        F.coalesce(F.sum(F.when(F.col("m"), F.col("n"))), F.lit(0)).cast("bigint")
+        .alias("missing_count"),
+        F.count_if(~F.col("m")).alias("unique_count"))
+    names = F.array(*[F.lit(c) for c in df.columns])
+    types = F.array(*[F.lit(df.schema[c].dataType.simpleString()) for c in df.columns])
+    profiled = per_col.select("i", "missing_count", "unique_count",
+                              ratio("missing_count", "_rows", 4).alias("missing_rate"))
+    # An empty table has no cells; its columns still get a row with zero counts.
+    all_cols = df.sparkSession.range(len(df.columns)).select(F.col("id").cast("int").alias("i"))
+    return (all_cols.join(profiled, "i", "left").select(
+        F.lit(table_name).alias("table_name"),
+        F.element_at(names, F.col("i") + 1).alias("column_name"),
+        F.element_at(types, F.col("i") + 1).alias("dtype"),
+        F.coalesce("missing_count", F.lit(0).cast("bigint")).alias("missing_count"),
+        F.coalesce("missing_rate", F.lit(0.0)).alias("missing_rate"),
+        F.coalesce("unique_count", F.lit(0).cast("bigint")).alias("unique_count")))
 
 
 def missing_value_ranking(profile: DataFrame) -> DataFrame:

@@ -515,6 +515,27 @@ RAW_FEED_PROFILE_SQL = " UNION ALL ".join(
          if f.key else "CAST(NULL AS BIGINT)"} AS key_duplicates
       FROM {f.raw_name}""" for f in FEEDS.values())
 
+def _column_profile(f) -> str:
+    parts = []
+    for field in f.schema.fields:
+        c, dtype = field.name, field.dataType.simpleString()
+        miss = f"({c} IS NULL OR isnan({c}))" if dtype == "double" else f"{c} IS NULL"
+        parts.append(
+            f"SELECT '{f.raw_name}' AS table_name, '{c}' AS column_name, '{dtype}' AS dtype, "
+            f"count(*) FILTER (WHERE {miss}) AS missing_count, "
+            f"{_hu(f'count(*) FILTER (WHERE {miss})', 'count(*)', 4)} AS missing_rate, "
+            f"count(DISTINCT {c}) FILTER (WHERE NOT {miss}) AS unique_count FROM {f.raw_name}")
+    return " UNION ALL ".join(parts)
+
+
+RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join(_column_profile(f) for f in FEEDS.values())
+
+MISSING_VALUE_RANKING_SQL = f"""
+SELECT table_name, column_name, missing_count, missing_rate,
+  CAST(row_number() OVER (PARTITION BY table_name ORDER BY missing_rate DESC, column_name ASC)
+       AS INTEGER) AS rank_in_table
+FROM ({RAW_COLUMN_PROFILE_SQL}) WHERE missing_count > 0 ORDER BY table_name, rank_in_table"""
+
 STAGED_CUSTOMERS_SQL = ("SELECT customer_id, customer_unique_id, customer_zip_code_prefix, "
                         "customer_city, customer_state FROM raw_customers")
 STAGED_SELLERS_SQL = ("SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state "
@@ -555,5 +576,6 @@ def oracle_queries() -> dict[str, str]:
         "values_outside_domain": VALUES_OUTSIDE_DOMAIN_SQL,
         "load_constraint_check": LOAD_CONSTRAINT_CHECK_SQL,
         "feed_sample_rows": FEED_SAMPLE_ROWS_SQL, "null_token_cleanup": NULL_TOKEN_CLEANUP_SQL,
-        "raw_feed_profile": RAW_FEED_PROFILE_SQL,
+        "raw_feed_profile": RAW_FEED_PROFILE_SQL, "raw_column_profile": RAW_COLUMN_PROFILE_SQL,
+        "missing_value_ranking": MISSING_VALUE_RANKING_SQL,
     }

@@ -44,7 +44,8 @@ JOB = {
     "values_outside_domain": jobs.values_outside_domain,
     "load_constraint_check": jobs.load_constraint_check,
     "feed_sample_rows": jobs.feed_sample_rows, "null_token_cleanup": jobs.null_token_cleanup,
-    "raw_feed_profile": jobs.raw_feed_profile,
+    "raw_feed_profile": jobs.raw_feed_profile, "raw_column_profile": jobs.raw_column_profile,
+    "missing_value_ranking": jobs.missing_value_ranking,
 }
 
 
