@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Marker the parser returns for an unquoted empty field (a NUL character,
+# which never occurs in the feeds' text).
+_UNQUOTED_EMPTY = "\u0000"
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -19,9 +22,11 @@ def csv_scan(spark: SparkSession, paths: str | list[str], schema: StructType,
     """Read headed CSV under a declared schema; quoted line breaks stay in their field.
 
     An empty unquoted field is NULL; a quoted empty field is the empty string.
+    The parser reports unquoted empties as ``_UNQUOTED_EMPTY``, which is
+    declared as the null marker, so the two cases stay apart.
     """
     reader = (spark.read.schema(schema).option("header", "true").option("multiLine", multiline)
-              .option("quote", '"').option("escape", '"').option("nullValue", "")
+              .option("quote", '"').option("escape", '"').option("nullValue", _UNQUOTED_EMPTY)
               .option("emptyValue", "").option("mode", "FAILFAST").option("encoding", encoding)
               .options(**_KEEP_SPACES))
     return reader.csv(paths)
