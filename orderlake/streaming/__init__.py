@@ -1,0 +1,5 @@
+"""Streaming entry points.
+
+None: every warehouse refresh is a full batch reload of the raw feeds, and no
+job keeps state between runs.  Incremental landing would start here.
+"""
