@@ -25,18 +25,23 @@ def _missing(df: DataFrame, c: str) -> Column:
 def table_profile(df: DataFrame, table_name: str, key: tuple[str, ...]) -> DataFrame:
     """Rows, columns and surplus duplicate rows, in full and by key (NULLs equal).
 
-    With no key the key count is NULL.
+    Surplus rows are rows minus distinct rows; each count is a plain
+    grouping (partial aggregation first), with no distinct aggregate.  With
+    no key the key count is NULL.
     """
-    aggs = [F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct(F.struct(*df.columns)).alias("_distinct_rows")]
+    full = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("full_row_duplicates"))
     if key:
-        aggs.append(F.count_distinct(F.struct(*key)).alias("_distinct_keys"))
-    agg = df.agg(*aggs)
-    key_dups = (F.col("row_count") - F.col("_distinct_keys")) if key else F.lit(None)
-    return agg.select(
-        F.lit(table_name).alias("table_name"), "row_count",
+        by_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).agg(
+            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("key_duplicates"))
+        stacked = full.unionByName(by_key, allowMissingColumns=True)
+        full = stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in stacked.columns])
+    key_dups = F.col("key_duplicates") if key else F.lit(None)
+    return full.select(
+        F.lit(table_name).alias("table_name"), F.col("row_count").cast("bigint").alias("row_count"),
         F.lit(len(df.columns)).alias("column_count"),
-        (F.col("row_count") - F.col("_distinct_rows")).alias("full_row_duplicates"),
+        F.col("full_row_duplicates").cast("bigint").alias("full_row_duplicates"),
         F.lit(",".join(key)).alias("key_columns"), key_dups.cast("bigint").alias("key_duplicates"))
 
 

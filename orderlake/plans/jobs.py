@@ -12,6 +12,7 @@ frames are read back from what was written whenever the job writes.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -798,8 +799,11 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = N
     state: dict[str, DataFrame] = {}
 
     def profile():
-        raw_feed_profile(spark, raw_dir, out)
-        raw_column_profile(spark, raw_dir, out)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            done = [pool.submit(raw_feed_profile, spark, raw_dir, out),
+                    pool.submit(raw_column_profile, spark, raw_dir, out)]
+            for future in done:
+                future.result()
 
     def land():
         write_report(land_all(spark, raw_dir, f"{out}/ods", run_ts), out, "ods_load_audit")

@@ -9,6 +9,7 @@ and leaves the others in place.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -91,11 +92,18 @@ def ods_landing(spark: SparkSession, raw_dir: str, ods_dir: str, run_ts: datetim
     names = names or list(FEEDS)
     require_feeds(spark, raw_dir, names)
     dt = run_ts.strftime("%Y-%m-%d")
+
+    def land(name: str) -> int:
+        return land_feed(spark, read_feed(spark, raw_dir, name),
+                         f"{ods_dir}/{feed(name).ods_name}", run_ts)
+    # The feeds are independent: their write jobs are submitted together so
+    # small feeds do not wait behind large ones.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        counts = dict(zip(names, pool.map(land, names)))
     rows = []
     for name in names:
         f = feed(name)
-        source = read_feed(spark, raw_dir, name)
-        written = land_feed(spark, source, f"{ods_dir}/{f.ods_name}", run_ts)
+        written = counts[name]
         loaded = read_partition(spark, f"{ods_dir}/{f.ods_name}", landed_schema(f.schema), dt)
         rows.append(loaded.agg(F.count(F.lit(1)).alias("loaded_row_count")).select(
             F.lit(f.ods_name).alias("ods_table"),
