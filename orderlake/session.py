@@ -25,13 +25,17 @@ SESSION_CONF = {
 }
 
 
+# Batch jobs run without the web UI, which would otherwise open a port.
+BUILD_CONF = {"spark.ui.enabled": "false"}
+
+
 def build_session(master: str | None = None, app_name: str = "orderlake",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the warehouse settings applied."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_CONF, **(conf or {})}.items():
+    for key, value in {**BUILD_CONF, **SESSION_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
