@@ -544,6 +544,84 @@ STAGED_CATEGORY_TRANSLATION_SQL = ("SELECT product_category_name, product_catego
                                    "FROM raw_category_translation")
 
 
+_DEC = "CAST({} AS DECIMAL(24,6))"
+
+DASHBOARD_KPI_SUMMARY_SQL = f"""{CORE_CTES}
+SELECT min(stat_date) AS start_date, max(stat_date) AS end_date,
+  {_round2(f'sum({_GMV_DEC})')} AS total_gmv, sum(daily_order_count) AS total_order_count,
+  {_round2(_DEC.format('arg_max(cumulative_gmv, stat_date)'))} AS total_cumulative_gmv_latest,
+  arg_max(cumulative_order_count, stat_date) AS total_cumulative_order_count_latest,
+  {_hu(f'sum({_GMV_DEC})', 'count(*)', 2, 'NULL')} AS average_daily_gmv,
+  {_hu('sum(daily_order_count)', 'count(*)', 2, 'NULL')} AS average_daily_order_count,
+  {_hu(f'coalesce(sum({_GMV_DEC}), 0)', 'coalesce(sum(daily_order_count), 0)', 4)} AS overall_aov,
+  {_hu('sum(' + _DEC.format('daily_delivery_rate') + ')', 'count(*)', 4, 'NULL')} AS average_delivery_rate,
+  {_hu('sum(' + _DEC.format('daily_late_delivery_rate') + ')', 'count(*)', 4, 'NULL')}
+    AS average_late_delivery_rate,
+  {_hu('sum(' + _DEC.format('daily_review_rate') + ')', 'count(*)', 4, 'NULL')} AS average_review_rate,
+  {_hu('sum(' + _DEC.format('daily_average_review_score') + ')', 'count(*)', 4, 'NULL')}
+    AS average_review_score,
+  max(stat_date) AS latest_stat_date,
+  {_round2(_DEC.format('arg_max(daily_gmv, stat_date)'))} AS latest_daily_gmv,
+  arg_max(daily_order_count, stat_date) AS latest_daily_order_count,
+  {_round2(_DEC.format('arg_max(daily_aov, stat_date)'), 4)} AS latest_daily_aov
+FROM ads"""
+
+_KEPT = ("order_status NOT IN ('canceled', 'unavailable') AND customer_unique_id IS NOT NULL "
+         "AND order_purchase_timestamp IS NOT NULL")
+
+RFM_REPORT_SQL = f"""WITH rfm AS ({CUSTOMER_RFM_SQL}),
+snapd AS ({CORE_CTES} SELECT strftime(max(order_purchase_timestamp) + INTERVAL 1 DAY, '%Y-%m-%d') AS d
+          FROM dwd WHERE {_KEPT})
+SELECT 'ads_customer_rfm' AS table_name, (SELECT d FROM snapd) AS snapshot_date,
+  count(*) AS customer_count, count(*) FILTER (WHERE frequency > 1) AS repeat_customer_count,
+  {_hu('sum(recency)', 'count(*)', 1, 'NULL')} AS avg_recency_days,
+  {_hu('sum(frequency)', 'count(*)', 3, 'NULL')} AS avg_frequency,
+  {_hu('sum(monetary)', 'count(*)', 2, 'NULL')} AS avg_monetary,
+  count(DISTINCT segment) AS segment_count, {_round2('sum(monetary)')} AS total_monetary
+FROM rfm"""
+
+DT_PARTITION_REWRITE_SQL = """
+SELECT '2024-01-01' AS dt, count(*) AS row_count, count(DISTINCT order_id) AS distinct_order_count,
+  TIMESTAMP '2024-01-01 00:00:00' AS loaded_at FROM raw_orders
+UNION ALL
+SELECT '2024-01-02', count(*), count(DISTINCT order_id), TIMESTAMP '2024-01-02 00:00:00'
+FROM raw_orders"""
+
+ODS_LANDING_SQL = " UNION ALL ".join(
+    f"SELECT '{f.ods_name}' AS ods_table, count(*) AS source_row_count, "
+    f"{len(f.schema.fields)} AS source_column_count, count(*) AS loaded_row_count, "
+    f"{len(f.schema.fields) + 2} AS loaded_column_count, true AS row_count_match, "
+    f"'PASS' AS status FROM {f.raw_name}" for f in FEEDS.values())
+
+LANDING_CHECKS_SQL = " UNION ALL ".join(
+    [f"SELECT 'schema_exists' AS check_type, '{ns}' AS schema, '' AS \"table\", '' AS \"column\", "
+     "'exists' AS expected, 'exists' AS actual, 'PASS' AS status" for ns in ("ods", "dwd", "dws", "ads")]
+    + [f"SELECT '{kind}', 'ods', '{f.ods_name}', '{col}', {exp}, {act}, 'PASS' FROM "
+       f"(SELECT CAST(count(*) AS VARCHAR) AS n FROM {f.raw_name})"
+       for f in FEEDS.values() for kind, col, exp, act in (
+           ("table_exists", "", "'exists'", "'exists'"), ("row_count_positive", "", "'> 0'", "n"),
+           ("column_exists", "loaded_at", "'exists'", "'exists'"),
+           ("column_exists", "dt", "'exists'", "'exists'"),
+           ("raw_row_count_match", "", "n", "n"))])
+
+ANALYSIS_REFRESH_SQL = f"""
+SELECT 1 AS step_order, 'Customer RFM Segmentation' AS step_name, 'PASS' AS status,
+  (SELECT count(*) FROM ({CUSTOMER_RFM_SQL})) AS output_rows
+UNION ALL SELECT 2, 'Product Category Ranking', 'PASS', (SELECT count(*) FROM ({CATEGORY_RANK_SQL}))
+UNION ALL SELECT 3, 'Geographic State Summary', 'PASS', (SELECT count(*) FROM ({STATE_SUMMARY_SQL}))"""
+
+PUBLISH_LAYERS_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{ns}', '{name}', '{kind}')" for ns, name, kind in
+    [("ods", f.ods_name, "table") for f in FEEDS.values()]
+    + [("staging", v, "view") for v in (
+        "stg_orders", "stg_order_items", "stg_order_payments", "stg_order_reviews", "stg_products",
+        "stg_customers", "stg_sellers", "stg_product_category_translation")]
+    + [("dwd", "dwd_order_detail", "table"), ("dws", "dws_daily_order_summary", "table"),
+       ("ads", "ads_daily_business_overview", "table"), ("ads", "ads_customer_rfm", "table"),
+       ("ads", "ads_product_category_rank", "table"), ("ads", "ads_geo_state_summary", "table")]
+) + ") AS t(namespace, object_name, kind)"
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries whose result SQL states exactly."""
     return {
@@ -578,4 +656,8 @@ def oracle_queries() -> dict[str, str]:
         "feed_sample_rows": FEED_SAMPLE_ROWS_SQL, "null_token_cleanup": NULL_TOKEN_CLEANUP_SQL,
         "raw_feed_profile": RAW_FEED_PROFILE_SQL, "raw_column_profile": RAW_COLUMN_PROFILE_SQL,
         "missing_value_ranking": MISSING_VALUE_RANKING_SQL,
+        "dashboard_kpi_summary": DASHBOARD_KPI_SUMMARY_SQL, "rfm_report": RFM_REPORT_SQL,
+        "dt_partition_rewrite": DT_PARTITION_REWRITE_SQL, "ods_landing": ODS_LANDING_SQL,
+        "landing_checks": LANDING_CHECKS_SQL, "analysis_refresh": ANALYSIS_REFRESH_SQL,
+        "publish_layers": PUBLISH_LAYERS_SQL,
     }

@@ -46,6 +46,10 @@ JOB = {
     "feed_sample_rows": jobs.feed_sample_rows, "null_token_cleanup": jobs.null_token_cleanup,
     "raw_feed_profile": jobs.raw_feed_profile, "raw_column_profile": jobs.raw_column_profile,
     "missing_value_ranking": jobs.missing_value_ranking,
+    "dashboard_kpi_summary": jobs.dashboard_kpi_summary, "rfm_report": jobs.rfm_report,
+    "dt_partition_rewrite": jobs.dt_partition_rewrite, "ods_landing": jobs.ods_landing,
+    "landing_checks": jobs.landing_checks, "analysis_refresh": jobs.analysis_refresh,
+    "publish_layers": jobs.publish_layers,
 }
 
 
