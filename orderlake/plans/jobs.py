@@ -54,6 +54,19 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def concurrently(*steps):
+    """Run independent Spark actions side by side and return their results in order.
+
+    Each step submits its own jobs; running them from separate threads lets
+    the scheduler overlap small jobs instead of queueing them one by one.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def write_table(df: DataFrame, out_dir: str, layer: str, name: str, dt: str) -> DataFrame:
     """Write a ``dt``-partitioned table and return its snapshot read back."""
     path = f"{out_dir}/{layer}/{name}"
@@ -319,8 +332,10 @@ def dwd_order_detail(spark: SparkSession, raw_dir: str, out_dir: str | None = No
     out = _out(spark, out_dir, "dwd")
     table = write_table(core_detail(spark, raw_dir, run_ts), out, "dwd", "dwd_order_detail",
                         _dt(run_ts))
-    write_report(reports.order_detail_report(table), out, "order_detail_report")
-    write_report(prof.column_profile(table, "dwd_order_detail"), out, "dwd_order_detail_profile")
+    concurrently(
+        lambda: write_report(reports.order_detail_report(table), out, "order_detail_report"),
+        lambda: write_report(prof.column_profile(table, "dwd_order_detail"), out,
+                             "dwd_order_detail_profile"))
     return table
 
 
@@ -340,9 +355,10 @@ def ads_daily_business_overview(spark: SparkSession, raw_dir: str, out_dir: str
     out = _out(spark, out_dir, "ads")
     ads = core_tables(spark, raw_dir, run_ts)["ads"]
     table = write_table(ads, out, "ads", "ads_daily_business_overview", _dt(run_ts))
-    write_report(reports.daily_overview_report(table), out, "daily_overview_report")
-    write_report(prof.column_profile(table, "ads_daily_business_overview"), out,
-                 "ads_daily_business_overview_profile")
+    concurrently(
+        lambda: write_report(reports.daily_overview_report(table), out, "daily_overview_report"),
+        lambda: write_report(prof.column_profile(table, "ads_daily_business_overview"), out,
+                             "ads_daily_business_overview_profile"))
     return table
 
 
@@ -397,8 +413,10 @@ def ads_customer_rfm(spark: SparkSession, raw_dir: str, out_dir: str | None = No
     snapshot = analysis.rfm_snapshot(dwd)
     rfm = analysis.customer_rfm(dwd, scoring, run_ts, snapshot=snapshot)
     table = write_table(rfm, out, "ads", "ads_customer_rfm", _dt(run_ts))
-    write_report(analysis.segment_summary(table), out, "ads_customer_rfm_segment_summary")
-    write_report(reports.rfm_report(table, snapshot), out, "rfm_report")
+    concurrently(
+        lambda: write_report(analysis.segment_summary(table), out,
+                             "ads_customer_rfm_segment_summary"),
+        lambda: write_report(reports.rfm_report(table, snapshot), out, "rfm_report"))
     return table
 
 
@@ -557,8 +575,8 @@ def quality_suite_job(spark: SparkSession, raw_dir: str, out_dir: str | None = N
                       run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Land and build the layers, run all 96 checks, write results and summary."""
     out = _out(spark, out_dir, "quality")
-    land_all(spark, raw_dir, f"{out}/ods", run_ts)
-    t = _written_core(spark, raw_dir, out, run_ts)
+    _, t = concurrently(lambda: land_all(spark, raw_dir, f"{out}/ods", run_ts),
+                        lambda: _written_core(spark, raw_dir, out, run_ts))
     results = quality_suite.quality_suite(spark, _landed_map(spark, f"{out}/ods", _dt(run_ts)),
                                           t["dwd"], t["dws"], t["ads"], _check_time(run_ts))
     written = write_report(results, out, "quality_check_results")
@@ -799,11 +817,8 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = N
     state: dict[str, DataFrame] = {}
 
     def profile():
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            done = [pool.submit(raw_feed_profile, spark, raw_dir, out),
-                    pool.submit(raw_column_profile, spark, raw_dir, out)]
-            for future in done:
-                future.result()
+        concurrently(lambda: raw_feed_profile(spark, raw_dir, out),
+                     lambda: raw_column_profile(spark, raw_dir, out))
 
     def land():
         write_report(land_all(spark, raw_dir, f"{out}/ods", run_ts), out, "ods_load_audit")
@@ -835,9 +850,10 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = N
 
     def kpis():
         ads = state["ads"]
-        write_report(reports.dashboard_kpi_summary(ads), out, "dashboard_kpi_summary")
-        write_report(dashboard.daily_trend_series(ads), out, "daily_trend_series")
-        write_report(dashboard.chart_rate_series(ads), out, "chart_rate_series")
+        concurrently(
+            lambda: write_report(reports.dashboard_kpi_summary(ads), out, "dashboard_kpi_summary"),
+            lambda: write_report(dashboard.daily_trend_series(ads), out, "daily_trend_series"),
+            lambda: write_report(dashboard.chart_rate_series(ads), out, "chart_rate_series"))
 
     steps = [("Raw Data Profiling", profile), ("Raw to ODS Loading", land),
              ("DWD Order Detail Building", build_dwd), ("DWS Daily Order Summary Building", build_dws),
@@ -891,13 +907,16 @@ def publish_layers(spark: SparkSession, raw_dir: str, out_dir: str | None = None
     out = _out(spark, out_dir, "publish")
     dt = _dt(run_ts)
     land_all(spark, raw_dir, f"{out}/ods", run_ts)
-    t = _written_core(spark, raw_dir, out, run_ts)
     f = _landed_feeds(spark, f"{out}/ods", dt, list(FEEDS))
+    t = _written_core(spark, raw_dir, out, run_ts, feeds=f)
     dwd = t["dwd"]
-    write_table(analysis.customer_rfm(dwd, run_ts=run_ts), out, "ads", "ads_customer_rfm", dt)
-    write_table(analysis.category_rank(_labelled_items(spark, raw_dir, f), run_ts), out, "ads",
-                "ads_product_category_rank", dt)
-    write_table(analysis.state_summary(dwd, run_ts), out, "ads", "ads_geo_state_summary", dt)
+    concurrently(
+        lambda: write_table(analysis.customer_rfm(dwd, run_ts=run_ts), out, "ads",
+                            "ads_customer_rfm", dt),
+        lambda: write_table(analysis.category_rank(_labelled_items(spark, raw_dir, f), run_ts),
+                            out, "ads", "ads_product_category_rank", dt),
+        lambda: write_table(analysis.state_summary(dwd, run_ts), out, "ads",
+                            "ads_geo_state_summary", dt))
     published = []
     for fd in FEEDS.values():
         catalog.register_table(spark, "ods", fd.ods_name, f"{out}/ods/{fd.ods_name}")
