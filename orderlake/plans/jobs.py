@@ -149,12 +149,25 @@ def values_outside_domain(spark: SparkSession, raw_dir: str) -> DataFrame:
                                    "raw_order_reviews", "review_score", REVIEW_SCORES)])
 
 
-def load_constraint_check(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rows of six keyed feeds that a primary-key / NOT NULL load would reject."""
-    names = ["raw_orders", "raw_order_items", "raw_order_payments", "raw_customers",
-             "raw_products", "raw_sellers"]
-    return _union([prof.key_constraint_check(read_feed(spark, raw_dir, n), n, FEEDS[n].key)
-                   for n in names])
+KEYED_FEEDS = ["raw_orders", "raw_order_items", "raw_order_payments", "raw_customers",
+               "raw_products", "raw_sellers"]
+
+
+def load_constraint_check(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
+                          run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Check six keyed feeds against their primary key and NOT NULL columns, then
+    land only the feeds that pass; a failing feed is refused, as a database
+    load with those constraints would refuse it.  Returns the check report."""
+    out = _out(spark, out_dir, "constraint_load")
+    report = write_report(_union([
+        prof.key_constraint_check(read_feed(spark, raw_dir, n), n, FEEDS[n].key)
+        for n in KEYED_FEEDS]), out, "load_constraint_check")
+    # The report has one row per feed: a bounded list of names comes back.
+    passing = [r["table_name"] for r in report.filter(F.col("status") == "PASS")
+               .select("table_name").collect()]
+    if passing:
+        land_all(spark, raw_dir, f"{out}/ods", run_ts, names=passing)
+    return report
 
 
 def null_token_cleanup(spark: SparkSession, raw_dir: str) -> DataFrame:

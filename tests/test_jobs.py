@@ -169,3 +169,74 @@ def test_results_ignore_partition_count(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_constraint_check_refuses_failing_feeds(spark, small):
+    out = fresh()
+    report = {r["table_name"]: r["status"] for r in
+              jobs.load_constraint_check(spark, small, out).collect()}
+    for name, status in report.items():
+        landed = os.path.exists(f"{out}/ods/{feed(name).ods_name}")
+        assert landed == (status == "PASS"), name
+
+
+def test_key_constraint_counts_every_repeated_row(spark):
+    from orderlake.operators.profile import key_constraint_check
+    # Made-up rows: one key on three rows, one NULL key, one clean row.
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), (None, 3), ("b", 4)],
+                               "order_id string, v int")
+    r = key_constraint_check(df, "t", ("order_id",)).first()
+    assert (r["row_count"], r["duplicate_key_rows"], r["null_key_rows"], r["status"]) == (
+        5, 3, 1, "FAIL")
+
+
+def test_schema_tests_count_failures(spark):
+    from orderlake.plans.quality_suite import schema_test
+    df = spark.createDataFrame([("", 1), ("shipped", 2), ("Nope", 3), ("Nope", 4), (None, 5)],
+                               "order_status string, k int")
+    accepted = schema_test(df, "m", "order_status", "accepted_values").first()
+    assert (accepted["failures"], accepted["status"]) == (2, "FAIL")
+    unique = schema_test(df, "m", "order_status", "unique").first()
+    assert unique["failures"] == 1
+    assert schema_test(df, "m", "order_status", "not_null").first()["failures"] == 1
+
+
+def test_reconcile_flags_differences(spark):
+    from orderlake.operators.reconcile import Metric, reconcile_mixed, reconcile_numbers
+    left = spark.createDataFrame([(10, 5.00, "a")], "n long, money double, top string")
+    right = spark.createDataFrame([(10, 5.02, "b")], "n long, money double, top string")
+    rows = {r["metric_name"]: r for r in reconcile_numbers(
+        left.select("n", "money"), right.select("n", "money"),
+        [Metric("n", 0.0, "X"), Metric("money", 0.01, "X")]).collect()}
+    assert rows["n"]["status"] == "PASS" and rows["money"]["status"] == "FAIL"
+    assert abs(rows["money"]["difference"] - 0.02) < 1e-12
+    text = reconcile_mixed(left, right, [Metric("top", None, "X")]).first()
+    assert (text["left_text"], text["right_text"], text["status"]) == ("a", "b", "FAIL")
+
+
+def test_encoding_detection_reads_latin1_and_bom(spark):
+    from orderlake.sources.csv import csv_scan_any_encoding
+    folder = fresh()
+    # Made-up buyer rows with accented city names.
+    header = "customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\n"
+    body = 'c1,u1,01037,"são paulo",SP\nc2,u2,00054,"bogotá, d.c.",DC\n'
+    for name, data in (("utf8.csv", (header + body).encode("utf-8")),
+                       ("bom.csv", b"\xef\xbb\xbf" + (header + body).encode("utf-8")),
+                       ("latin1.csv", (header + body).encode("latin-1"))):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+    rows = csv_scan_any_encoding(spark, folder, feed("customers").schema).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(os.path.basename(r["source_file"]), set()).add(
+            (r["customer_id"], r["customer_zip_code_prefix"], r["customer_city"]))
+    expect = {("c1", "01037", "são paulo"), ("c2", "00054", "bogotá, d.c.")}
+    assert by_file == {"utf8.csv": expect, "bom.csv": expect, "latin1.csv": expect}
+
+
+def test_sample_rows_keep_copies(spark):
+    from orderlake.operators.profile import sample_rows
+    df = spark.createDataFrame([("b",), ("a",), ("a",), ("c",), ("d",), ("e",), ("f",)], "k string")
+    rows = [(r["sample_rank"], r["sample_key"]) for r in
+            sample_rows(df, "t", ("k",)).orderBy("sample_rank").collect()]
+    assert rows == [(1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, "d")]
