@@ -14,10 +14,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions import (MONEY, category_label, elapsed_days, ratio,
-                                 round_half_up, to_cents, with_audit)
+from orderlake.functions import (MONEY, category_label, elapsed_days, normalize_status,
+                                 ratio, round_half_up, to_cents, with_audit)
 from orderlake.operators.ranking import ROWS_PER_BUCKET, exact_rank, ntile_score, quantile_score
-from orderlake.operators.staging import stg_orders, stg_products
 from orderlake.operators.windows import pareto_share, rank_by_measure, share_of_total
 from orderlake.schemas import INVALID_STATUSES
 from orderlake.session import checkpoint_dir
@@ -143,10 +142,13 @@ def valid_order_items_by_category(orders: DataFrame, items: DataFrame, products:
     Items of unknown orders are dropped by a semi join; unknown products
     and missing translations fall back to the raw name or 'unknown'.
     """
-    valid_ids = stg_orders(orders.distinct()).filter(is_valid_status()).select("order_id")
+    # A semi join only tests existence, so the orders need no de-duplication:
+    # only two of their columns are read and nothing wide is shuffled.
+    valid_ids = (orders.select("order_id", normalize_status("order_status").alias("order_status"))
+                 .filter(is_valid_status()).select("order_id"))
     kept = items.distinct().join(valid_ids, "order_id", "left_semi")
-    prods = stg_products(products.distinct()).select("product_id", "product_category_name")
-    names = translation.distinct().select("product_category_name", "product_category_name_english")
+    prods = products.select("product_id", "product_category_name").distinct()
+    names = translation.select("product_category_name", "product_category_name_english").distinct()
     labelled = (kept.join(prods, "product_id", "left")
                 .join(bounded_broadcast(names), "product_category_name", "left"))
     return labelled.select(

@@ -15,8 +15,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import (MONEY, date_key, flag, month_key, ratio, to_cents,
-                                 with_audit)
+from orderlake.functions import (MONEY, date_key, flag, month_key, parse_ts, ratio,
+                                 to_cents, with_audit)
 from orderlake.operators.rollups import (delivery_metrics, item_rollup, payment_rollup,
                                          review_rollup)
 from orderlake.operators.staging import (stg_customers, stg_order_items,
@@ -72,7 +72,7 @@ def order_detail(orders: DataFrame, customers: DataFrame, items: DataFrame,
     payments or reviews get zeros, 'unknown' and a NULL score.  With
     ``run_ts`` the table ends with ``dwd_loaded_at`` and ``dt``.
     """
-    buyers = stg_customers(customers.distinct()).drop("customer_zip_code_prefix")
+    buyers = stg_customers(customers).drop("customer_zip_code_prefix").distinct()
     item_totals = item_rollup(stg_order_items(items.distinct()))
     pay_totals = payment_rollup(stg_order_payments(payments.distinct()))
     review_totals = review_rollup(stg_order_reviews(reviews.distinct()))
@@ -197,9 +197,9 @@ def daily_gmv_growth(orders: DataFrame, payments: DataFrame) -> DataFrame:
     Orders with a parseable purchase time, any status; payments of unknown
     orders are ignored.  Payments are summed per order before the join.
     """
-    dated = (stg_orders(orders.distinct())
-             .filter(F.col("order_purchase_timestamp").isNotNull())
-             .select("order_id", date_key("order_purchase_timestamp").alias("stat_date")))
+    dated = (orders.select("order_id", date_key(parse_ts("order_purchase_timestamp"))
+                           .alias("stat_date"))
+             .filter(F.col("stat_date").isNotNull()).distinct())
     paid = (payments.distinct().groupBy("order_id")
             .agg(F.sum(to_cents("payment_value")).alias("paid")))
     daily = (dated.join(paid, "order_id", "left").groupBy("stat_date")

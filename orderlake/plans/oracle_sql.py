@@ -148,8 +148,8 @@ SELECT o.order_id, o.customer_id, c.customer_unique_id, c.customer_city, c.custo
   o.delivery_days, o.estimated_delivery_days, o.delivery_delay_days, o.is_delivered,
   o.is_late_delivery, TIMESTAMP '{RUN_TS}' AS dwd_loaded_at, '{RUN_DT}' AS dt
 FROM ({_order_lines(_days)}) o
-LEFT JOIN (SELECT customer_id, customer_unique_id, customer_city, customer_state
-           FROM (SELECT DISTINCT * FROM raw_customers)) c ON o.customer_id = c.customer_id
+LEFT JOIN (SELECT DISTINCT customer_id, customer_unique_id, customer_city, customer_state
+           FROM raw_customers) c ON o.customer_id = c.customer_id
 LEFT JOIN ({_ITEM_ROLLUP}) i ON o.order_id = i.order_id
 LEFT JOIN ({_PAY_ROLLUP}) p ON o.order_id = p.order_id
 LEFT JOIN ({_REVIEW_ROLLUP}) r ON o.order_id = r.order_id
@@ -301,7 +301,7 @@ FROM ads ORDER BY stat_date"""
 DAILY_GMV_GROWTH_SQL = f"""
 WITH o AS (SELECT DISTINCT order_id, stat_date FROM (
              SELECT order_id, strftime({_ts('order_purchase_timestamp')}, '%Y-%m-%d') AS stat_date
-             FROM (SELECT DISTINCT * FROM raw_orders))
+             FROM raw_orders)
            WHERE stat_date IS NOT NULL),
 p AS (SELECT order_id, sum({_cents('payment_value')}) AS paid
       FROM (SELECT DISTINCT * FROM raw_order_payments) GROUP BY order_id),
