@@ -45,43 +45,55 @@ def table_profile(df: DataFrame, table_name: str, key: tuple[str, ...]) -> DataF
         F.lit(",".join(key)).alias("key_columns"), key_dups.cast("bigint").alias("key_duplicates"))
 
 
-def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column: SQL type, missing count and rate (4 places), distinct non-missing values.
-
-    The table is unpivoted to narrow (column, value-as-text, missing) rows
-    and reduced in two aggregations: (column, value) pairs first - map-side
-    partial aggregation collapses repeated values, so a column with few
-    distinct values costs little - then per column.  This keeps the counts
-    exact without one wide distinct aggregate per column.
-    """
+def _cells(df: DataFrame, table_idx: int) -> DataFrame:
+    """Narrow (table, column, value-as-text, missing) cells of one table."""
     cells = []
     for i, c in enumerate(df.columns):
         col = F.col(c)
-        dtype = df.schema[c].dataType
-        if isinstance(dtype, (DoubleType, FloatType)):
+        if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
             col = col + F.lit(0.0)  # -0.0 and 0.0 are one value
         cells.append(F.struct(F.lit(i).alias("i"), col.cast("string").alias("v"),
                               _missing(df, c).alias("m")))
-    pairs = (df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
-             .groupBy("i", "v", "m").agg(F.count(F.lit(1)).alias("n")))
-    per_col = pairs.groupBy("i").agg(
-        F.sum("n").alias("_rows"),
-        F.coalesce(F.sum(F.when(F.col("m"), F.col("n"))), F.lit(0)).cast("bigint")
-        .alias("missing_count"),
-        F.count_if(~F.col("m")).alias("unique_count"))
-    names = F.array(*[F.lit(c) for c in df.columns])
-    types = F.array(*[F.lit(df.schema[c].dataType.simpleString()) for c in df.columns])
-    profiled = per_col.select("i", "missing_count", "unique_count",
-                              ratio("missing_count", "_rows", 4).alias("missing_rate"))
-    # An empty table has no cells; its columns still get a row with zero counts.
-    all_cols = df.sparkSession.range(len(df.columns)).select(F.col("id").cast("int").alias("i"))
-    return (all_cols.join(profiled, "i", "left").select(
-        F.lit(table_name).alias("table_name"),
-        F.element_at(names, F.col("i") + 1).alias("column_name"),
-        F.element_at(types, F.col("i") + 1).alias("dtype"),
-        F.coalesce("missing_count", F.lit(0).cast("bigint")).alias("missing_count"),
-        F.coalesce("missing_rate", F.lit(0.0)).alias("missing_rate"),
-        F.coalesce("unique_count", F.lit(0).cast("bigint")).alias("unique_count")))
+    return (df.select(F.explode(F.array(*cells)).alias("cell"))
+            .select(F.lit(table_idx).alias("t"), "cell.*"))
+
+
+def column_profiles(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per column of every given table: SQL type, missing count and rate (4 places),
+    distinct non-missing values.
+
+    All tables are unpivoted into one stream of narrow cells and reduced in
+    two aggregations: (table, column, value) first - map-side partial
+    aggregation collapses repeated values, so low-cardinality columns cost
+    little - then per column.  Counts stay exact, and the whole profile is
+    one job with two shuffles however many tables and columns it covers.
+    """
+    names = list(tables)
+    cells = None
+    for t, name in enumerate(names):
+        part = _cells(tables[name], t)
+        cells = part if cells is None else cells.unionByName(part)
+    per_col = (cells.groupBy("t", "i", "v", "m").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("t", "i").agg(
+                   F.sum("n").alias("_rows"),
+                   F.coalesce(F.sum(F.when(F.col("m"), F.col("n"))), F.lit(0)).cast("bigint")
+                   .alias("missing_count"),
+                   F.count_if(~F.col("m")).alias("unique_count")))
+    # One row per (table, column) from the schemas, so empty tables still appear.
+    layout = tables[names[0]].sparkSession.createDataFrame(
+        [(t, i, name, c, tables[name].schema[c].dataType.simpleString())
+         for t, name in enumerate(names) for i, c in enumerate(tables[name].columns)],
+        "t int, i int, table_name string, column_name string, dtype string")
+    return (F.broadcast(layout).join(per_col, ["t", "i"], "left")
+            .select("table_name", "column_name", "dtype",
+                    F.coalesce("missing_count", F.lit(0).cast("bigint")).alias("missing_count"),
+                    F.coalesce(ratio("missing_count", "_rows", 4), F.lit(0.0)).alias("missing_rate"),
+                    F.coalesce("unique_count", F.lit(0).cast("bigint")).alias("unique_count")))
+
+
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Column profile of a single table (see ``column_profiles``)."""
+    return column_profiles({table_name: df})
 
 
 def missing_value_ranking(profile: DataFrame) -> DataFrame:

@@ -122,14 +122,14 @@ def raw_feed_profile(spark: SparkSession, raw_dir: str, out_dir: str | None = No
 def raw_column_profile(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type, missing count and rate, and distinct values of every raw feed column."""
     out = _out(spark, out_dir, "raw_profile")
-    parts = [prof.column_profile(read_feed(spark, raw_dir, n), f.raw_name) for n, f in FEEDS.items()]
-    return write_report(_union(parts), out, "raw_column_profile")
+    feeds = {f.raw_name: read_feed(spark, raw_dir, n) for n, f in FEEDS.items()}
+    return write_report(prof.column_profiles(feeds), out, "raw_column_profile")
 
 
 def missing_value_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw feed columns with missing values, worst first within each feed."""
-    parts = [prof.column_profile(read_feed(spark, raw_dir, n), f.raw_name) for n, f in FEEDS.items()]
-    return prof.missing_value_ranking(_union(parts))
+    feeds = {f.raw_name: read_feed(spark, raw_dir, n) for n, f in FEEDS.items()}
+    return prof.missing_value_ranking(prof.column_profiles(feeds))
 
 
 def feed_sample_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -392,9 +392,8 @@ def mart_column_profile(spark: SparkSession, raw_dir: str, out_dir: str | None =
     """Column profile of the three core marts, built with one run stamp."""
     out = _out(spark, out_dir, "mart_profile")
     t = _written_core(spark, raw_dir, out, run_ts)
-    return _union([prof.column_profile(t["dwd"], "dwd_order_detail"),
-                   prof.column_profile(t["dws"], "dws_daily_order_summary"),
-                   prof.column_profile(t["ads"], "ads_daily_business_overview")])
+    return prof.column_profiles({"dwd_order_detail": t["dwd"], "dws_daily_order_summary": t["dws"],
+                                 "ads_daily_business_overview": t["ads"]})
 
 
 def daily_gmv_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
