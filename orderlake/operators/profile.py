@@ -22,27 +22,57 @@ def _missing(df: DataFrame, c: str) -> Column:
     return col.isNull()
 
 
-def table_profile(df: DataFrame, table_name: str, key: tuple[str, ...]) -> DataFrame:
-    """Rows, columns and surplus duplicate rows, in full and by key (NULLs equal).
+def _row_text(df: DataFrame, cols) -> Column:
+    """Exact text of a row's values (NULL fields left out), for grouping copies.
+
+    Doubles get ``+ 0.0`` so -0.0 and 0.0 serialise alike, as grouping treats them.
+    """
+    fields = []
+    for c in cols:
+        col = F.col(c)
+        if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
+            col = col + F.lit(0.0)
+        fields.append(col.alias(c))
+    return F.to_json(F.struct(*fields))
+
 
-    Surplus rows are rows minus distinct rows; each count is a plain
-    grouping (partial aggregation first), with no distinct aggregate.  With
-    no key the key count is NULL.
+def table_profiles(tables: dict[str, tuple[DataFrame, tuple[str, ...]]]) -> DataFrame:
+    """Per table: rows, columns, and surplus copy rows in full and by key (NULLs equal).
+
+    Every row contributes its full text and its key text to one stream;
+    grouping that stream by (table, kind, text) and then by (table, kind)
+    gives rows minus distinct rows for every table in one job.  With no key
+    the key count is NULL.
     """
-    full = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("full_row_duplicates"))
-    if key:
-        by_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).agg(
-            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("key_duplicates"))
-        stacked = full.unionByName(by_key, allowMissingColumns=True)
-        full = stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in stacked.columns])
-    key_dups = F.col("key_duplicates") if key else F.lit(None)
-    return full.select(
-        F.lit(table_name).alias("table_name"), F.col("row_count").cast("bigint").alias("row_count"),
-        F.lit(len(df.columns)).alias("column_count"),
-        F.col("full_row_duplicates").cast("bigint").alias("full_row_duplicates"),
-        F.lit(",".join(key)).alias("key_columns"), key_dups.cast("bigint").alias("key_duplicates"))
+    names = list(tables)
+    parts = None
+    for t, name in enumerate(names):
+        df, key = tables[name]
+        kinds = [F.struct(F.lit("full").alias("kind"), _row_text(df, df.columns).alias("txt"))]
+        if key:
+            kinds.append(F.struct(F.lit("key").alias("kind"), _row_text(df, key).alias("txt")))
+        part = df.select(F.lit(t).alias("t"), F.explode(F.array(*kinds)).alias("e")).select(
+            "t", "e.kind", "e.txt")
+        parts = part if parts is None else parts.unionByName(part)
+    counts = (parts.groupBy("t", "kind", "txt").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("t").agg(
+                  F.sum(F.when(F.col("kind") == "full", F.col("n"))).alias("row_count"),
+                  F.sum(F.when(F.col("kind") == "full", F.col("n") - 1)).alias("full_dups"),
+                  F.sum(F.when(F.col("kind") == "key", F.col("n") - 1)).alias("key_dups")))
+    layout = tables[names[0]][0].sparkSession.createDataFrame(
+        [(t, name, len(tables[name][0].columns), ",".join(tables[name][1]), bool(tables[name][1]))
+         for t, name in enumerate(names)],
+        "t int, table_name string, column_count int, key_columns string, keyed boolean")
+    return (F.broadcast(layout).join(counts, "t", "left").select(
+        "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+        "column_count", F.coalesce("full_dups", F.lit(0)).cast("bigint").alias("full_row_duplicates"),
+        "key_columns",
+        F.when(F.col("keyed"), F.coalesce("key_dups", F.lit(0))).cast("bigint").alias("key_duplicates")))
+
+
+def table_profile(df: DataFrame, table_name: str, key: tuple[str, ...]) -> DataFrame:
+    """Profile of a single table (see ``table_profiles``)."""
+    return table_profiles({table_name: (df, key)})
 
 
 def _cells(df: DataFrame, table_idx: int) -> DataFrame:

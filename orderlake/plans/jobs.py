@@ -114,9 +114,8 @@ def _landed_feeds(spark: SparkSession, ods_dir: str, dt: str, names: list[str])
 def raw_feed_profile(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows, columns and surplus copy rows (full and by business key) of each feed."""
     out = _out(spark, out_dir, "raw_profile")
-    parts = [prof.table_profile(read_feed(spark, raw_dir, n), f.raw_name, f.key)
-             for n, f in FEEDS.items()]
-    return write_report(_union(parts), out, "raw_feed_profile")
+    feeds = {f.raw_name: (read_feed(spark, raw_dir, n), f.key) for n, f in FEEDS.items()}
+    return write_report(prof.table_profiles(feeds), out, "raw_feed_profile")
 
 
 def raw_column_profile(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
