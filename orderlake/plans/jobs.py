@@ -606,7 +606,17 @@ def schema_test_suite(spark: SparkSession, raw_dir: str, out_dir: str | None = N
     """The 35 declarative tests on staging views and marts."""
     out = _out(spark, out_dir, "schema_tests")
     f = read_feeds(spark, raw_dir)
-    t = core_tables(spark, raw_dir, run_ts, feeds=f)
+    dt = _dt(run_ts)
+    # Marts are written once and tested from their tables, so each test
+    # scans a stored table instead of recomputing the mart.
+    t = _written_core(spark, raw_dir, out, run_ts, feeds=f)
+    rfm, cats, states = concurrently(
+        lambda: write_table(analysis.customer_rfm(t["dwd"], run_ts=run_ts), out, "ads",
+                            "ads_customer_rfm", dt),
+        lambda: write_table(analysis.category_rank(_labelled_items(spark, raw_dir, f), run_ts),
+                            out, "ads", "ads_product_category_rank", dt),
+        lambda: write_table(analysis.state_summary(t["dwd"], run_ts), out, "ads",
+                            "ads_geo_state_summary", dt))
     models = {
         "stg_customers": staging.stg_customers(f["customers"]),
         "stg_orders": staging.stg_orders(f["orders"]),
@@ -617,9 +627,8 @@ def schema_test_suite(spark: SparkSession, raw_dir: str, out_dir: str | None = N
         "stg_order_reviews": staging.stg_order_reviews(f["order_reviews"]),
         "dwd_order_detail": t["dwd"], "dws_daily_order_summary": t["dws"],
         "ads_daily_business_overview": t["ads"],
-        "ads_customer_rfm": analysis.customer_rfm(t["dwd"], run_ts=run_ts),
-        "ads_product_category_rank": analysis.category_rank(_labelled_items(spark, raw_dir, f), run_ts),
-        "ads_geo_state_summary": analysis.state_summary(t["dwd"], run_ts),
+        "ads_customer_rfm": rfm, "ads_product_category_rank": cats,
+        "ads_geo_state_summary": states,
     }
     return write_report(quality_suite.schema_test_suite(models), out, "schema_test_results")
 
