@@ -691,9 +691,11 @@ def reconcile_core_layers(spark: SparkSession, raw_dir: str, out_dir: str | None
     from orderlake.operators.reconcile import reconcile_numbers
     out = _out(spark, out_dir, "reconcile_core")
     land_all(spark, raw_dir, f"{out}/ods", run_ts, names=[f"raw_{n}" for n in CORE_FEEDS])
-    left = core_tables(spark, raw_dir, run_ts)
-    right = core_tables(spark, raw_dir, run_ts,
-                        feeds=_landed_feeds(spark, f"{out}/ods", _dt(run_ts), CORE_FEEDS))
+    landed = _landed_feeds(spark, f"{out}/ods", _dt(run_ts), CORE_FEEDS)
+    # Both builds are written once; the 23 metrics then read stored tables.
+    left, right = concurrently(
+        lambda: _written_core(spark, raw_dir, f"{out}/left", run_ts),
+        lambda: _written_core(spark, raw_dir, f"{out}/right", run_ts, feeds=landed))
     report = reconcile_numbers(_core_metrics(left), _core_metrics(right), _core_metric_specs())
     return write_report(report, out, "core_layer_comparison")
 
