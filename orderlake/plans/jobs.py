@@ -729,8 +729,10 @@ def reconcile_analysis_marts(spark: SparkSession, raw_dir: str, out_dir: str | N
     land_all(spark, raw_dir, f"{out}/ods", run_ts, names=[f"raw_{n}" for n in names])
     landed = _landed_feeds(spark, f"{out}/ods", _dt(run_ts), names)
 
-    def build(feeds):
-        dwd = core_detail(spark, raw_dir, run_ts, feeds=feeds)
+    def build(feeds, side):
+        # Each build writes its detail once; the three marts read it back.
+        dwd = write_table(core_detail(spark, raw_dir, run_ts, feeds=feeds), f"{out}/{side}", "dwd",
+                          "dwd_order_detail", _dt(run_ts))
         return (analysis.customer_rfm(dwd), analysis.category_rank(_labelled_items(spark, raw_dir, feeds)),
                 analysis.state_summary(dwd))
     metrics = [Metric("rfm__customer_count", 0.0, "rfm"), Metric("rfm__total_monetary", 1.0, "rfm"),
@@ -741,8 +743,9 @@ def reconcile_analysis_marts(spark: SparkSession, raw_dir: str, out_dir: str | N
                Metric("state__state_count", 0.0, "state"), Metric("state__total_gmv", 1.0, "state"),
                Metric("state__top_state", None, "state"),
                Metric("state__total_order_count", 0.0, "state")]
-    report = reconcile_mixed(_analysis_metrics(*build(read_feeds(spark, raw_dir, names))),
-                             _analysis_metrics(*build(landed)), metrics)
+    left, right = concurrently(lambda: build(read_feeds(spark, raw_dir, names), "left"),
+                               lambda: build(landed, "right"))
+    report = reconcile_mixed(_analysis_metrics(*left), _analysis_metrics(*right), metrics)
     return write_report(report, out, "analysis_mart_comparison")
 
 

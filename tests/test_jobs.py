@@ -240,3 +240,11 @@ def test_sample_rows_keep_copies(spark):
     rows = [(r["sample_rank"], r["sample_key"]) for r in
             sample_rows(df, "t", ("k",)).orderBy("sample_rank").collect()]
     assert rows == [(1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, "d")]
+
+
+def test_reconcile_analysis_marts_identical_inputs(spark, small):
+    rows = jobs.reconcile_analysis_marts(spark, small, fresh()).collect()
+    assert len(rows) == 11 and all(r["status"] == "PASS" for r in rows)
+    names = {r["metric_name"]: r for r in rows}
+    assert names["top_category"]["left_text"] == names["top_category"]["right_text"]
+    assert names["total_gmv"]["tolerance"] == 1.0
