@@ -42,12 +42,17 @@ def rfm_segment(r: str = "r_score", f: str = "f_score"):
             .otherwise(F.when(f <= 3, "Lost").otherwise("Cant Lose")))
 
 
+def rfm_snapshot_and_size(detail: DataFrame):
+    """Snapshot (latest kept purchase plus one day, or None) and buyer count, in one pass."""
+    row = _rfm_orders(detail).agg(
+        (F.max("order_purchase_timestamp") + F.expr("INTERVAL 1 DAY")).alias("snapshot_ts"),
+        F.count_distinct("customer_unique_id").alias("buyers")).first()
+    return row["snapshot_ts"], int(row["buyers"])
+
+
 def rfm_snapshot(detail: DataFrame):
     """Latest kept purchase time plus one day (a single value, or None)."""
-    kept = _rfm_orders(detail)
-    row = kept.agg((F.max("order_purchase_timestamp") + F.expr("INTERVAL 1 DAY"))
-                   .alias("snapshot_ts")).first()
-    return row["snapshot_ts"] if row else None
+    return rfm_snapshot_and_size(detail)[0]
 
 
 def _rfm_orders(detail: DataFrame) -> DataFrame:
@@ -75,16 +80,20 @@ def rfm_base(detail: DataFrame, snapshot=None) -> DataFrame:
 
 
 def customer_rfm(detail: DataFrame, scoring: str = "quantile", run_ts: datetime | None = None,
-                 rows_per_bucket: int = ROWS_PER_BUCKET, snapshot=None) -> DataFrame:
+                 rows_per_bucket: int = ROWS_PER_BUCKET, snapshot=None,
+                 buyers: int | None = None) -> DataFrame:
     """RFM scores and segment per buyer.
 
     ``scoring='quantile'`` cuts each rank at its quintiles; ``'equal'``
     uses five near-equal buckets (the SQL ``ntile`` variant).  Recency is
     ranked descending and the others ascending, ties by buyer id, so 5 is
-    always best.
+    always best.  ``snapshot`` and ``buyers`` (the number of scored buyers)
+    are computed in one pass over the detail when not given.
     """
+    if snapshot is None or buyers is None:
+        snapshot, buyers = rfm_snapshot_and_size(detail)
     base = rfm_base(detail, snapshot)
-    n = base.count()
+    n = buyers
     if n > rows_per_bucket:
         # Three rankings reuse the buyer table: materialise it once in the
         # cluster's reliable checkpoint folder instead of recomputing it.

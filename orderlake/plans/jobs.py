@@ -420,9 +420,12 @@ def ads_customer_rfm(spark: SparkSession, raw_dir: str, out_dir: str | None = No
                      run_ts: datetime = DEFAULT_RUN_TS, scoring: str = "quantile") -> DataFrame:
     """Score buyers, write the RFM table, its segment summary and its report."""
     out = _out(spark, out_dir, "rfm")
-    dwd = core_detail(spark, raw_dir, run_ts)
-    snapshot = analysis.rfm_snapshot(dwd)
-    rfm = analysis.customer_rfm(dwd, scoring, run_ts, snapshot=snapshot)
+    # The scoring passes over the detail more than once (snapshot and buyer
+    # count, then ranks), so the detail is written once and read back.
+    dwd = write_table(core_detail(spark, raw_dir, run_ts), out, "dwd", "dwd_order_detail",
+                      _dt(run_ts))
+    snapshot, buyers = analysis.rfm_snapshot_and_size(dwd)
+    rfm = analysis.customer_rfm(dwd, scoring, run_ts, snapshot=snapshot, buyers=buyers)
     table = write_table(rfm, out, "ads", "ads_customer_rfm", _dt(run_ts))
     concurrently(
         lambda: write_report(analysis.segment_summary(table), out,
@@ -443,8 +446,8 @@ def rfm_segment_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def rfm_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     dwd = core_detail(spark, raw_dir)
-    snapshot = analysis.rfm_snapshot(dwd)
-    return reports.rfm_report(analysis.customer_rfm(dwd, snapshot=snapshot), snapshot)
+    snapshot, buyers = analysis.rfm_snapshot_and_size(dwd)
+    return reports.rfm_report(analysis.customer_rfm(dwd, snapshot=snapshot, buyers=buyers), snapshot)
 
 
 def valid_order_items_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -531,7 +534,7 @@ def dashboard_payload(spark: SparkSession, raw_dir: str, out_dir: str | None = N
                       run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Assemble the dashboard document and write it as one JSON file."""
     out = _out(spark, out_dir, "dashboard")
-    t = core_tables(spark, raw_dir, run_ts)
+    t = _written_core(spark, raw_dir, out, run_ts)
     rfm = analysis.customer_rfm(t["dwd"], run_ts=run_ts)
     payload = dashboard.dashboard_payload(
         reports.dashboard_kpi_summary(t["ads"]), t["ads"], analysis.segment_summary(rfm),
@@ -898,10 +901,11 @@ def analysis_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = No
     dwd_core = {k: f[k] for k in CORE_FEEDS}
 
     def rfm():
-        dwd = core_detail(spark, raw_dir, run_ts, feeds=dwd_core)
-        snapshot = analysis.rfm_snapshot(dwd)
-        table = write_table(analysis.customer_rfm(dwd, run_ts=run_ts, snapshot=snapshot), out,
-                            "ads", "ads_customer_rfm", _dt(run_ts))
+        dwd = detail_table()
+        snapshot, buyers = analysis.rfm_snapshot_and_size(dwd)
+        table = write_table(analysis.customer_rfm(dwd, run_ts=run_ts, snapshot=snapshot,
+                                                  buyers=buyers),
+                            out, "ads", "ads_customer_rfm", _dt(run_ts))
         write_report(analysis.segment_summary(table), out, "ads_customer_rfm_segment_summary")
         write_report(reports.rfm_report(table, snapshot), out, "rfm_report")
         return table.count()
@@ -912,15 +916,23 @@ def analysis_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = No
         write_report(reports.category_report(table), out, "category_report")
         return table.count()
 
-    def state():
-        table = write_table(analysis.state_summary(core_detail(spark, raw_dir, run_ts,
-                                                               feeds=dwd_core), run_ts),
+    def state_mart():
+        table = write_table(analysis.state_summary(detail_table(), run_ts),
                             out, "ads", "ads_geo_state_summary", _dt(run_ts))
         write_report(reports.state_report(table), out, "state_report")
         return table.count()
 
+    state: dict[str, DataFrame] = {}
+
+    def detail_table() -> DataFrame:
+        # Two of the three marts read the order detail: it is written once.
+        if "dwd" not in state:
+            state["dwd"] = write_table(core_detail(spark, raw_dir, run_ts, feeds=dwd_core), out,
+                                       "dwd", "dwd_order_detail", _dt(run_ts))
+        return state["dwd"]
+
     runs = _run_steps([("Customer RFM Segmentation", rfm), ("Product Category Ranking", category),
-                       ("Geographic State Summary", state)])
+                       ("Geographic State Summary", state_mart)])
     table = spark.createDataFrame(runs, "step_order int, step_name string, status string, "
                                         "output_rows bigint")
     return write_report(table, out, "analysis_run")

@@ -248,3 +248,25 @@ def test_reconcile_analysis_marts_identical_inputs(spark, small):
     names = {r["metric_name"]: r for r in rows}
     assert names["top_category"]["left_text"] == names["top_category"]["right_text"]
     assert names["total_gmv"]["tolerance"] == 1.0
+
+
+def test_dashboard_payload_sections(spark, small):
+    doc = jobs.dashboard_payload(spark, small, fresh()).collect()
+    assert len(doc) == 1
+    p = doc[0]
+    assert " ~ " in p["kpi"]["date_range"]
+    dates = p["daily"]["dates"]
+    assert dates == sorted(dates) and len(dates) == len(p["daily"]["gmv"]) == len(p["daily"]["gmv_7d"])
+    monetary = p["rfm"]["total_monetary"]
+    assert monetary == sorted(monetary, reverse=True)
+    cat = p["category"]
+    assert len(cat["top_names"]) <= 15 and len(cat["pareto_names"]) <= 20
+    assert cat["pareto_cumulative"] == sorted(cat["pareto_cumulative"])
+    assert cat["total_categories"] >= len(cat["pareto_names"])
+    assert len(p["geo"]["states"]) <= 12
+
+
+def test_analysis_refresh_records_rows(spark, small):
+    rows = jobs.analysis_refresh(spark, small, fresh()).orderBy("step_order").collect()
+    assert [r["status"] for r in rows] == ["PASS"] * 3
+    assert all(r["output_rows"] > 0 for r in rows)
