@@ -967,3 +967,133 @@ def publish_layers(spark: SparkSession, raw_dir: str, out_dir: str | None = None
         catalog.register_table(spark, layer, name, f"{out}/{layer}/{name}")
         published.append((layer, name, "table"))
     return spark.createDataFrame(published, "namespace string, object_name string, kind string")
+
+
+# ---------------------------------------------------------------- database copies
+
+def ods_database_load(spark: SparkSession, raw_dir: str, url: str,
+                      properties: dict[str, str] | None = None, schema: str = "ods",
+                      run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Full-refresh the nine feeds into database tables ``<schema>.ods_*``.
+
+    Empty and NaN-like text is stored as NULL.  A table whose write fails is
+    reported as ERROR and the remaining tables still load.  Row counts are
+    taken from the database after each write.
+    """
+    from orderlake.sources.jdbc import jdbc_full_refresh, jdbc_scan
+    rows = []
+    for f in FEEDS.values():
+        target = f"{schema}.{f.ods_name}"
+        source = clean_tokens(read_feed(spark, raw_dir, f.raw_name))
+        raw_n = source.count()
+        try:
+            jdbc_full_refresh(with_audit(source, "loaded_at", run_ts), url, target, properties)
+            loaded = jdbc_scan(spark, url, target, properties).count()
+            status = "PASS" if loaded == raw_n else "FAIL"
+        except Exception as exc:
+            # One table failing does not stop the others; the report says ERROR.
+            log.warning("loading %s failed: %s", target, exc)
+            loaded, status = None, "ERROR"
+        rows.append((target, raw_n, len(f.schema.fields), loaded,
+                     None if loaded is None else loaded == raw_n, status))
+    return spark.createDataFrame(rows, "full_table_name string, raw_row_count bigint, "
+                                       "raw_column_count int, loaded_row_count bigint, "
+                                       "row_count_match boolean, status string")
+
+
+def database_table_scan(spark: SparkSession, raw_dir: str, url: str,
+                        properties: dict[str, str] | None = None,
+                        table: str = "ods.ods_sellers") -> DataFrame:
+    """Write the seller feed to a database table and read the whole table back."""
+    from orderlake.sources.jdbc import jdbc_full_refresh, jdbc_scan
+    jdbc_full_refresh(read_feed(spark, raw_dir, "sellers"), url, table, properties)
+    return jdbc_scan(spark, url, table, properties)
+
+
+def reconcile_database_copy(spark: SparkSession, raw_dir: str, url: str,
+                            properties: dict[str, str] | None = None,
+                            out_dir: str | None = None,
+                            run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Copy the three core tables into a database and compare 21 totals, including
+    first and last dates (compared as text, by equality)."""
+    from orderlake.sources.jdbc import jdbc_full_refresh, jdbc_scan
+    out = _out(spark, out_dir, "reconcile_database")
+    mine = _written_core(spark, raw_dir, out, run_ts)
+    names = {"dwd": "dwd.dwd_order_detail", "dws": "dws.dws_daily_order_summary",
+             "ads": "ads.ads_daily_business_overview"}
+    copies = {}
+    for layer, table in names.items():
+        jdbc_full_refresh(mine[layer], url, table, properties)
+        copies[layer] = jdbc_scan(spark, url, table, properties)
+    return write_report(compare_core_copies(mine, copies), out, "database_copy_comparison")
+
+
+def compare_core_copies(mine: dict[str, DataFrame], copies: dict[str, DataFrame]) -> DataFrame:
+    """21 totals of the core tables against a copy held elsewhere.
+
+    Dates compare as 'yyyy-MM-dd' text by equality; numbers by
+    |warehouse - copy| against 0 (counts), 0.01 (money) or 0.05 (means).
+    Values are reported as text.
+    """
+    def metrics(t: dict[str, DataFrame]) -> DataFrame:
+        r1 = reports.order_detail_report(t["dwd"])
+        r2 = reports.daily_summary_report(t["dws"])
+        r3 = reports.daily_overview_report(t["ads"])
+        extra_dwd = t["dwd"].agg(F.sum("total_freight_amount").alias("fr"))
+        extra_dws = t["dws"].agg(F.sum("total_product_amount").alias("pr"))
+        parts = [
+            r1.select(F.col("row_count").alias("dwd_row_count"),
+                      F.col("unique_order_count").alias("dwd_unique_order_count"),
+                      F.col("total_payment_amount").alias("dwd_total_payment_amount"),
+                      F.col("total_product_amount").alias("dwd_total_product_amount"),
+                      F.col("delivered_order_count").alias("dwd_delivered_order_count"),
+                      F.col("average_review_score").alias("dwd_average_review_score")),
+            extra_dwd.select(F.col("fr").alias("dwd_total_freight_amount")),
+            r2.select(F.col("row_count").alias("dws_row_count"),
+                      F.col("total_order_count").alias("dws_total_order_count"),
+                      F.col("total_payment_amount").alias("dws_total_payment_amount"),
+                      F.col("start_date").alias("dws_start_date"),
+                      F.col("end_date").alias("dws_end_date")),
+            extra_dws.select(F.col("pr").alias("dws_total_product_amount")),
+            r3.select(F.col("row_count").alias("ads_row_count"),
+                      F.col("total_order_count").alias("ads_total_order_count"),
+                      F.col("total_gmv").alias("ads_total_gmv"),
+                      F.col("average_daily_gmv").alias("ads_average_daily_gmv"),
+                      F.col("latest_daily_gmv").alias("ads_latest_daily_gmv"),
+                      F.col("latest_daily_order_count").alias("ads_latest_daily_order_count"),
+                      F.col("start_date").alias("ads_start_date"),
+                      F.col("end_date").alias("ads_end_date")),
+        ]
+        stacked = parts[0]
+        for p in parts[1:]:
+            stacked = stacked.unionByName(p, allowMissingColumns=True)
+        return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in stacked.columns])
+
+    from orderlake.operators.reconcile import fold_sides
+    one = fold_sides(metrics(mine), metrics(copies))
+    money, mean = 0.01, 0.05
+    spec = [("dwd_row_count", 0), ("dwd_unique_order_count", 0), ("dwd_total_payment_amount", money),
+            ("dwd_total_product_amount", money), ("dwd_total_freight_amount", money),
+            ("dwd_delivered_order_count", 0), ("dwd_average_review_score", mean),
+            ("dws_row_count", 0), ("dws_total_order_count", 0), ("dws_total_payment_amount", money),
+            ("dws_total_product_amount", money), ("dws_start_date", None), ("dws_end_date", None),
+            ("ads_row_count", 0), ("ads_total_order_count", 0), ("ads_total_gmv", money),
+            ("ads_average_daily_gmv", mean), ("ads_latest_daily_gmv", money),
+            ("ads_latest_daily_order_count", 0), ("ads_start_date", None), ("ads_end_date", None)]
+    rows = []
+    for name, tol in spec:
+        lv, rv = F.col(f"l_{name}"), F.col(f"r_{name}")
+        if tol is None:
+            diff, ok = F.lit(None).cast("double"), F.coalesce(lv == rv, F.lit(False))
+        else:
+            diff = F.abs(lv.cast("decimal(38,6)") - rv.cast("decimal(38,6)")).cast("double")
+            ok = F.coalesce(diff <= F.lit(float(tol)), F.lit(False))
+        rows.append(F.struct(F.lit(name).alias("metric_name"),
+                             lv.cast("decimal(38,6)").cast("double").cast("string").alias("warehouse_value")
+                             if tol is not None else lv.cast("string").alias("warehouse_value"),
+                             rv.cast("decimal(38,6)").cast("double").cast("string").alias("database_value")
+                             if tol is not None else rv.cast("string").alias("database_value"),
+                             diff.alias("difference"),
+                             F.lit(None if tol is None else float(tol)).cast("double").alias("tolerance"),
+                             F.when(ok, "PASS").otherwise("FAIL").alias("status")))
+    return one.select(F.inline(F.array(*rows)))

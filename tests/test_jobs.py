@@ -270,3 +270,20 @@ def test_analysis_refresh_records_rows(spark, small):
     rows = jobs.analysis_refresh(spark, small, fresh()).orderBy("step_order").collect()
     assert [r["status"] for r in rows] == ["PASS"] * 3
     assert all(r["output_rows"] > 0 for r in rows)
+
+
+def test_core_copy_comparison(spark, small):
+    out = fresh()
+    mine = jobs._written_core(spark, small, f"{out}/a", datetime(2024, 1, 1))
+    same = jobs._written_core(spark, small, f"{out}/b", datetime(2024, 1, 1))
+    rows = jobs.compare_core_copies(mine, same).collect()
+    assert len(rows) == 21 and all(r["status"] == "PASS" for r in rows)
+    dates = {r["metric_name"]: r for r in rows if r["metric_name"].endswith("_date")}
+    assert all(r["tolerance"] is None and r["warehouse_value"] == r["database_value"]
+               for r in dates.values())
+    # A copy missing its last day disagrees on rows, totals and the end date.
+    last = mine["dws"].agg(F.max("purchase_date")).first()[0]
+    short = dict(same, dws=same["dws"].filter(F.col("purchase_date") != last))
+    failed = {r["metric_name"] for r in jobs.compare_core_copies(mine, short).collect()
+              if r["status"] == "FAIL"}
+    assert {"dws_row_count", "dws_end_date", "dws_total_order_count"} <= failed
