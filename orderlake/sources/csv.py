@@ -32,12 +32,17 @@ def csv_scan(spark: SparkSession, paths: str | list[str], schema: StructType,
     return reader.csv(paths)
 
 
-def csv_export(df: DataFrame, path: str, quote_all: bool = True) -> None:
+def csv_export(df: DataFrame, path: str, quote_all: bool = True, order_by=None) -> None:
     """Write (replacing any earlier export) as headed UTF-8 CSV part files.
 
     Non-NULL text is quoted with inner quotes doubled; NULL is an empty
     unquoted field, so it reads back as NULL and '' reads back as ''.
+    ``order_by`` (columns or column expressions) publishes the rows in that
+    order: a distributed range sort, so part files follow each other in key
+    order and no single task sorts everything.
     """
+    if order_by:
+        df = df.orderBy(*order_by)
     (df.write.mode("overwrite").option("header", "true").option("quote", '"')
      .option("escape", '"').option("quoteAll", quote_all).option("nullValue", "")
      .option("emptyValue", '""').options(**_KEEP_SPACES).csv(path))

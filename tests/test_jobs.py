@@ -287,3 +287,16 @@ def test_core_copy_comparison(spark, small):
     failed = {r["metric_name"] for r in jobs.compare_core_copies(mine, short).collect()
               if r["status"] == "FAIL"}
     assert {"dws_row_count", "dws_end_date", "dws_total_order_count"} <= failed
+
+
+def test_ordered_export_keeps_key_order(spark):
+    import glob
+    df = spark.range(0, 500, 1, 7).select((F.col("id") * 7919 % 500).alias("k"),
+                                          F.col("id").cast("string").alias("v"))
+    path = os.path.join(fresh(), "ordered")
+    csv_export(df.repartition(5), path, order_by=[F.col("k").desc()])
+    keys = []
+    for part in sorted(glob.glob(os.path.join(path, "part-*.csv"))):
+        with open(part, encoding="utf-8") as fh:
+            keys += [int(line.split(",")[0].strip('"')) for line in fh.read().splitlines()[1:]]
+    assert keys == sorted(range(500), reverse=True)
