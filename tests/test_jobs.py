@@ -300,3 +300,12 @@ def test_ordered_export_keeps_key_order(spark):
         with open(part, encoding="utf-8") as fh:
             keys += [int(line.split(",")[0].strip('"')) for line in fh.read().splitlines()[1:]]
     assert keys == sorted(range(500), reverse=True)
+
+
+def test_value_rules_on_absent_columns_are_skipped(spark, small):
+    dwd = jobs.core_detail(spark, small, datetime(2024, 1, 1)).drop("total_freight_amount")
+    checks = {r["check_name"]: r["status"] for r in
+              quality_suite.dwd_checks(spark, dwd, datetime(2024, 1, 1)).collect()}
+    assert checks["required_column_check_total_freight_amount"] == "FAIL"
+    assert "negative_amount_check_total_freight_amount" not in checks
+    assert len(checks) == 19
