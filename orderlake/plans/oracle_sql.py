@@ -622,6 +622,62 @@ PUBLISH_LAYERS_SQL = "SELECT * FROM (VALUES " + ", ".join(
 ) + ") AS t(namespace, object_name, kind)"
 
 
+# Published column types of the three core marts, in column order.
+CORE_MART_TYPES = {
+    "dwd_order_detail": (
+        "order_id string, customer_id string, customer_unique_id string, customer_city string, "
+        "customer_state string, order_status string, order_purchase_timestamp timestamp_ntz, "
+        "purchase_date string, purchase_month string, order_approved_at timestamp_ntz, "
+        "order_delivered_carrier_date timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
+        "order_estimated_delivery_date timestamp_ntz, order_item_count bigint, product_count bigint, "
+        "seller_count bigint, total_product_amount decimal(18,2), total_freight_amount decimal(18,2), "
+        "total_payment_amount decimal(18,2), payment_type_count bigint, main_payment_type string, "
+        "max_payment_installments int, average_review_score double, review_count bigint, "
+        "has_review_comment int, delivery_days int, estimated_delivery_days int, "
+        "delivery_delay_days int, is_delivered int, is_late_delivery int, "
+        "dwd_loaded_at timestamp_ntz, dt string"),
+    "dws_daily_order_summary": (
+        "purchase_date string, order_count bigint, valid_order_count bigint, paid_order_count bigint, "
+        "unique_customer_count bigint, delivered_order_count bigint, "
+        "late_delivery_order_count bigint, delivery_rate double, late_delivery_rate double, "
+        "review_order_count bigint, review_comment_order_count bigint, review_rate double, "
+        "review_comment_rate double, total_payment_amount decimal(18,2), "
+        "total_product_amount decimal(18,2), total_freight_amount decimal(18,2), aov double, "
+        "avg_product_amount_per_order double, avg_freight_amount_per_order double, "
+        "average_review_score double, dws_loaded_at timestamp_ntz, dt string"),
+    "ads_daily_business_overview": (
+        "stat_date string, stat_month string, daily_order_count bigint, "
+        "daily_valid_order_count bigint, daily_paid_order_count bigint, "
+        "daily_unique_customer_count bigint, daily_gmv double, daily_product_amount double, "
+        "daily_freight_amount double, daily_aov double, daily_delivery_rate double, "
+        "daily_late_delivery_rate double, daily_review_rate double, daily_review_comment_rate double, "
+        "daily_average_review_score double, valid_order_rate double, paid_order_rate double, "
+        "gmv_7d_moving_avg double, order_count_7d_moving_avg double, aov_7d_moving_avg double, "
+        "cumulative_gmv double, cumulative_order_count bigint, cumulative_customer_count bigint, "
+        "gmv_day_over_day_change double, order_count_day_over_day_change bigint, "
+        "gmv_day_over_day_rate double, order_count_day_over_day_rate double, "
+        "ads_loaded_at timestamp_ntz, dt string"),
+}
+
+
+def _mart_profile(table: str, alias: str) -> str:
+    parts = []
+    for spec in CORE_MART_TYPES[table].split(", "):
+        col, dtype = spec.split(" ", 1)
+        miss = f"({col} IS NULL OR isnan({col}))" if dtype == "double" else f"{col} IS NULL"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{col}' AS column_name, '{dtype}' AS dtype, "
+            f"count(*) FILTER (WHERE {miss}) AS missing_count, "
+            f"{_hu(f'count(*) FILTER (WHERE {miss})', 'count(*)', 4)} AS missing_rate, "
+            f"count(DISTINCT {col}) FILTER (WHERE NOT {miss}) AS unique_count FROM {alias}")
+    return " UNION ALL ".join(parts)
+
+
+MART_COLUMN_PROFILE_SQL = (f"{CORE_CTES} " + " UNION ALL ".join(
+    _mart_profile(t, a) for t, a in (("dwd_order_detail", "dwd"), ("dws_daily_order_summary", "dws"),
+                                     ("ads_daily_business_overview", "ads"))))
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries whose result SQL states exactly."""
     return {
@@ -659,5 +715,5 @@ def oracle_queries() -> dict[str, str]:
         "dashboard_kpi_summary": DASHBOARD_KPI_SUMMARY_SQL, "rfm_report": RFM_REPORT_SQL,
         "dt_partition_rewrite": DT_PARTITION_REWRITE_SQL, "ods_landing": ODS_LANDING_SQL,
         "landing_checks": LANDING_CHECKS_SQL, "analysis_refresh": ANALYSIS_REFRESH_SQL,
-        "publish_layers": PUBLISH_LAYERS_SQL,
+        "publish_layers": PUBLISH_LAYERS_SQL, "mart_column_profile": MART_COLUMN_PROFILE_SQL,
     }

@@ -49,7 +49,7 @@ JOB = {
     "dashboard_kpi_summary": jobs.dashboard_kpi_summary, "rfm_report": jobs.rfm_report,
     "dt_partition_rewrite": jobs.dt_partition_rewrite, "ods_landing": jobs.ods_landing,
     "landing_checks": jobs.landing_checks, "analysis_refresh": jobs.analysis_refresh,
-    "publish_layers": jobs.publish_layers,
+    "publish_layers": jobs.publish_layers, "mart_column_profile": jobs.mart_column_profile,
 }
 
 
@@ -98,3 +98,12 @@ def test_query_matches_oracle(spark, scale, name):
     cols = [d[0] for d in res.description]
     assert df.columns == cols
     assert sorted(got, key=_key) == sorted(want, key=_key)
+
+
+def test_mart_types_match_the_built_tables(spark, sf001):
+    from orderlake.plans.oracle_sql import CORE_MART_TYPES
+    t = jobs.core_tables(spark, sf001)
+    for name, key in (("dwd_order_detail", "dwd"), ("dws_daily_order_summary", "dws"),
+                      ("ads_daily_business_overview", "ads")):
+        built = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in t[key].schema.fields)
+        assert built == CORE_MART_TYPES[name]
