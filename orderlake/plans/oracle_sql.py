@@ -678,6 +678,55 @@ MART_COLUMN_PROFILE_SQL = (f"{CORE_CTES} " + " UNION ALL ".join(
                                      ("ads_daily_business_overview", "ads"))))
 
 
+def _rule(layer: str, ok: str, source: str) -> str:
+    return f"SELECT '{layer}' AS layer, CASE WHEN {ok} THEN 'PASS' ELSE 'FAIL' END AS status FROM {source}"
+
+
+def _check_statuses() -> str:
+    from orderlake.plans.quality_suite import (ADS_NON_NEGATIVE, ADS_RATES, DWD_AMOUNTS,
+                                               DWD_REQUIRED, DWS_NON_NEGATIVE, DWS_RATES)
+    rules = []
+    for f in FEEDS.values():
+        rules += [_rule("ODS", "true", "(SELECT 1)")] * 3
+        rules.append(_rule("ODS", "count(*) > 0", f.raw_name))
+    rules += [_rule("DWD", "true", "(SELECT 1)")] * (1 + len(DWD_REQUIRED))
+    rules += [_rule("DWD", ok, "dwd") for ok in (
+        "count(*) > 0", "count(order_id) = count(DISTINCT order_id)",
+        "count(*) FILTER (WHERE order_id IS NULL) = 0",
+        *[f"count(*) FILTER (WHERE {c} < 0) = 0" for c in DWD_AMOUNTS],
+        "count(*) FILTER (WHERE purchase_date IS NULL) = 0",
+        "count(*) FILTER (WHERE is_delivered NOT IN (0, 1)) = 0",
+        "count(*) FILTER (WHERE is_late_delivery NOT IN (0, 1)) = 0")]
+    rules.append(_rule("DWS", "true", "(SELECT 1)"))
+    rules += [_rule("DWS", ok, "dws") for ok in (
+        "count(*) > 0", "count(purchase_date) = count(DISTINCT purchase_date)",
+        *[f"count(*) FILTER (WHERE {c} < 0) = 0" for c in DWS_NON_NEGATIVE],
+        *[f"count(*) FILTER (WHERE {c} < 0 OR {c} > 1) = 0" for c in DWS_RATES])]
+    rules.append(_rule("ADS", "true", "(SELECT 1)"))
+    rules += [_rule("ADS", ok, "ads") for ok in (
+        "count(*) > 0", "count(stat_date) = count(DISTINCT stat_date)",
+        *[f"count(*) FILTER (WHERE {c} < 0) = 0" for c in ADS_NON_NEGATIVE],
+        *[f"count(*) FILTER (WHERE {c} < 0 OR {c} > 1) = 0" for c in ADS_RATES])]
+    rules += [
+        _rule("CROSS_LAYER", "(SELECT count(DISTINCT order_id) FROM dwd) = "
+                             "(SELECT coalesce(sum(order_count), 0) FROM dws)", "(SELECT 1)"),
+        _rule("CROSS_LAYER", "(SELECT coalesce(sum(order_count), 0) FROM dws) = "
+                             "(SELECT coalesce(sum(daily_order_count), 0) FROM ads)", "(SELECT 1)"),
+        _rule("CROSS_LAYER", "abs((SELECT coalesce(round(sum(total_payment_amount), 2), 0) FROM dws) - "
+                             f"(SELECT coalesce(round(sum({_GMV_DEC}), 2), 0) FROM ads)) < 0.01",
+              "(SELECT 1)"),
+    ]
+    return " UNION ALL ".join(rules)
+
+
+CHECK_SUMMARY_SQL = f"""{CORE_CTES}, checks AS ({_check_statuses()})
+SELECT layer, count(*) AS total_checks, count(*) FILTER (WHERE status = 'PASS') AS passed,
+  count(*) FILTER (WHERE status = 'FAIL') AS failed, 0 AS warned FROM checks GROUP BY layer
+UNION ALL
+SELECT 'ALL', count(*), count(*) FILTER (WHERE status = 'PASS'),
+  count(*) FILTER (WHERE status = 'FAIL'), 0 FROM checks"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries whose result SQL states exactly."""
     return {
@@ -716,4 +765,5 @@ def oracle_queries() -> dict[str, str]:
         "dt_partition_rewrite": DT_PARTITION_REWRITE_SQL, "ods_landing": ODS_LANDING_SQL,
         "landing_checks": LANDING_CHECKS_SQL, "analysis_refresh": ANALYSIS_REFRESH_SQL,
         "publish_layers": PUBLISH_LAYERS_SQL, "mart_column_profile": MART_COLUMN_PROFILE_SQL,
+        "check_summary": CHECK_SUMMARY_SQL,
     }
