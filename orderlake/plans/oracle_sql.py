@@ -727,6 +727,102 @@ SELECT 'ALL', count(*), count(*) FILTER (WHERE status = 'PASS'),
   count(*) FILTER (WHERE status = 'FAIL'), 0 FROM checks"""
 
 
+def _numbers(rows, group_col: str, diff_col: str = "difference") -> str:
+    """Metric rows of two identical builds: value on both sides, zero difference."""
+    return " UNION ALL ".join(
+        f"SELECT '{group}' AS {group_col}, '{name}' AS metric_name, CAST({expr} AS DOUBLE) AS left_value, "
+        f"CAST({expr} AS DOUBLE) AS right_value, 0.0 AS {diff_col}, {float(tol)} AS tolerance, "
+        f"'PASS' AS status FROM {source}" for group, name, expr, tol, source in rows)
+
+
+_R1 = ORDER_DETAIL_REPORT_SQL.removeprefix(CORE_CTES)
+_R2 = DAILY_SUMMARY_REPORT_SQL.removeprefix(CORE_CTES)
+_R3 = DAILY_OVERVIEW_REPORT_SQL.removeprefix(CORE_CTES)
+_MONEY, _MEAN = 0.01, 0.05
+
+RECONCILE_CORE_LAYERS_SQL = f"""{CORE_CTES}, r1 AS ({_R1}), r2 AS ({_R2}), r3 AS ({_R3}),
+x AS (SELECT (SELECT sum(total_freight_amount) FROM dwd) AS dwd_fr,
+             (SELECT sum(total_product_amount) FROM dws) AS dws_pr,
+             (SELECT sum(total_freight_amount) FROM dws) AS dws_fr)
+""" + _numbers(
+    [("DWD", m, m, t, "r1") for m, t in (
+        ("row_count", 0), ("unique_order_count", 0), ("unique_customer_count", 0),
+        ("total_payment_amount", _MONEY), ("total_product_amount", _MONEY))]
+    + [("DWD", "total_freight_amount", "dwd_fr", _MONEY, "x")]
+    + [("DWD", m, m, t, "r1") for m, t in (
+        ("delivered_order_count", 0), ("late_delivery_order_count", 0),
+        ("average_review_score", _MEAN))]
+    + [("DWS", m, m, t, "r2") for m, t in (
+        ("row_count", 0), ("total_order_count", 0), ("total_valid_order_count", 0),
+        ("total_payment_amount", _MONEY))]
+    + [("DWS", "total_product_amount", "dws_pr", _MONEY, "x"),
+       ("DWS", "total_freight_amount", "dws_fr", _MONEY, "x"),
+       ("DWS", "overall_aov", "overall_aov", _MEAN, "r2")]
+    + [("ADS", m, m, t, "r3") for m, t in (
+        ("row_count", 0), ("total_order_count", 0), ("total_gmv", _MONEY),
+        ("average_daily_gmv", _MEAN), ("overall_aov", _MEAN), ("latest_daily_gmv", _MONEY),
+        ("latest_daily_order_count", 0))], "layer")
+
+
+def _landing_metric_rows():
+    rows = []
+    for t in ("raw_orders", "raw_order_items", "raw_order_payments", "raw_order_reviews"):
+        rows += [(t, "row_count", "count(*)", 0, t),
+                 (t, "distinct_order_id", "count(DISTINCT order_id)", 0, t)]
+        if t == "raw_order_items":
+            rows += [(t, "price_sum", "round(sum(CAST(CAST(price AS VARCHAR) AS DECIMAL(38,10))), 2)",
+                      _MONEY, t),
+                     (t, "freight_sum",
+                      "round(sum(CAST(CAST(freight_value AS VARCHAR) AS DECIMAL(38,10))), 2)", _MONEY, t)]
+        if t == "raw_order_payments":
+            rows.append((t, "payment_value_sum",
+                         "round(sum(CAST(CAST(payment_value AS VARCHAR) AS DECIMAL(38,10))), 2)",
+                         _MONEY, t))
+    return rows
+
+
+RECONCILE_LANDING_SNAPSHOTS_SQL = _numbers(_landing_metric_rows(), "table_name", "abs_diff")
+
+
+def _mart_number(mart: str, name: str, expr: str, tol: float, source: str) -> str:
+    return (f"SELECT '{mart}' AS mart, '{name}' AS metric_name, CAST({expr} AS DOUBLE) AS left_number, "
+            f"CAST({expr} AS DOUBLE) AS right_number, CAST(NULL AS VARCHAR) AS left_text, "
+            f"CAST(NULL AS VARCHAR) AS right_text, 0.0 AS difference, {float(tol)} AS tolerance, "
+            f"'PASS' AS status FROM {source}")
+
+
+def _mart_text(mart: str, name: str, expr: str, source: str) -> str:
+    return (f"SELECT '{mart}', '{name}', CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), {expr}, {expr}, "
+            f"CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), 'PASS' FROM {source}")
+
+
+RECONCILE_ANALYSIS_MARTS_SQL = (
+    f"WITH rfm AS ({CUSTOMER_RFM_SQL}), cat AS ({CATEGORY_RANK_SQL}), st AS ({STATE_SUMMARY_SQL}) "
+    + " UNION ALL ".join([
+        _mart_number("rfm", "customer_count", "count(*)", 0, "rfm"),
+        _mart_number("rfm", "total_monetary", "round(sum(monetary), 2)", 1.0, "rfm"),
+        _mart_number("rfm", "segment_count", "count(DISTINCT segment)", 0, "rfm"),
+        _mart_number("rfm", "total_frequency", "sum(frequency)", 0, "rfm"),
+        _mart_number("category", "category_count", "count(*)", 0, "cat"),
+        _mart_number("category", "total_product_revenue",
+                     "round(sum(CAST(product_revenue AS DECIMAL(24,6))), 2)", 1.0, "cat"),
+        _mart_text("category", "top_category", "arg_min(category, revenue_rank)", "cat"),
+        _mart_number("state", "state_count", "count(*)", 0, "st"),
+        _mart_number("state", "total_gmv", "round(sum(CAST(gmv AS DECIMAL(24,6))), 2)", 1.0, "st"),
+        _mart_text("state", "top_state", "arg_min(customer_state, gmv_rank)", "st"),
+        _mart_number("state", "total_order_count", "sum(order_count)", 0, "st"),
+    ]))
+
+WAREHOUSE_REFRESH_SQL = f"""{CORE_CTES}, checks AS ({_check_statuses()}),
+gate AS (SELECT count(*) FILTER (WHERE status = 'FAIL') AS failed FROM checks)
+SELECT * FROM (VALUES (1, 'Raw Data Profiling', 'PASS'), (2, 'Raw to ODS Loading', 'PASS'),
+  (3, 'DWD Order Detail Building', 'PASS'), (4, 'DWS Daily Order Summary Building', 'PASS'),
+  (5, 'ADS Daily Business Overview Building', 'PASS')) AS t(step_order, step_name, status)
+UNION ALL SELECT 6, 'Data Quality Checks', CASE WHEN failed > 0 THEN 'FAIL' ELSE 'PASS' END FROM gate
+UNION ALL SELECT 7, 'Dashboard Chart Building', CASE WHEN failed > 0 THEN 'SKIPPED' ELSE 'PASS' END
+FROM gate"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries whose result SQL states exactly."""
     return {
@@ -765,5 +861,8 @@ def oracle_queries() -> dict[str, str]:
         "dt_partition_rewrite": DT_PARTITION_REWRITE_SQL, "ods_landing": ODS_LANDING_SQL,
         "landing_checks": LANDING_CHECKS_SQL, "analysis_refresh": ANALYSIS_REFRESH_SQL,
         "publish_layers": PUBLISH_LAYERS_SQL, "mart_column_profile": MART_COLUMN_PROFILE_SQL,
-        "check_summary": CHECK_SUMMARY_SQL,
+        "check_summary": CHECK_SUMMARY_SQL, "reconcile_core_layers": RECONCILE_CORE_LAYERS_SQL,
+        "reconcile_landing_snapshots": RECONCILE_LANDING_SNAPSHOTS_SQL,
+        "reconcile_analysis_marts": RECONCILE_ANALYSIS_MARTS_SQL,
+        "warehouse_refresh": WAREHOUSE_REFRESH_SQL,
     }

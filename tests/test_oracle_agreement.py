@@ -50,7 +50,10 @@ JOB = {
     "dt_partition_rewrite": jobs.dt_partition_rewrite, "ods_landing": jobs.ods_landing,
     "landing_checks": jobs.landing_checks, "analysis_refresh": jobs.analysis_refresh,
     "publish_layers": jobs.publish_layers, "mart_column_profile": jobs.mart_column_profile,
-    "check_summary": jobs.check_summary,
+    "check_summary": jobs.check_summary, "reconcile_core_layers": jobs.reconcile_core_layers,
+    "reconcile_landing_snapshots": jobs.reconcile_landing_snapshots,
+    "reconcile_analysis_marts": jobs.reconcile_analysis_marts,
+    "warehouse_refresh": jobs.warehouse_refresh,
 }
 
 
