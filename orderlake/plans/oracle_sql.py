@@ -823,6 +823,42 @@ UNION ALL SELECT 7, 'Dashboard Chart Building', CASE WHEN failed > 0 THEN 'SKIPP
 FROM gate"""
 
 
+def _schema_tests_sql() -> str:
+    from orderlake.plans.quality_suite import ACCEPTED, SCHEMA_TESTS
+    models = {
+        "stg_customers": STAGED_CUSTOMERS_SQL, "stg_orders": STAGED_ORDERS_SQL,
+        "stg_products": STAGED_PRODUCTS_SQL, "stg_sellers": STAGED_SELLERS_SQL,
+        "stg_order_items": STAGED_ORDER_ITEMS_SQL, "stg_order_payments": STAGED_ORDER_PAYMENTS_SQL,
+        "stg_order_reviews": STAGED_ORDER_REVIEWS_SQL,
+        "dwd_order_detail": "SELECT * FROM dwd", "dws_daily_order_summary": "SELECT * FROM dws",
+        "ads_daily_business_overview": "SELECT * FROM ads",
+        "ads_customer_rfm": CUSTOMER_RFM_SQL, "ads_product_category_rank": CATEGORY_RANK_SQL,
+        "ads_geo_state_summary": STATE_SUMMARY_SQL,
+    }
+    ctes = ", ".join(f"m_{m} AS ({sql})" for m, sql in models.items())
+    tests = []
+    for model, col, test in SCHEMA_TESTS:
+        src = f"m_{model}"
+        if test == "not_null":
+            failures = f"(SELECT count(*) FROM {src} WHERE {col} IS NULL)"
+        elif test == "unique":
+            failures = (f"(SELECT count(*) FROM (SELECT {col} FROM {src} WHERE {col} IS NOT NULL "
+                        f"GROUP BY {col} HAVING count(*) > 1))")
+        else:
+            domain = ", ".join(repr(v) if isinstance(v, str) else str(v) for v in ACCEPTED[col])
+            failures = (f"(SELECT count(DISTINCT {col}) FROM {src} WHERE {col} IS NOT NULL "
+                        f"AND {col} NOT IN ({domain}))")
+        tests.append(f"SELECT '{model}' AS model, '{col}' AS column_name, '{test}' AS test, "
+                     f"{failures} AS failures")
+    return (f"{CORE_CTES}, {ctes} SELECT *, CASE WHEN failures = 0 THEN 'PASS' ELSE 'FAIL' END "
+            f"AS status FROM (" + " UNION ALL ".join(tests) + ")")
+
+
+SCHEMA_TEST_SUITE_SQL = _schema_tests_sql()
+
+CSV_EXPORT_ROUNDTRIP_SQL = "SELECT * FROM raw_geolocation"
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries whose result SQL states exactly."""
     return {
@@ -864,5 +900,6 @@ def oracle_queries() -> dict[str, str]:
         "check_summary": CHECK_SUMMARY_SQL, "reconcile_core_layers": RECONCILE_CORE_LAYERS_SQL,
         "reconcile_landing_snapshots": RECONCILE_LANDING_SNAPSHOTS_SQL,
         "reconcile_analysis_marts": RECONCILE_ANALYSIS_MARTS_SQL,
-        "warehouse_refresh": WAREHOUSE_REFRESH_SQL,
+        "warehouse_refresh": WAREHOUSE_REFRESH_SQL, "schema_test_suite": SCHEMA_TEST_SUITE_SQL,
+        "csv_export_roundtrip": CSV_EXPORT_ROUNDTRIP_SQL,
     }

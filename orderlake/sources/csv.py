@@ -32,11 +32,14 @@ def csv_scan(spark: SparkSession, paths: str | list[str], schema: StructType,
     return reader.csv(paths)
 
 
-def csv_export(df: DataFrame, path: str, quote_all: bool = True, order_by=None) -> None:
+def csv_export(df: DataFrame, path: str, quote_all: bool = False, order_by=None) -> None:
     """Write (replacing any earlier export) as headed UTF-8 CSV part files.
 
-    Non-NULL text is quoted with inner quotes doubled; NULL is an empty
-    unquoted field, so it reads back as NULL and '' reads back as ''.
+    Fields holding a quote, separator or line break are quoted with inner
+    quotes doubled; '' is written as "" and NULL as an empty unquoted
+    field, so each reads back as itself.  (``quote_all`` quotes every field,
+    which makes NULL and '' indistinguishable; use it only for text without
+    NULLs.)
     ``order_by`` (columns or column expressions) publishes the rows in that
     order: a distributed range sort, so part files follow each other in key
     order and no single task sorts everything.

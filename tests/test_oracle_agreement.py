@@ -53,7 +53,8 @@ JOB = {
     "check_summary": jobs.check_summary, "reconcile_core_layers": jobs.reconcile_core_layers,
     "reconcile_landing_snapshots": jobs.reconcile_landing_snapshots,
     "reconcile_analysis_marts": jobs.reconcile_analysis_marts,
-    "warehouse_refresh": jobs.warehouse_refresh,
+    "warehouse_refresh": jobs.warehouse_refresh, "schema_test_suite": jobs.schema_test_suite,
+    "csv_export_roundtrip": jobs.csv_export_roundtrip,
 }
 
 
