@@ -859,6 +859,109 @@ SCHEMA_TEST_SUITE_SQL = _schema_tests_sql()
 CSV_EXPORT_ROUNDTRIP_SQL = "SELECT * FROM raw_geolocation"
 
 
+def _check_row(layer: str, table: str, name: str, ok: str, actual: str, expected: str,
+               msg_ok: str, msg_bad: str, source: str = "(SELECT 1)") -> str:
+    return (f"SELECT TIMESTAMP '{RUN_TS}' AS check_time, '{layer}' AS layer, '{table}' AS table_name, "
+            f"'{name}' AS check_name, CASE WHEN {ok} THEN 'PASS' ELSE 'FAIL' END AS status, "
+            f"CAST({actual} AS VARCHAR) AS actual_value, '{expected}' AS expected_rule, "
+            f"CASE WHEN {ok} THEN '{msg_ok}' ELSE '{msg_bad}' END AS message FROM {source}")
+
+
+def _present(layer: str, table: str, kind: str, col: str) -> str:
+    return _check_row(layer, table, f"{kind}_{col}", "true", "'present'", f"column {col} exists",
+                      f"column {col} found", f"column {col} missing")
+
+
+def _table_rules(layer: str, table: str, source: str, rules) -> list[str]:
+    """Existence, row count and value rules; ``rules`` are (name, bad-count SQL, expected)."""
+    rows = [_check_row(layer, table, "file_existence_check", "true", "'exists'", "table exists",
+                       "table found", "table not found"),
+            _check_row(layer, table, "row_count_check", "count(*) > 0", "count(*)", "row count > 0",
+                       "table has rows", "table is empty", source)]
+    for name, bad, expected in rules:
+        rows.append(_check_row(layer, table, name, f"({bad}) = 0", bad, expected,
+                               "no offending rows", "offending rows found", source))
+    return rows
+
+
+def _value_rules(kind: str, cols, prefix: str):
+    out = []
+    for c in cols:
+        if kind == "non_negative":
+            out.append((f"{prefix}{c}", f"count(*) FILTER (WHERE {c} < 0)", f"{c} >= 0 (NULL passes)"))
+        else:
+            out.append((f"{prefix}{c}", f"count(*) FILTER (WHERE {c} < 0 OR {c} > 1)",
+                        f"{c} within [0, 1] (NULL passes)"))
+    return out
+
+
+def _check_sql():
+    from orderlake.plans.quality_suite import (ADS_NON_NEGATIVE, ADS_RATES, DWD_AMOUNTS,
+                                               DWD_REQUIRED, DWS_NON_NEGATIVE, DWS_RATES)
+    ods = []
+    for f in FEEDS.values():
+        ods += [_check_row("ODS", f.ods_name, "file_existence_check", "true", "'exists'",
+                           "table exists", "table found", "table not found"),
+                _present("ODS", f.ods_name, "technical_field_check", "loaded_at"),
+                _present("ODS", f.ods_name, "technical_field_check", "dt"),
+                _check_row("ODS", f.ods_name, "row_count_check", "count(*) > 0", "count(*)",
+                           "row count > 0", "table has rows", "table is empty", f.raw_name)]
+    dwd = ([_present("DWD", "dwd_order_detail", "required_column_check", c) for c in DWD_REQUIRED]
+           + _table_rules("DWD", "dwd_order_detail", "dwd", [
+               ("primary_key_duplicate_check", "count(order_id) - count(DISTINCT order_id)",
+                "no order_id on two rows"),
+               ("primary_key_null_check", "count(*) FILTER (WHERE order_id IS NULL)",
+                "order_id has no NULL"),
+               *[(f"negative_amount_check_{c}", f"count(*) FILTER (WHERE {c} < 0)",
+                  f"{c} >= 0 (NULL passes)") for c in DWD_AMOUNTS],
+               ("purchase_date_null_check", "count(*) FILTER (WHERE purchase_date IS NULL)",
+                "purchase_date has no NULL"),
+               *[(f"binary_flag_check_{c}",
+                  f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN (0, 1))", f"{c} in (0, 1)")
+                 for c in ("is_delivered", "is_late_delivery")]]))
+    dws = _table_rules("DWS", "dws_daily_order_summary", "dws", [
+        ("date_granularity_check", "count(purchase_date) - count(DISTINCT purchase_date)",
+         "no purchase_date on two rows"),
+        *_value_rules("non_negative", DWS_NON_NEGATIVE, "non_negative_metric_check_"),
+        *_value_rules("range", DWS_RATES, "rate_range_check_")])
+    ads = _table_rules("ADS", "ads_daily_business_overview", "ads", [
+        ("date_granularity_check", "count(stat_date) - count(DISTINCT stat_date)",
+         "no stat_date on two rows"),
+        *_value_rules("non_negative", ADS_NON_NEGATIVE, "non_negative_metric_check_"),
+        *_value_rules("range", ADS_RATES, "rate_range_check_")])
+    totals = (f"(SELECT (SELECT count(DISTINCT order_id) FROM dwd) AS dwd_orders, "
+              f"(SELECT coalesce(sum(order_count), 0) FROM dws) AS dws_orders, "
+              f"(SELECT coalesce(sum(daily_order_count), 0) FROM ads) AS ads_orders, "
+              f"(SELECT coalesce(round(sum(total_payment_amount), 2), 0) FROM dws) AS dws_gmv, "
+              f"(SELECT coalesce(round(sum({_GMV_DEC}), 2), 0) FROM ads) AS ads_gmv)")
+    cross = [
+        _check_row("CROSS_LAYER", "DWD_vs_DWS", "order_count_consistency_check",
+                   "dwd_orders = dws_orders", "concat_ws(' vs ', dwd_orders, dws_orders)",
+                   "distinct detail orders = sum of daily order_count", "layers agree",
+                   "layers disagree", totals),
+        _check_row("CROSS_LAYER", "DWS_vs_ADS", "order_count_consistency_check",
+                   "dws_orders = ads_orders", "concat_ws(' vs ', dws_orders, ads_orders)",
+                   "sum of order_count = sum of daily_order_count", "layers agree",
+                   "layers disagree", totals),
+        _check_row("CROSS_LAYER", "DWS_vs_ADS", "gmv_consistency_check",
+                   "abs(dws_gmv - ads_gmv) < 0.01",
+                   "concat_ws(' vs ', CAST(dws_gmv AS DECIMAL(24,2)), CAST(ads_gmv AS DECIMAL(24,2)))",
+                   "|summary GMV - overview GMV| < 0.01", "layers agree", "layers disagree", totals),
+    ]
+    parts = {"ods": ods, "dwd": dwd, "dws": dws, "ads": ads, "cross": cross}
+    return {k: f"{CORE_CTES} " + " UNION ALL ".join(v) for k, v in parts.items()} | {
+        "all": f"{CORE_CTES} " + " UNION ALL ".join(ods + dwd + dws + ads + cross)}
+
+
+_CHECKS = _check_sql()
+ODS_QUALITY_CHECKS_SQL = _CHECKS["ods"]
+DWD_QUALITY_CHECKS_SQL = _CHECKS["dwd"]
+DWS_QUALITY_CHECKS_SQL = _CHECKS["dws"]
+ADS_QUALITY_CHECKS_SQL = _CHECKS["ads"]
+CROSS_LAYER_CHECKS_SQL = _CHECKS["cross"]
+QUALITY_SUITE_SQL = _CHECKS["all"]
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries whose result SQL states exactly."""
     return {
@@ -902,4 +1005,7 @@ def oracle_queries() -> dict[str, str]:
         "reconcile_analysis_marts": RECONCILE_ANALYSIS_MARTS_SQL,
         "warehouse_refresh": WAREHOUSE_REFRESH_SQL, "schema_test_suite": SCHEMA_TEST_SUITE_SQL,
         "csv_export_roundtrip": CSV_EXPORT_ROUNDTRIP_SQL,
+        "ods_quality_checks": ODS_QUALITY_CHECKS_SQL, "dwd_quality_checks": DWD_QUALITY_CHECKS_SQL,
+        "dws_quality_checks": DWS_QUALITY_CHECKS_SQL, "ads_quality_checks": ADS_QUALITY_CHECKS_SQL,
+        "cross_layer_checks": CROSS_LAYER_CHECKS_SQL, "quality_suite": QUALITY_SUITE_SQL,
     }

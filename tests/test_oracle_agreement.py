@@ -55,6 +55,9 @@ JOB = {
     "reconcile_analysis_marts": jobs.reconcile_analysis_marts,
     "warehouse_refresh": jobs.warehouse_refresh, "schema_test_suite": jobs.schema_test_suite,
     "csv_export_roundtrip": jobs.csv_export_roundtrip,
+    "ods_quality_checks": jobs.ods_quality_checks, "dwd_quality_checks": jobs.dwd_quality_checks,
+    "dws_quality_checks": jobs.dws_quality_checks, "ads_quality_checks": jobs.ads_quality_checks,
+    "cross_layer_checks": jobs.cross_layer_checks, "quality_suite": jobs.quality_suite_job,
 }
 
 
