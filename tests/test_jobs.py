@@ -309,3 +309,17 @@ def test_value_rules_on_absent_columns_are_skipped(spark, small):
     assert checks["required_column_check_total_freight_amount"] == "FAIL"
     assert "negative_amount_check_total_freight_amount" not in checks
     assert len(checks) == 19
+
+
+def test_command_line_runs_a_job(small):
+    import subprocess
+    import sys
+    out = fresh()
+    proc = subprocess.run(
+        [sys.executable, "-m", "orderlake", "analysis_refresh", small, "--out", out,
+         "--run-ts", "2024-02-03 04:05:06", "--master", "local[2]"],
+        capture_output=True, text=True, timeout=600,
+        cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    assert proc.returncode == 0, proc.stderr[-2000:]
+    assert "Customer RFM Segmentation" in proc.stdout
+    assert os.path.isdir(os.path.join(out, "ads", "ads_customer_rfm", "dt=2024-02-03"))
