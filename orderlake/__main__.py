@@ -15,12 +15,19 @@ from datetime import datetime
 from orderlake.plans import jobs
 from orderlake.session import build_session
 
-# Jobs that can be run by name: every public job in ``orderlake.plans.jobs``
-# whose first two parameters are the session and the raw folder.
+def _runnable(fn) -> bool:
+    """A job taking the session and the raw folder, everything else optional."""
+    params = list(inspect.signature(fn).parameters.values())
+    return ([p.name for p in params[:2]] == ["spark", "raw_dir"]
+            and all(p.default is not inspect.Parameter.empty for p in params[2:]))
+
+
+# Jobs that can be run by name (database jobs need a connection URL and are
+# called from code instead).
 RUNNABLE = {
     name: fn for name, fn in vars(jobs).items()
     if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == jobs.__name__
-    and list(inspect.signature(fn).parameters)[:2] == ["spark", "raw_dir"]
+    and _runnable(fn)
 }
 
 
