@@ -154,3 +154,21 @@ def test_kpi_means_are_unweighted(spark):
 def test_summary_names_every_missing_column(spark):
     with pytest.raises(ValueError, match="order_status.*purchase_date"):
         detail.daily_summary(spark.createDataFrame([("o1",)], "order_id string"))
+
+
+def test_hot_order_is_pre_aggregated_before_the_shuffle(spark):
+    # One order holds a third of all item rows; the rollup must stay exact and
+    # aggregate inside each task before exchanging rows.
+    hot = [("hot", i, f"p{i % 40}", f"s{i % 3}", None, 1.0, 0.5) for i in range(1500)]
+    rest = [(f"o{i}", 1, "p1", "s1", None, 2.0, 0.25) for i in range(3000)]
+    items = raw(spark, "order_items", hot + rest).repartition(6)
+    d = build(spark, [order("hot")] + [order(f"o{i}") for i in range(3000)], items=[])
+    from orderlake.operators.rollups import item_rollup
+    from orderlake.operators.staging import stg_order_items
+    rollup = item_rollup(stg_order_items(items.distinct()))
+    r = rollup.filter(F.col("order_id") == "hot").first()
+    assert (r["order_item_count"], r["product_count"], r["seller_count"]) == (1500, 40, 3)
+    assert r["total_product_amount"] == Decimal("1500.00")
+    assert d.count() == 3001
+    plan = rollup._jdf.queryExecution().executedPlan().toString()
+    assert "partial_" in plan or "HashAggregate(keys=[order_id" in plan
