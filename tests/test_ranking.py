@@ -44,3 +44,17 @@ def test_scores_match_their_definitions(spark, n):
         big = m * (q + 1)
         expect_t = (r - 1) // (q + 1) + 1 if r <= big else m + (r - 1 - big) // q + 1
         assert (row["q"], row["t"]) == (expect_q, expect_t)
+
+
+def test_rfm_large_path_matches_small_path(spark, sf001):
+    from orderlake.plans import analysis, jobs
+    dwd = jobs.core_detail(spark, sf001)
+    small = sorted(map(tuple, analysis.customer_rfm(dwd).collect()))
+    # A tiny bucket size forces the checkpointed, bucketed ranking used for large tables.
+    large = sorted(map(tuple, analysis.customer_rfm(dwd, rows_per_bucket=400).collect()))
+    assert small == large
+    equal_small = sorted(map(tuple, analysis.customer_rfm(dwd, scoring="equal").collect()))
+    equal_large = sorted(map(tuple, analysis.customer_rfm(dwd, scoring="equal",
+                                                          rows_per_bucket=333).collect()))
+    assert equal_small == equal_large
+    assert spark.sparkContext.getCheckpointDir()
