@@ -769,11 +769,11 @@ def reconcile_landing_snapshots(spark: SparkSession, raw_dir: str,
             aggs = [F.count(F.lit(1)).alias(f"{n}__row_count"),
                     F.count_distinct("order_id").alias(f"{n}__distinct_order_id")]
             if n == "order_items":
-                aggs += [F.round(F.sum(F.col("price").cast("decimal(24,6)")), 2).alias(f"{n}__price_sum"),
-                         F.round(F.sum(F.col("freight_value").cast("decimal(24,6)")), 2)
+                aggs += [F.round(F.sum(F.col("price").try_cast("decimal(24,6)")), 2).alias(f"{n}__price_sum"),
+                         F.round(F.sum(F.col("freight_value").try_cast("decimal(24,6)")), 2)
                          .alias(f"{n}__freight_sum")]
             if n == "order_payments":
-                aggs.append(F.round(F.sum(F.col("payment_value").cast("decimal(24,6)")), 2)
+                aggs.append(F.round(F.sum(F.col("payment_value").try_cast("decimal(24,6)")), 2)
                             .alias(f"{n}__payment_value_sum"))
             parts.append(df.agg(*aggs))
         stacked = parts[0]

@@ -770,13 +770,13 @@ def _landing_metric_rows():
         rows += [(t, "row_count", "count(*)", 0, t),
                  (t, "distinct_order_id", "count(DISTINCT order_id)", 0, t)]
         if t == "raw_order_items":
-            rows += [(t, "price_sum", "round(sum(CAST(CAST(price AS VARCHAR) AS DECIMAL(38,10))), 2)",
+            rows += [(t, "price_sum", "round(sum(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(38,10))), 2)",
                       _MONEY, t),
                      (t, "freight_sum",
-                      "round(sum(CAST(CAST(freight_value AS VARCHAR) AS DECIMAL(38,10))), 2)", _MONEY, t)]
+                      "round(sum(TRY_CAST(CAST(freight_value AS VARCHAR) AS DECIMAL(38,10))), 2)", _MONEY, t)]
         if t == "raw_order_payments":
             rows.append((t, "payment_value_sum",
-                         "round(sum(CAST(CAST(payment_value AS VARCHAR) AS DECIMAL(38,10))), 2)",
+                         "round(sum(TRY_CAST(CAST(payment_value AS VARCHAR) AS DECIMAL(38,10))), 2)",
                          _MONEY, t))
     return rows
 
