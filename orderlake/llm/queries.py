@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderlake.llm import quality_rules
+from orderlake.llm import contamination, near_copies, quality_rules
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by fixed rules and by the limits of its language and source."""
     judged = quality_rules.judge_texts(_table(spark, data_dir, "documents"), keep=["doc_id"])
     return judged.select("doc_id", "quality.*").drop("n_capitals")
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group every document with its copies and near copies."""
+    return near_copies.find_groups(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words of every document that also stand in benchmark items."""
+    found = contamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit",
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")

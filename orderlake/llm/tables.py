@@ -29,12 +29,13 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def map_texts(df: DataFrame, text_col: str, scan: Callable[[pa.Array], dict[str, pa.Array]],
-              fields: str, keep: list[str]) -> DataFrame:
+              fields: str, keep: list[str], only: tuple[str, np.ndarray] | None = None) -> DataFrame:
     """Columns ``keep`` of df, and those that ``scan`` makes of the texts.
 
     scan gets at most SLICE_ROWS texts and returns one array for each field of
     the DDL string ``fields``; they must not share a name with ``keep``.  One
     output row per input row, in no particular order.  Null texts stay null.
+    only: a long column of ``keep`` and a key filter that its rows must pass.
     """
     text = free_name(df.select(keep), "text_to_scan")
     rows = df.select(*keep, F.col(text_col).cast("string").alias(text))
@@ -46,6 +47,9 @@ def map_texts(df: DataFrame, text_col: str, scan: Callable[[pa.Array], dict[str,
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
+                if only:
+                    keys = part.column(part.schema.get_field_index(only[0])).to_numpy(zero_copy_only=False)
+                    part = part.filter(pa.array(passes(keys, only[1])))
                 texts = part.column(part.schema.get_field_index(text))
                 made = scan(texts)
                 kept = [part.column(i) for i in range(part.num_columns) if part.schema.names[i] != text]
