@@ -6,15 +6,28 @@ row per document, page or conversation, with digests in place of long lists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderlake.llm import contamination, near_copies, quality_rules
+from orderlake.llm import contamination, mixing, near_copies, personal_data, quality_rules
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _listed(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def _span_digest(found: DataFrame, spans: str, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts and digest of the spans of ``kinds``, and all spans as text."""
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    own = F.filter(spans, lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *map(count, kinds), F.sha2(_listed(own), 256).alias("base_sha256"),
+                        _listed(F.col(spans)).alias("spans"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by fixed rules and by the limits of its language and source."""
     judged = quality_rules.judge_texts(_table(spark, data_dir, "documents"), keep=["doc_id"])
@@ -32,3 +45,14 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit",
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return _span_digest(found, "personal", personal_data.KINDS)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its place in a corpus that interleaves the sources by weight."""
+    return mixing.mix_sources(_table(spark, data_dir, "documents"), keep=["doc_id", "source", "n_chars"])
