@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderlake.llm import contamination, mixing, near_copies, personal_data, quality_rules
+from orderlake.llm import contamination, mixing, near_copies, personal_data, quality_rules, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,17 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its place in a corpus that interleaves the sources by weight."""
     return mixing.mix_sources(_table(spark, data_dir, "documents"), keep=["doc_id", "source", "n_chars"])
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Rows that models never learn from: a fixed part of all ids."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a model of the labels outside the held-out third."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = toxicity.train(docs, labels.filter(~_held_out(3, 1)))
+    scored = toxicity.score_texts(docs, model, keep=["doc_id"])
+    return scored.select("doc_id", _held_out(3, 1).alias("held_out"), "toxicity.score",
+                         (F.col("toxicity.score") >= 0.7).cast("int").alias("predicted"), "toxicity.spans")
