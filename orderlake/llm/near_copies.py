@@ -6,10 +6,11 @@ hashes on an exponential scale.  Classes that agree in a whole band of
 registers are candidates; a likelihood over all registers drops the pairs that
 are surely unlike, and the full sets decide the rest.
 
-Not every pair in a band is compared.  Each class is first compared with one
-class it shares a band with; after that, only bands whose members lie in
-different groups go on, a few members against all others at a time, until no
-undecided pair is left.  A group of n near copies thus costs about n pairs.
+Not every pair in a band is verified.  For a few turns, each class is compared
+with one member of the largest group it shares a band with, which joins nearly
+all near copies at the cost of one pair each.  What then still lies outside the
+largest group of a band is held against all members of that band, in blocks of
+sketches; only pairs that may be similar leave the block.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F
 
 from orderlake.llm import words
 from orderlake.llm.links import components
@@ -32,9 +33,10 @@ BANDS, ROWS = 40, 4
 # SetSketch scale: registers grow by one where a minimum shrinks by this factor.
 BASE, RATE, TOP = 1.001, 20.0, 65535
 # A pair goes unverified when the likelihood of the required similarity is lower by this many nats.
-SURE = 16.0
-# Members of an undecided band that are compared with all others in one turn.
-PIVOTS = 32
+SURE = 10.0
+TURNS = 4
+# Sketches of undecided classes, and of members of their band, that are compared at once.
+ASKED, BLOCK = 64, 4096
 
 _draw = np.random.default_rng(20)
 _FACTORS = _draw.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -102,10 +104,11 @@ def _band_keys(batches):
         key = np.zeros(bands.shape[:2], np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
         for i in range(ROWS):
             key = key * np.uint64(65537) + bands[:, :, i]
-        of = np.repeat(np.arange(batch.num_rows), BANDS)
+        of = pa.array(np.repeat(np.arange(batch.num_rows), BANDS))
+        number = np.tile(np.arange(BANDS, dtype=np.int32), batch.num_rows)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(words.mix(key).ravel().view(np.int64)),
-             batch.column("node").take(pa.array(of)), batch.column("n").take(pa.array(of))], names=["band", "node", "n"])
+            [pa.array(words.mix(key).ravel().view(np.int64)), pa.array(number),
+             batch.column("node").take(of), batch.column("n").take(of)], names=["band", "number", "node", "n"])
 
 
 def likely_similar(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
@@ -141,19 +144,99 @@ def _likely_pairs(batches):
             yield batch.select(["a", "b"]).filter(pa.array(stay))
 
 
-def _confirm(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+def _undecided_pairs(batches):
+    """Pairs within blocks that may be similar; rows come sorted by block.
+
+    A pair that shares several bands is given out for the first of them only.
+    """
+    def pairs(block):
+        column = lambda c: block.column(c).to_numpy(zero_copy_only=False)
+        asks = column("asks")
+        sketch = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint16).reshape(len(asks), -1)
+        bands, node, n, group, number = sketch.view(np.uint64), column("node"), column("n"), column("component"), column("number")[0]
+        left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
+        step = max(1, 20_000 // max(len(right), 1))
+        for at in range(0, len(left), step):
+            a, b = (x.ravel() for x in np.meshgrid(left[at:at + step], right, indexing="ij"))
+            # Both may be undecided; then only one of them asks.
+            stay = ((group[a] != group[b]) & (column("main")[b] | (node[a] > node[b]))
+                    & (100 * np.minimum(n[a], n[b]) >= PERCENT * np.maximum(n[a], n[b])))
+            a, b = a[stay], b[stay]
+            first = (bands[a] == bands[b]).argmax(axis=1) == number
+            a, b = a[first], b[first]
+            likely = likely_similar(sketch[a], sketch[b], n[a].astype(float), n[b].astype(float))
+            yield pa.RecordBatch.from_arrays([pa.array(node[a[likely]]), pa.array(node[b[likely]])], names=["a", "b"])
+
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
+        if not len(table):
+            continue
+        keys = np.stack([table[c].to_numpy() for c in ("band", "ask_part", "part")])
+        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1)]
+        whole = table.to_batches()[0]
+        for start, stop in zip(cuts[:-1], cuts[1:]):
+            yield from pairs(whole.slice(start, stop - start))
+        rest = whole.slice(cuts[-1])
+    if rest is not None:
+        yield from pairs(rest)
+
+
+def _side(df: DataFrame, end: str, *columns: str) -> DataFrame:
+    return df.select(F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns))
+
+
+def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sketches may be similar enough."""
+    return (pairs.join(_side(classes, "a", "n", "sketch"), "a").join(_side(classes, "b", "n", "sketch"), "b")
+            .mapInArrow(_likely_pairs, "a long, b long"))
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    side = lambda df, end, *cols: df.select(F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in cols))
-    likely = (pairs.join(side(classes, "a", "n", "sketch"), "a").join(side(classes, "b", "n", "sketch"), "b")
-              .mapInArrow(_likely_pairs, "a long, b long"))
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+    return (pairs.join(_side(sets, "a", "shingles"), "a").join(_side(sets, "b", "shingles"), "b")
             .filter(100 * both >= PERCENT * (F.size("shingles_a") + F.size("shingles_b") - both))
             .select("a", "b"))
 
 
-def _similar_size(one: str, other: str):
-    return ((100 * F.col(one) >= PERCENT * F.col(other)) & (100 * F.col(other) >= PERCENT * F.col(one)))
+def _similar_size(one: str, other: str) -> Column:
+    return (100 * F.col(one) >= PERCENT * F.col(other)) & (100 * F.col(other) >= PERCENT * F.col(one))
+
+
+def _split_bands(members: DataFrame, groups: DataFrame | None, turn: int) -> tuple[DataFrame, DataFrame]:
+    """members with their group, and the bands of several groups.
+
+    For each such band: its size, the largest group with how many members, and
+    one member of it that depends on the turn.
+    """
+    placed = (members.withColumn("component", F.col("node")) if groups is None else
+              members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    chance = lambda c: F.xxhash64(F.col(c), F.lit(turn))
+    sizes = placed.groupBy("band", "component").agg(
+        F.count("*").alias("size"), F.min_by(F.struct("node", "n"), F.struct(chance("node"), "node")).alias("pivot"))
+    bands = (sizes.groupBy("band").agg(
+        F.sum("size").alias("members"), F.count("*").alias("groups"),
+        F.max_by(F.struct("component", "size", "pivot"), F.struct("size", chance("component"), "component")).alias("main"))
+        .filter("groups > 1"))
+    return placed, bands
+
+
+def _blocks(placed: DataFrame, bands: DataFrame, classes: DataFrame) -> DataFrame:
+    """Every undecided member next to all members of its band, in blocks of bounded size."""
+    rows = (placed.join(bands, "band").withColumn("main", F.col("component") == F.col("main.component"))
+            .withColumn("ask_parts", F.ceil((F.col("members") - F.col("main_size")) / ASKED))
+            .withColumn("parts", F.ceil(F.col("members") / BLOCK))
+            .join(classes.select("node", "sketch"), "node"))
+    columns = ["band", "ask_part", "part", "number", "asks", "main", "node", "n", "component", "sketch"]
+    own = lambda parts, salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.col(parts))
+    every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+    asking = (rows.filter("NOT main").withColumn("ask_part", own("ask_parts", 1)).withColumn("part", every("parts"))
+              .withColumn("asks", F.lit(True)))
+    asked = (rows.withColumn("part", own("parts", 2)).withColumn("ask_part", every("ask_parts"))
+             .withColumn("asks", F.lit(False)))
+    key = columns[:3]
+    return asking.select(columns).union(asked.select(columns)).repartition(*key).sortWithinPartitions(*key)
 
 
 def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -174,7 +257,7 @@ def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .agg(F.min("id").alias("node"), F.first("sketch").alias("sketch"))
         .withColumn("n", F.col("n_shingles")), "classes")
 
-    banded = classes.select("node", "n", "sketch").mapInArrow(_band_keys, "band long, node long, n long")
+    banded = classes.select("node", "n", "sketch").mapInArrow(_band_keys, "band long, number int, node long, n long")
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1").select("band")
     members = store.keep(banded.join(shared, "band"), "members")
     wanted = key_filter(members.select("node").distinct())
@@ -183,34 +266,23 @@ def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         "text", _sets, "shingles array<long>", ["node"], only=("node", wanted))
         .join(classes.select("node"), "node", "left_semi"), "sets")
 
-    order = lambda c: F.struct(F.xxhash64(c), F.col(c))
-    first = members.groupBy("band").agg(F.min(order("node"))["node"].alias("pivot"), F.min_by("n", order("node")).alias("pivot_n"))
-    pairs = (members.join(first, "band").filter("node != pivot").filter(_similar_size("n", "pivot_n"))
-             .groupBy(F.col("node").alias("a")).agg(F.min(order("pivot"))["pivot"].alias("b")))
-    groups = components(_confirm(pairs, classes, sets), store, "groups-0")
-
-    turn = 0
-    while True:
-        turn += 1
-        placed = (members.join(groups, "node", "left")
-                  .withColumn("component", F.coalesce("component", "node")))
-        split = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .filter("low < high").select("band"))
-        placed = store.keep(placed.join(split, "band").select("band", "node", "n", "component"), f"placed-{turn}")
-        if placed.isEmpty():
-            break
-        pivots = (placed.groupBy("band", F.pmod(F.xxhash64("node"), F.lit(PIVOTS)).alias("part"))
-                  .agg(F.min_by(F.struct("node", "n", "component"), order("node")).alias("pivot"))
-                  .select("band", "pivot"))
-        pairs = (placed.join(pivots, "band")
-                 .filter("component != pivot.component").filter(_similar_size("n", "pivot.n"))
-                 .select(F.greatest("node", "pivot.node").alias("a"), F.least("node", "pivot.node").alias("b")).distinct())
-        more = store.keep(_confirm(pairs, classes, sets), f"links-{turn}")
-        members = store.keep(placed.join(pivots.select("band", F.col("pivot.node").alias("node")), ["band", "node"], "left_anti")
-                             .select("band", "node", "n"), f"members-{turn}")
-        if not more.isEmpty():
-            groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more),
-                                store, f"groups-{turn}")
+    groups = None
+    for turn in range(TURNS):
+        placed, bands = _split_bands(members, groups, turn)
+        pairs = (placed.join(bands.select("band", "main"), "band").filter(F.col("component") != F.col("main.component"))
+                 .filter(_similar_size("n", "main.pivot.n"))
+                 .groupBy(F.col("node").alias("a"))
+                 .agg(F.max_by("main.pivot.node", F.struct("main.size", F.xxhash64("main.pivot.node"))).alias("b")))
+        links = _confirm(_likely(pairs, classes), sets)
+        if groups is not None:
+            links = links.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        groups = components(links, store, f"groups-{turn}")
+
+    placed, bands = _split_bands(members, groups, TURNS)
+    bands = bands.select("band", "members", "main", F.col("main.size").alias("main_size"))
+    pairs = _blocks(placed, bands, classes).mapInArrow(_undecided_pairs, "a long, b long")
+    links = _confirm(pairs, sets).union(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    groups = components(links, store, "groups")
 
     placed = (classes.join(groups, "node", "left")
               .select(*key, F.coalesce("component", "node").alias("component")))
