@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderlake.llm import contamination, mixing, near_copies, personal_data, quality_rules, toxicity
+from orderlake.llm import contamination, mixing, near_copies, personal_data, quality_rules, secrets, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,12 +20,12 @@ def _listed(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
 
-def _span_digest(found: DataFrame, spans: str, kinds: tuple[str, ...]) -> DataFrame:
+def _span_digest(found: DataFrame, spans: str, kinds: tuple[str, ...], *more: Column) -> DataFrame:
     """Counts and digest of the spans of ``kinds``, and all spans as text."""
     count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     own = F.filter(spans, lambda s: s["kind"].isin(*kinds))
     return found.select("doc_id", *map(count, kinds), F.sha2(_listed(own), 256).alias("base_sha256"),
-                        _listed(F.col(spans)).alias("spans"))
+                        _listed(F.col(spans)).alias("spans"), *more)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +70,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_texts(docs, model, keep=["doc_id"])
     return scored.select("doc_id", _held_out(3, 1).alias("held_out"), "toxicity.score",
                          (F.col("toxicity.score") >= 0.7).cast("int").alias("predicted"), "toxicity.spans")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the credentials in every document; a source is both owner and repository."""
+    found = secrets.find_secrets(_table(spark, data_dir, "documents"), owner_col="source", repo_col="source")
+    live = F.size(F.filter("secrets", lambda s: s["live"])).cast("long")
+    return _span_digest(found.withColumnRenamed("id", "doc_id"), "secrets", secrets.KINDS, live.alias("n_live"))
