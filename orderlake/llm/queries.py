@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderlake.llm import contamination, mixing, near_copies, personal_data, quality_rules, secrets, toxicity
+from orderlake.llm import contamination, main_text, mixing, near_copies, personal_data, quality_rules, secrets, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,3 +77,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secrets.find_secrets(_table(spark, data_dir, "documents"), owner_col="source", repo_col="source")
     live = F.size(F.filter("secrets", lambda s: s["live"])).cast("long")
     return _span_digest(found.withColumnRenamed("id", "doc_id"), "secrets", secrets.KINDS, live.alias("n_live"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    found = main_text.extract_main_text(_table(spark, data_dir, "pages"), keep=["page_id", "url"])
+    return found.withColumn("n_chars", F.length("text").cast("long"))
