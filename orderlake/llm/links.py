@@ -17,6 +17,11 @@ def _lower_ends(links: DataFrame) -> DataFrame:
     return links.join(least, "node")
 
 
+def _two_rows(df: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+    """Links (node, near) between the columns of each pair, for every row."""
+    return df.select(F.inline(F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("near")) for a, b in ends))))
+
+
 def components(links: DataFrame, store: Store, name: str) -> DataFrame:
     """The smallest id reachable from each node of links (columns a and b, long).
 
@@ -25,17 +30,14 @@ def components(links: DataFrame, store: Store, name: str) -> DataFrame:
     first those above it, then those below; few turns are needed even for long
     chains.  An empty table has no components.
     """
-    stars = links.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct()
+    stars = store.keep(links.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near"))
+                       .distinct(), f"{name}-links")
     before, turn = None, 0
     while True:
-        both = stars.union(stars.select(F.col("near").alias("node"), F.col("node").alias("near")))
-        high = (_lower_ends(both).filter("near > node")
+        high = (_lower_ends(_two_rows(stars, ("node", "near"), ("near", "node"))).filter("near > node")
                 .select(F.col("near").alias("node"), F.col("least").alias("near")).distinct())
-        low = _lower_ends(high)
-        stars = store.keep(
-            low.select(F.col("near").alias("node"), F.col("least").alias("near"))
-            .union(low.select("node", F.col("least").alias("near")))
-            .filter("node != near").distinct(), f"{name}-{turn}")
+        stars = store.keep(_two_rows(_lower_ends(high), ("near", "least"), ("node", "least"))
+                           .filter("node != near").distinct(), f"{name}-{turn}")
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
         if turn > 1:
             store.drop(f"{name}-{turn - 2}")

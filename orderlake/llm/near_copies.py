@@ -135,63 +135,10 @@ def likely_similar(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarra
     return higher | (needed >= best - SURE)
 
 
-def _likely_pairs(batches):
-    for batch in batches:
-        if batch.num_rows:
-            sketch = lambda c: np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(batch.num_rows, -1)
-            size = lambda c: batch.column(c).to_numpy().astype(float)
-            stay = likely_similar(sketch("sketch_a"), sketch("sketch_b"), size("n_a"), size("n_b"))
-            yield batch.select(["a", "b"]).filter(pa.array(stay))
-
-
-def _undecided_pairs(batches):
-    """Pairs within blocks that may be similar; rows come sorted by block.
-
-    A pair that shares several bands is given out for the first of them only.
-    """
-    def pairs(block):
-        column = lambda c: block.column(c).to_numpy(zero_copy_only=False)
-        asks = column("asks")
-        sketch = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint16).reshape(len(asks), -1)
-        bands, node, n, group, number = sketch.view(np.uint64), column("node"), column("n"), column("component"), column("number")[0]
-        left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
-        step = max(1, 20_000 // max(len(right), 1))
-        for at in range(0, len(left), step):
-            a, b = (x.ravel() for x in np.meshgrid(left[at:at + step], right, indexing="ij"))
-            # Both may be undecided; then only one of them asks.
-            stay = ((group[a] != group[b]) & (column("main")[b] | (node[a] > node[b]))
-                    & (100 * np.minimum(n[a], n[b]) >= PERCENT * np.maximum(n[a], n[b])))
-            a, b = a[stay], b[stay]
-            first = (bands[a] == bands[b]).argmax(axis=1) == number
-            a, b = a[first], b[first]
-            likely = likely_similar(sketch[a], sketch[b], n[a].astype(float), n[b].astype(float))
-            yield pa.RecordBatch.from_arrays([pa.array(node[a[likely]]), pa.array(node[b[likely]])], names=["a", "b"])
-
-    rest = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
-        if not len(table):
-            continue
-        keys = np.stack([table[c].to_numpy() for c in ("band", "ask_part", "part")])
-        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1)]
-        whole = table.to_batches()[0]
-        for start, stop in zip(cuts[:-1], cuts[1:]):
-            yield from pairs(whole.slice(start, stop - start))
-        rest = whole.slice(cuts[-1])
-    if rest is not None:
-        yield from pairs(rest)
-
-
 def _side(df: DataFrame, end: str, *columns: str) -> DataFrame:
     return df.select(F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns))
 
 
-def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sketches may be similar enough."""
-    return (pairs.join(_side(classes, "a", "n", "sketch"), "a").join(_side(classes, "b", "n", "sketch"), "b")
-            .mapInArrow(_likely_pairs, "a long, b long"))
-
-
 def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -228,15 +175,15 @@ def _blocks(placed: DataFrame, bands: DataFrame, classes: DataFrame) -> DataFram
             .withColumn("ask_parts", F.ceil((F.col("members") - F.col("main_size")) / ASKED))
             .withColumn("parts", F.ceil(F.col("members") / BLOCK))
             .join(classes.select("node", "sketch"), "node"))
-    columns = ["band", "ask_part", "part", "number", "asks", "main", "node", "n", "component", "sketch"]
     own = lambda parts, salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.col(parts))
-    every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
-    asking = (rows.filter("NOT main").withColumn("ask_part", own("ask_parts", 1)).withColumn("part", every("parts"))
-              .withColumn("asks", F.lit(True)))
-    asked = (rows.withColumn("part", own("parts", 2)).withColumn("ask_part", every("ask_parts"))
-             .withColumn("asks", F.lit(False)))
-    key = columns[:3]
-    return asking.select(columns).union(asked.select(columns)).repartition(*key).sortWithinPartitions(*key)
+    place = lambda ask_part, part, asks: F.struct(ask_part.alias("ask_part"), part.alias("part"), F.lit(asks).alias("asks"))
+    every = lambda parts: F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
+    asked = F.transform(every("ask_parts"), lambda i: place(i, own("parts", 2), False))
+    asking = F.transform(every("parts"), lambda i: place(own("ask_parts", 1), i, True))
+    key = ["band", "ask_part", "part"]
+    return (rows.withColumn("place", F.explode(F.when(F.col("main"), asked).otherwise(F.concat(asked, asking))))
+            .select("band", "place.*", "number", "main", "node", "n", "component", "sketch")
+            .repartition(*key).sortWithinPartitions(*key))
 
 
 def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -273,7 +220,7 @@ def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                  .filter(_similar_size("n", "main.pivot.n"))
                  .groupBy(F.col("node").alias("a"))
                  .agg(F.max_by("main.pivot.node", F.struct("main.size", F.xxhash64("main.pivot.node"))).alias("b")))
-        links = _confirm(_likely(pairs, classes), sets)
+        links = _confirm(pairs, sets)
         if groups is not None:
             links = links.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
         groups = components(links, store, f"groups-{turn}")

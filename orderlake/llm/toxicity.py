@@ -30,7 +30,9 @@ MIN_PLACES, MAX_CLEAN = 6, 0.2
 MAX_EVIDENCE = 50_000
 # Words taken into a chain on each side of evidence.
 AROUND = 3
-MAX_CHAINS = 20_000
+MAX_CHAINS = 8000
+# Longer chains are cut.
+MAX_LENGTH = 16
 SPAN_AT = 0.5
 
 
@@ -86,8 +88,9 @@ class ToxicWords:
         features = np.zeros((len(members), wide), np.int64)
         features[np.searchsorted(members, at // wide), at % wide] = number
         owner = np.searchsorted(bounds, members, "right")
-        cut = np.flatnonzero((np.diff(members) > 1) | (np.diff(owner) > 0)) + 1
-        return members, features, np.concatenate([[0], cut, [len(members)]])
+        cut = np.concatenate([[0], np.flatnonzero((np.diff(members) > 1) | (np.diff(owner) > 0)) + 1, [len(members)]])
+        inside = np.arange(len(members)) - np.repeat(cut[:-1], np.diff(cut))
+        return members, features, np.append(np.flatnonzero(inside % MAX_LENGTH == 0), len(members))
 
 
 def _chances(toxic: ToxicWords, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
