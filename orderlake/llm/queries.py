@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderlake.llm import contamination, main_text, mixing, near_copies, personal_data, quality_rules, secrets, toxicity
+from orderlake.llm import contamination, main_text, mixing, near_copies, personal_data, quality_model, quality_rules, secrets, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
     found = main_text.extract_main_text(_table(spark, data_dir, "pages"), keep=["page_id", "url"])
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, with a model of good texts outside the held-out fifth."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    seen = ~_held_out(5, 0)
+    model = quality_model.train(docs.filter(seen), labels.filter(seen))
+    return quality_model.score_texts(docs, model, keep=["doc_id"]).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
