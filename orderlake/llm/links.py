@@ -35,7 +35,7 @@ def components(links: DataFrame, store: Store, name: str) -> DataFrame:
     before, turn = None, 0
     while True:
         high = (_lower_ends(_two_rows(stars, ("node", "near"), ("near", "node"))).filter("near > node")
-                .select(F.col("near").alias("node"), F.col("least").alias("near")).distinct())
+                .select(F.col("near").alias("node"), F.col("least").alias("near")))
         stars = store.keep(_two_rows(_lower_ends(high), ("near", "least"), ("node", "least"))
                            .filter("node != near").distinct(), f"{name}-{turn}")
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()

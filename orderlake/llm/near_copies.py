@@ -6,9 +6,9 @@ hashes on an exponential scale.  Classes that agree in a whole band of
 registers are candidates; a likelihood over all registers drops the pairs that
 are surely unlike, and the full sets decide the rest.
 
-Not every pair in a band is verified.  For a few turns, each class is compared
-with one member of the largest group it shares a band with, which joins nearly
-all near copies at the cost of one pair each.  What then still lies outside the
+Not every pair in a band is verified.  In two turns, each class is compared with
+a few members of the largest groups it shares bands with, which joins nearly
+all near copies at the cost of a few pairs each.  What then still lies outside the
 largest group of a band is held against all members of that band, in blocks of
 sketches; only pairs that may be similar leave the block.
 """
@@ -34,7 +34,7 @@ BANDS, ROWS = 40, 4
 BASE, RATE, TOP = 1.001, 20.0, 65535
 # A pair goes unverified when the likelihood of the required similarity is lower by this many nats.
 SURE = 10.0
-TURNS = 4
+TURNS, PAIRS = 2, 3
 # Sketches of undecided classes, and of members of their band, that are compared at once.
 ASKED, BLOCK = 64, 4096
 
@@ -193,11 +193,11 @@ def _split_bands(members: DataFrame, groups: DataFrame | None, turn: int) -> tup
     """members with their group, and the bands of several groups.
 
     For each such band: its size, the largest group with how many members, and
-    one member of it that depends on the turn.
+    one member of it that depends on the band and the turn.
     """
     placed = (members.withColumn("component", F.col("node")) if groups is None else
               members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    chance = lambda c: F.xxhash64(F.col(c), F.lit(turn))
+    chance = lambda c: F.xxhash64(c, "band", F.lit(turn))
     sizes = placed.groupBy("band", "component").agg(
         F.count("*").alias("size"), F.min_by(F.struct("node", "n"), F.struct(chance("node"), "node")).alias("pivot"))
     bands = (sizes.groupBy("band").agg(
@@ -256,8 +256,10 @@ def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         placed, bands = _split_bands(members, groups, turn)
         pairs = (placed.join(bands.select("band", "main"), "band").filter(F.col("component") != F.col("main.component"))
                  .filter(_similar_size("n", "main.pivot.n"))
-                 .groupBy(F.col("node").alias("a"))
-                 .agg(F.max_by("main.pivot.node", F.struct("main.size", F.xxhash64("main.pivot.node"))).alias("b")))
+                 .groupBy(F.col("node").alias("a"))  # a class has at most BANDS pivots
+                 .agg(F.array_sort(F.collect_set(F.struct(-F.col("main.size"), F.xxhash64("main.pivot.node"), "main.pivot.node")))
+                      .alias("pivots"))
+                 .select("a", F.explode(F.slice("pivots", 1, PAIRS)["node"]).alias("b")))
         links = _confirm(pairs, sets)
         if groups is not None:
             links = links.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
