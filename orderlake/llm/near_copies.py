@@ -10,12 +10,14 @@ Not every pair in a band is verified.  In two turns, each class is compared with
 a few members of the largest groups it shares bands with, which joins nearly
 all near copies at the cost of a few pairs each.  What then still lies outside the
 largest group of a band is held against all members of that band, in blocks of
-sketches; only pairs that may be similar leave the block.
+sketches: first only the nearest members are verified, then, for classes that
+are still apart, every member that may be similar.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +38,17 @@ BASE, RATE, TOP = 1.001, 20.0, 65535
 SURE = 10.0
 TURNS, PAIRS = 2, 3
 # Sketches of undecided classes, and of members of their band, that are compared at once.
-ASKED, BLOCK = 64, 4096
+ASKED, BLOCK = 512, 4096
+# Members of a block that are verified for each undecided class before all others.
+NEAREST = 2
+
+# More registers, of which one byte each is kept, for classes that share a band: they settle most pairs just below
+# the required similarity without their full sets.
+FINE = 768
 
 _draw = np.random.default_rng(20)
-_FACTORS = _draw.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_FLIPS = _draw.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
+_FACTORS = _draw.integers(0, 1 << 31, BANDS * ROWS + FINE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_FLIPS = _draw.integers(0, 1 << 32, BANDS * ROWS + FINE, dtype=np.uint32)
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -65,12 +73,13 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return found
 
 
-def registers(hashes: np.ndarray) -> np.ndarray:
+def registers(hashes: np.ndarray, which: slice = slice(BANDS * ROWS)) -> np.ndarray:
     """The SetSketch of a set of hashes; that of a union is the larger of each two registers."""
-    least = np.full(len(_FACTORS), 0xFFFFFFFF, np.uint32)
+    flips, factors = _FLIPS[which, None], _FACTORS[which, None]
+    least = np.full(len(factors), 0xFFFFFFFF, np.uint32)
     low = (hashes >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(low), 1024):
-        spread = (low[at:at + 1024] ^ _FLIPS[:, None]) * _FACTORS[:, None]
+        spread = (low[at:at + 1024] ^ flips) * factors
         np.minimum(least, spread.min(axis=1), out=least)
     minimum = -np.log1p(-(least + 0.5) / 2.0 ** 32) / RATE
     return np.clip(np.floor(1 - np.log(minimum) / math.log(BASE)), 0, TOP).astype(np.uint16)
@@ -94,7 +103,9 @@ def _sketches(texts: pa.Array) -> dict[str, pa.Array | list]:
 def _sets(texts: pa.Array) -> dict[str, pa.Array]:
     sets = shingle_sets(texts)
     bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets], dtype=np.int64)])
-    return {"shingles": list_array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64), bounds)}
+    fine = [registers(s, slice(BANDS * ROWS, None)).astype(np.uint8).tobytes() if len(s) else b"" for s in sets]
+    return {"shingles": list_array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64), bounds),
+            "fine": pa.array(fine, pa.binary())}
 
 
 def _band_keys(batches):
@@ -135,15 +146,25 @@ def likely_similar(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarra
     return higher | (needed >= best - SURE)
 
 
-def _undecided_pairs(batches):
+def finely_similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs of FINE bytes may be as similar as required; bytes of different registers agree once in 256 times."""
+    chance = PERCENT / 100 + (1 - PERCENT / 100) / 256
+    equal = np.clip((a == b).mean(axis=1), 1e-9, 1 - 1e-9)
+    gap = equal * np.log(equal / chance) + (1 - equal) * np.log((1 - equal) / (1 - chance))
+    return (equal >= chance) | (FINE * gap <= SURE)
+
+
+def _undecided_pairs(batches, nearest: int | None = None):
     """Pairs within blocks that may be similar; rows come sorted by block.
 
     A pair that shares several bands is given out for the first of them only.
+    nearest: give out only so many for each undecided class and block.
     """
     def pairs(block):
         column = lambda c: block.column(c).to_numpy(zero_copy_only=False)
         asks = column("asks")
-        sketch = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint16).reshape(len(asks), -1)
+        rows = lambda c, kind: np.frombuffer(b"".join(block.column(c).to_pylist()), kind).reshape(len(asks), -1)
+        sketch, fine = rows("sketch", np.uint16), rows("fine", np.uint8)
         bands, node, n, group, number = sketch.view(np.uint64), column("node"), column("n"), column("component"), column("number")[0]
         left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
         step = max(1, 20_000 // max(len(right), 1))
@@ -156,7 +177,16 @@ def _undecided_pairs(batches):
             first = (bands[a] == bands[b]).argmax(axis=1) == number
             a, b = a[first], b[first]
             likely = likely_similar(sketch[a], sketch[b], n[a].astype(float), n[b].astype(float))
-            yield pa.RecordBatch.from_arrays([pa.array(node[a[likely]]), pa.array(node[b[likely]])], names=["a", "b"])
+            a, b = a[likely], b[likely]
+            likely = finely_similar(fine[a], fine[b])
+            a, b = a[likely], b[likely]
+            if nearest is not None and len(a):
+                order = np.lexsort((-(fine[a] == fine[b]).sum(axis=1), a))
+                a, b = a[order], b[order]
+                opens = np.flatnonzero(np.append(True, a[1:] != a[:-1]))
+                place = np.arange(len(a)) - np.repeat(opens, np.diff(np.append(opens, len(a))))
+                a, b = a[place < nearest], b[place < nearest]
+            yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], names=["a", "b"])
 
     rest = None
     for batch in batches:
@@ -207,12 +237,12 @@ def _split_bands(members: DataFrame, groups: DataFrame | None, turn: int) -> tup
     return placed, bands
 
 
-def _blocks(placed: DataFrame, bands: DataFrame, classes: DataFrame) -> DataFrame:
+def _blocks(placed: DataFrame, bands: DataFrame, sets: DataFrame) -> DataFrame:
     """Every undecided member next to all members of its band, in blocks of bounded size."""
     rows = (placed.join(bands, "band").withColumn("main", F.col("component") == F.col("main.component"))
             .withColumn("ask_parts", F.ceil((F.col("members") - F.col("main_size")) / ASKED))
             .withColumn("parts", F.ceil(F.col("members") / BLOCK))
-            .join(classes.select("node", "sketch"), "node"))
+            .join(sets.select("node", "sketch", "fine"), "node"))
     own = lambda parts, salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.col(parts))
     place = lambda ask_part, part, asks: F.struct(ask_part.alias("ask_part"), part.alias("part"), F.lit(asks).alias("asks"))
     every = lambda parts: F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
@@ -220,10 +250,17 @@ def _blocks(placed: DataFrame, bands: DataFrame, classes: DataFrame) -> DataFram
     asking = F.transform(every("parts"), lambda i: place(own("ask_parts", 1), i, True))
     key = ["band", "ask_part", "part"]
     return (rows.withColumn("place", F.explode(F.when(F.col("main"), asked).otherwise(F.concat(asked, asking))))
-            .select("band", "place.*", "number", "main", "node", "n", "component", "sketch")
+            .select("band", "place.*", "number", "main", "node", "n", "component", "sketch", "fine")
             .repartition(*key).sortWithinPartitions(*key))
 
 
+def _joined(groups: DataFrame | None, links: DataFrame, store: Store, name: str) -> DataFrame:
+    """The groups after more links were found."""
+    if groups is not None:
+        links = links.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    return components(links, store, name)
+
+
 def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Columns id, n_shingles, component_id and kept: one row per input row.
 
@@ -248,8 +285,8 @@ def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     wanted = key_filter(members.select("node").distinct())
     sets = store.keep(map_texts(
         docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text")).filter("node IS NOT NULL"),
-        "text", _sets, "shingles array<long>", ["node"], only=("node", wanted))
-        .join(classes.select("node"), "node", "left_semi"), "sets")
+        "text", _sets, "shingles array<long>, fine binary", ["node"], only=("node", wanted))
+        .join(classes.select("node", "sketch"), "node"), "sets")
 
     groups = None
     for turn in range(TURNS):
@@ -260,16 +297,13 @@ def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                  .agg(F.array_sort(F.collect_set(F.struct(-F.col("main.size"), F.xxhash64("main.pivot.node"), "main.pivot.node")))
                       .alias("pivots"))
                  .select("a", F.explode(F.slice("pivots", 1, PAIRS)["node"]).alias("b")))
-        links = _confirm(pairs, sets)
-        if groups is not None:
-            links = links.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        groups = components(links, store, f"groups-{turn}")
-
-    placed, bands = _split_bands(members, groups, TURNS)
-    bands = bands.select("band", "members", "main", F.col("main.size").alias("main_size"))
-    pairs = _blocks(placed, bands, classes).mapInArrow(_undecided_pairs, "a long, b long")
-    links = _confirm(pairs, sets).union(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-    groups = components(links, store, "groups")
+        groups = _joined(groups, _confirm(pairs, sets), store, f"groups-{turn}")
+
+    for turn, nearest in enumerate((NEAREST, None), TURNS):
+        placed, bands = _split_bands(members, groups, turn)
+        bands = bands.select("band", "members", "main", F.col("main.size").alias("main_size"))
+        pairs = _blocks(placed, bands, sets).mapInArrow(partial(_undecided_pairs, nearest=nearest), "a long, b long")
+        groups = _joined(groups, _confirm(pairs, sets), store, f"groups-{turn}")
 
     placed = (classes.join(groups, "node", "left")
               .select(*key, F.coalesce("component", "node").alias("component")))
