@@ -96,7 +96,7 @@ def test_components_of_chains_and_cliques(spark):
     assert dict(map(tuple, found)) == want
 
 
-@pytest.mark.parametrize("shared", [0.3, 0.55, 0.75, 0.95])
+@pytest.mark.parametrize("shared", [0.3, 0.45, 0.75, 0.95])
 def test_sketches_estimate_similarity_and_merge(shared):
     n = 4000
     universe = mix(np.arange(2 * n, dtype=np.uint64))
