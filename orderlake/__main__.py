@@ -2,7 +2,8 @@
 
 Under ``spark-submit`` the master and resources come from the submit
 command; run directly, the session defaults to local mode.  The job's
-result table is printed (up to ``--show`` rows).
+result table is printed (up to ``--show`` rows).  The exit code is 1 when the
+job's run table holds a failed step, so that a scheduler sees the failure.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--run-ts", help="run stamp, 'yyyy-mm-dd hh:mm:ss'")
     parser.add_argument("--master")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--allow-failed-checks", action="store_true",
+                        help="go on with a refresh when quality checks fail")
     args = parser.parse_args(argv)
     fn = RUNNABLE[args.job]
     params = inspect.signature(fn).parameters
@@ -47,9 +50,13 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["out_dir"] = args.out_dir
     if args.run_ts and "run_ts" in params:
         kwargs["run_ts"] = datetime.fromisoformat(args.run_ts)
+    if args.allow_failed_checks and "fail_on_check" in params:
+        kwargs["fail_on_check"] = False
     spark = build_session(args.master)
     result = fn(spark, args.raw_dir, **kwargs)
     result.show(args.show, truncate=False)
+    if "step_name" in result.columns:
+        return int(not result.filter("status = 'FAIL'").isEmpty())
     return 0
 
 

@@ -18,7 +18,7 @@ MONEY = "decimal(18,2)"
 _WIDE = "decimal(24,6)"
 
 # Timestamps are accepted only in this exact text form.
-TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # Unicode White_Space characters, written as one regular-expression class.
 WHITESPACE_CLASS = (r"\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
@@ -59,9 +59,13 @@ def flag(condition: Column) -> Column:
 
 
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
-    """Whole elapsed days from start to end, floored (2 hours early is -1)."""
-    seconds = F.timestamp_diff("SECOND", _col(start), _col(end))
-    return F.floor(seconds / F.lit(86400)).cast("int")
+    """Whole elapsed days from start to end, floored (2 hours early is -1).
+
+    Counted from dates and times of day, so no time zone takes part.
+    """
+    time_of_day = lambda c: F.substring(_col(c).cast("string"), 12, 15)
+    earlier = F.when(time_of_day(end) < time_of_day(start), F.lit(1)).otherwise(F.lit(0))
+    return (calendar_days(start, end) - earlier).cast("int")
 
 
 def calendar_days(start: Column | str, end: Column | str) -> Column:

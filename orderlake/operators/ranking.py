@@ -1,111 +1,75 @@
-"""Exact global ranks over large tables without a single-partition window.
-
-A plain ``row_number().over(Window.orderBy(...))`` sends every row to one
-task.  Here the sort key is cut into buckets at boundaries drawn from a
-bounded sample; rows get a bucket by comparing against those literal
-boundaries, buckets are counted, and a row's rank is the number of rows in
-earlier buckets plus its ``row_number`` inside its own bucket.  The sort
-key always ends with a unique tie-breaker, so a huge tie on the measure
-(most buyers order once) still spreads over many buckets, and every step
-is deterministic: a recomputed task yields the same ranks.
+"""Scores 1 to 5 from exact global ranks, without ordering all rows in one task.
+
+A score only depends on which of four rows a row comes after in the global
+order.  ``rows_at_ranks`` finds those rows: the sort columns are dealt out by
+range, partitions are counted, and only the partitions that hold a wanted rank
+are numbered.  All rows are then scored by comparison with at most four keys,
+so the plan is the same for any number of rows.  The sort key ends with a
+unique column, which spreads even a huge tie on the measure over partitions.
 """
 
 from __future__ import annotations
 
-import math
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target rows per bucket; a bucket is ranked by one task.
-ROWS_PER_BUCKET = 2_000_000
-# Sampled keys per bucket when choosing boundaries.
-SAMPLES_PER_BUCKET = 64
+from orderlake.session import checkpoint_dir
 
+SCORES = 5
 
-def _sort_key(df: DataFrame, by: list[tuple[str, str]]) -> tuple[Column, list]:
-    """Struct of ascending-sortable fields; descending numbers are negated."""
-    fields, types = [], []
-    for i, (name, direction) in enumerate(by):
-        col = F.col(name)
-        if direction == "desc":
-            col = F.negative(col)
-        fields.append(col.alias(f"k{i}"))
-        types.append(df.schema[name].dataType)
-    return F.struct(*fields), types
 
+def quantile_starts(n: int) -> list[int]:
+    """First rank of scores 2..5 when score = max(1, ceil(5 (rank - 1) / (n - 1)))."""
+    return [k * (n - 1) // SCORES + 2 for k in range(1, SCORES)]
 
-def _literal_key(values, types) -> Column:
-    return F.struct(*[F.lit(v).cast(t).alias(f"k{i}")
-                      for i, (v, t) in enumerate(zip(values, types))])
 
+def ntile_starts(n: int) -> list[int]:
+    """First rank of scores 2..5 in near-equal buckets; the first ``n mod 5`` hold one extra."""
+    size, extra = divmod(n, SCORES)
+    return [k * size + min(k, extra) + 1 for k in range(1, SCORES)]
 
-def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Balanced comparison tree: bucket b holds keys in [bounds[b-1], bounds[b])."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(key < bounds[mid - 1], _bucket_expr(key, bounds, lo, mid - 1)).otherwise(
-        _bucket_expr(key, bounds, mid, hi))
 
+def _order(by: list[tuple[str, str]]) -> list[Column]:
+    return [F.col(c).desc() if direction == "desc" else F.col(c).asc() for c, direction in by]
 
-def exact_rank(df: DataFrame, by: list[tuple[str, str]], rank_col: str,
-               rows_per_bucket: int = ROWS_PER_BUCKET, total: int | None = None) -> DataFrame:
-    """Add ``rank_col`` = 1..n in the order given by ``by``.
 
-    ``by`` lists ``(column, 'asc' | 'desc')``; its last column must make
-    the order strict (a unique key).  Descending columns must be numeric.
-    Runs one count and, when more than one bucket is needed, one bounded
-    sample collected to the driver (``SAMPLES_PER_BUCKET`` keys per bucket).
+def rows_at_ranks(df: DataFrame, by: list[tuple[str, str]], ranks: list[int]) -> dict[int, tuple]:
+    """The ``by`` values of the rows at the given ranks (from 1); ranks beyond the rows are left out.
+
+    ``by`` lists ``(column, 'asc' | 'desc')`` and must order the rows strictly.
+    One count per partition reaches the driver, and one row per rank.
     """
-    n = df.count() if total is None else total
-    key, types = _sort_key(df, by)
-    order = [F.col(c).desc() if d == "desc" else F.col(c).asc() for c, d in by]
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets == 1:
-        # At most rows_per_bucket rows: one ordered window is within bounds.
-        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / max(n, 1))
-    sample = sorted(tuple(r) for r in
-                    df.select(key.alias("key")).sample(False, fraction, seed=17)
-                    .select("key.*").collect())
-    cuts = []
-    for b in range(1, buckets):
-        v = sample[min(len(sample) - 1, (b * len(sample)) // buckets)] if sample else None
-        if v is not None and (not cuts or v > cuts[-1]):
-            cuts.append(v)
-    bounds = [_literal_key(v, types) for v in cuts]
-    with_bucket = df.withColumn("_bucket", _bucket_expr(key, bounds, 0, len(bounds)))
-    # One row per bucket: offsets are bounded by the bucket count, so the
-    # broadcast below has a proven size.
-    offsets = (with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_offset", F.sum("_n").over(
-                   Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-               .select("_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset")))
-    inner = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    return (with_bucket.join(F.broadcast(offsets), "_bucket")
-            .withColumn(rank_col, (F.col("_offset") + inner).cast("long"))
-            .drop("_bucket", "_offset"))
-
-
-def quantile_score(rank: Column | str, n: Column | int) -> Column:
-    """Score 1..5 from the rank's position: max(1, ceil(5 (rank-1) / (n-1))); 1 if n = 1."""
-    r = F.col(rank) if isinstance(rank, str) else rank
-    n = F.lit(n) if isinstance(n, int) else n
-    num = (r - 1) * 5
-    den = n - 1
-    ceil_div = F.when(den > 0, (num + den - 1).cast("long") / den)
-    score = F.greatest(F.lit(1), F.floor(ceil_div))
-    return F.when(n <= 1, F.lit(1)).otherwise(score).cast("int")
-
-
-def ntile_score(rank: Column | str, n: Column | int, tiles: int = 5) -> Column:
-    """Bucket 1..tiles of near-equal size; the first ``n mod tiles`` hold one extra."""
-    r = F.col(rank) if isinstance(rank, str) else rank
-    n = F.lit(n) if isinstance(n, int) else n
-    q = F.floor(n / tiles)
-    m = n - q * tiles
-    big = m * (q + 1)
-    first = F.floor((r - 1) / (q + 1)) + 1
-    rest = m + F.floor((r - 1 - big) / F.when(q > 0, q)) + 1
-    return F.when(r <= big, first).otherwise(rest).cast("int")
+    columns = [c for c, _ in by]
+    checkpoint_dir(df.sparkSession)
+    # Partition numbers must not change between the count and the lookup.
+    dealt = (df.select(*columns).repartitionByRange(*_order(by))
+             .withColumn("_part", F.spark_partition_id()).checkpoint())
+    counts = sorted((r["_part"], r["count"]) for r in dealt.groupBy("_part").count().collect())
+    ends = list(accumulate(count for _, count in counts))
+    wanted = {}
+    for rank in ranks:
+        at = next((i for i, end in enumerate(ends) if 1 <= rank <= end), None)
+        if at is not None:
+            wanted[(counts[at][0], rank - (ends[at] - counts[at][1]))] = rank
+    if not wanted:
+        return {}
+    numbered = (dealt.filter(F.col("_part").isin(*{part for part, _ in wanted}))
+                .withColumn("_nth", F.row_number().over(Window.partitionBy("_part").orderBy(*_order(by)))))
+    hit = F.struct("_part", "_nth").isin(*(F.struct(F.lit(p), F.lit(i)) for p, i in wanted))
+    return {wanted[(r["_part"], r["_nth"])]: tuple(r[c] for c in columns) for r in numbered.filter(hit).collect()}
+
+
+def score_by_rank(df: DataFrame, by: list[tuple[str, str]], starts: list[int]) -> Column:
+    """1 plus the number of ``starts`` ranks that a row of df has reached in the order ``by``."""
+    score, found = F.lit(1), rows_at_ranks(df, by, starts)
+    # With few rows, several scores can start at one rank.
+    for values in (found[rank] for rank in starts if rank in found):
+        reached = F.lit(True)
+        for (column, direction), value in reversed(list(zip(by, values))):
+            here, bound = F.col(column), F.lit(value).cast(df.schema[column].dataType)
+            beyond = here < bound if direction == "desc" else here > bound
+            reached = beyond | ((here == bound) & reached)
+        score = score + F.when(reached, 1).otherwise(0)
+    return score.cast("int")

@@ -65,14 +65,27 @@ def main_payment_type(payments: DataFrame) -> DataFrame:
     return payment_rollup(payments).select("order_id", "main_payment_type")
 
 
-def review_rollup(reviews: DataFrame) -> DataFrame:
-    """Mean score (2 places, NULLs skipped), review count, any comment text."""
+def review_lines(reviews: DataFrame) -> DataFrame:
+    """Distinct raw reviews, with a flag and a row hash in place of their texts.
+
+    The texts are looked at before copies are removed, so no shuffle carries them.
+    """
     commented = flag(has_text("review_comment_title") | has_text("review_comment_message"))
+    return reviews.select(
+        "review_id", "order_id", F.col("review_score").cast("int").alias("review_score"),
+        commented.alias("commented"), F.xxhash64(*reviews.columns).alias("row_hash")).distinct()
+
+
+def review_rollup(reviews: DataFrame) -> DataFrame:
+    """Mean score (2 places, NULLs skipped), review count, any comment text.
+
+    Expects ``review_lines``.
+    """
     agg = reviews.groupBy("order_id").agg(
         F.sum("review_score").alias("score_sum"),
         F.count("review_score").alias("score_n"),
         F.count("review_id").alias("review_count"),
-        F.max(commented).alias("has_review_comment"))
+        F.max("commented").alias("has_review_comment"))
     return agg.select(
         "order_id",
         ratio("score_sum", "score_n", 2, on_zero=None).alias("average_review_score"),

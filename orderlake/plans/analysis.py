@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import (MONEY, category_label, elapsed_days, normalize_status,
                                  ratio, round_half_up, to_cents, with_audit)
-from orderlake.operators.ranking import ROWS_PER_BUCKET, exact_rank, ntile_score, quantile_score
+from orderlake.operators.ranking import ntile_starts, quantile_starts, score_by_rank
 from orderlake.operators.windows import pareto_share, rank_by_measure, share_of_total
 from orderlake.schemas import INVALID_STATUSES
 from orderlake.session import checkpoint_dir
@@ -24,9 +24,6 @@ from orderlake.session import checkpoint_dir
 RFM_COLUMNS = ["customer_unique_id", "recency", "frequency", "monetary", "r_score",
                "f_score", "m_score", "rfm_score", "rfm_cell", "segment"]
 
-# Size limit (rows) under which a lookup table is broadcast to every task.
-LOOKUP_BROADCAST_ROWS = 100_000
-
 
 def is_valid_status(status_col: str = "order_status"):
     """Normalised status not cancelled or unavailable ('' counts as valid)."""
@@ -42,17 +39,10 @@ def rfm_segment(r: str = "r_score", f: str = "f_score"):
             .otherwise(F.when(f <= 3, "Lost").otherwise("Cant Lose")))
 
 
-def rfm_snapshot_and_size(detail: DataFrame):
-    """Snapshot (latest kept purchase plus one day, or None) and buyer count, in one pass."""
-    row = _rfm_orders(detail).agg(
-        (F.max("order_purchase_timestamp") + F.expr("INTERVAL 1 DAY")).alias("snapshot_ts"),
-        F.count_distinct("customer_unique_id").alias("buyers")).first()
-    return row["snapshot_ts"], int(row["buyers"])
-
-
 def rfm_snapshot(detail: DataFrame):
     """Latest kept purchase time plus one day (a single value, or None)."""
-    return rfm_snapshot_and_size(detail)[0]
+    return _rfm_orders(detail).agg(
+        (F.max("order_purchase_timestamp") + F.expr("INTERVAL 1 DAY"))).first()[0]
 
 
 def _rfm_orders(detail: DataFrame) -> DataFrame:
@@ -80,33 +70,22 @@ def rfm_base(detail: DataFrame, snapshot=None) -> DataFrame:
 
 
 def customer_rfm(detail: DataFrame, scoring: str = "quantile", run_ts: datetime | None = None,
-                 rows_per_bucket: int = ROWS_PER_BUCKET, snapshot=None,
-                 buyers: int | None = None) -> DataFrame:
+                 snapshot=None) -> DataFrame:
     """RFM scores and segment per buyer.
 
     ``scoring='quantile'`` cuts each rank at its quintiles; ``'equal'``
     uses five near-equal buckets (the SQL ``ntile`` variant).  Recency is
     ranked descending and the others ascending, ties by buyer id, so 5 is
-    always best.  ``snapshot`` and ``buyers`` (the number of scored buyers)
-    are computed in one pass over the detail when not given.
+    always best.  The buyer table is computed once and checkpointed, because
+    three rankings and the result read it.
     """
-    if snapshot is None or buyers is None:
-        snapshot, buyers = rfm_snapshot_and_size(detail)
-    base = rfm_base(detail, snapshot)
-    n = buyers
-    if n > rows_per_bucket:
-        # Three rankings reuse the buyer table: materialise it once in the
-        # cluster's reliable checkpoint folder instead of recomputing it.
-        checkpoint_dir(base.sparkSession)
-        base = base.checkpoint(eager=True)
-    ranked = base
-    for measure, direction, rank_col in (("recency", "desc", "_r"), ("frequency", "asc", "_f"),
-                                         ("monetary", "asc", "_m")):
-        ranked = exact_rank(ranked, [(measure, direction), ("customer_unique_id", "asc")],
-                            rank_col, rows_per_bucket=rows_per_bucket, total=n)
-    score = quantile_score if scoring == "quantile" else ntile_score
-    scored = ranked.withColumns({
-        "r_score": score("_r", n), "f_score": score("_f", n), "m_score": score("_m", n)})
+    checkpoint_dir(detail.sparkSession)
+    base = rfm_base(detail, snapshot).checkpoint()
+    starts = (quantile_starts if scoring == "quantile" else ntile_starts)(base.count())
+    score = lambda measure, direction: score_by_rank(
+        base, [(measure, direction), ("customer_unique_id", "asc")], starts)
+    scored = base.withColumns({"r_score": score("recency", "desc"), "f_score": score("frequency", "asc"),
+                               "m_score": score("monetary", "asc")})
     out = scored.select(
         "customer_unique_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score",
         (F.col("r_score") + F.col("f_score") + F.col("m_score")).alias("rfm_score"),
@@ -134,16 +113,6 @@ def segment_summary(rfm: DataFrame) -> DataFrame:
         ratio(F.col("_mon") * 100, total_m, 2).alias("monetary_pct"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a lookup table only after checking it is within ``max_rows``.
-
-    Larger tables are left to the planner (a shuffle join, or a broadcast
-    that adaptive execution chooses from measured sizes).
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
 def valid_order_items_by_category(orders: DataFrame, items: DataFrame, products: DataFrame,
                                   translation: DataFrame) -> DataFrame:
     """Distinct items of valid orders, labelled with their product category.
@@ -159,7 +128,7 @@ def valid_order_items_by_category(orders: DataFrame, items: DataFrame, products:
     prods = products.select("product_id", "product_category_name").distinct()
     names = translation.select("product_category_name", "product_category_name_english").distinct()
     labelled = (kept.join(prods, "product_id", "left")
-                .join(bounded_broadcast(names), "product_category_name", "left"))
+                .join(names, "product_category_name", "left"))
     return labelled.select(
         "order_id", "order_item_id", "product_id",
         category_label("product_category_name_english", "product_category_name").alias("category"),

@@ -98,12 +98,12 @@ def _field_getter(name: str):
 def dashboard_payload(kpi: DataFrame, overview: DataFrame, segments: DataFrame,
                       categories: DataFrame, states: DataFrame) -> DataFrame:
     """One row of five sections; a section is NULL when its source is empty."""
-    kpi_s = kpi.select(F.struct(
+    kpi_s = kpi.select(F.when(F.col("start_date").isNotNull(), F.struct(
         F.concat_ws(" ~ ", "start_date", "end_date").alias("date_range"),
         "total_gmv", "total_order_count", "overall_aov",
         F.col("average_delivery_rate").alias("avg_delivery_rate"),
         F.col("average_late_delivery_rate").alias("avg_late_delivery_rate"),
-        "average_review_score").alias("kpi"))
+        "average_review_score")).alias("kpi"))
     daily = _ordered_lists(overview, ["stat_date"], {
         "dates": "stat_date", "gmv": round_half_up("daily_gmv", 2),
         "gmv_7d": round_half_up("gmv_7d_moving_avg", 2)})

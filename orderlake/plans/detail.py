@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from orderlake.functions import (MONEY, date_key, flag, month_key, parse_ts, ratio,
                                  to_cents, with_audit)
 from orderlake.operators.rollups import (delivery_metrics, item_rollup, payment_rollup,
-                                         review_rollup)
+                                         review_lines, review_rollup)
 from orderlake.operators.staging import (stg_customers, stg_order_items,
-                                         stg_order_payments, stg_order_reviews, stg_orders)
+                                         stg_order_payments, stg_orders)
 from orderlake.operators.windows import (moving_average, period_change, period_growth,
                                          running_total, series_window)
 from orderlake.schemas import INVALID_STATUSES
@@ -72,10 +72,11 @@ def order_detail(orders: DataFrame, customers: DataFrame, items: DataFrame,
     payments or reviews get zeros, 'unknown' and a NULL score.  With
     ``run_ts`` the table ends with ``dwd_loaded_at`` and ``dt``.
     """
-    buyers = stg_customers(customers).drop("customer_zip_code_prefix").distinct()
+    # Rows of one buyer record are copies; grouping by its key leaves them dealt out for the join.
+    buyers = stg_customers(customers).drop("customer_zip_code_prefix").dropDuplicates(["customer_id"])
     item_totals = item_rollup(stg_order_items(items.distinct()))
     pay_totals = payment_rollup(stg_order_payments(payments.distinct()))
-    review_totals = review_rollup(stg_order_reviews(reviews.distinct()))
+    review_totals = review_rollup(review_lines(reviews))
     # Buyers join on customer_id first, so the wide result is never re-shuffled;
     # the three rollups then meet the orders on order_id.
     joined = (order_lines(orders, calendar).join(buyers, "customer_id", "left")

@@ -70,7 +70,7 @@ def concurrently(*steps):
 def write_table(df: DataFrame, out_dir: str, layer: str, name: str, dt: str) -> DataFrame:
     """Write a ``dt``-partitioned table and return its snapshot read back."""
     path = f"{out_dir}/{layer}/{name}"
-    write_partition(df, path)
+    write_partition(df, path, dt)
     return read_partition(df.sparkSession, path, df.schema, dt)
 
 
@@ -245,7 +245,7 @@ def dt_partition_rewrite(spark: SparkSession, raw_dir: str, out_dir: str | None
     path = f"{out}/ods/ods_orders"
     orders = read_feed(spark, raw_dir, "orders")
     for ts in (datetime(2024, 1, 1), datetime(2024, 1, 2), datetime(2024, 1, 1)):
-        write_partition(with_audit(orders, "loaded_at", ts), path)
+        write_partition(with_audit(orders, "loaded_at", ts), path, _dt(ts))
     table = read_partition(spark, path, landed_schema(feed("orders").schema))
     return table.groupBy("dt").agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -318,8 +318,7 @@ def main_payment_type(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def review_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
-    reviews = staging.stg_order_reviews(read_feed(spark, raw_dir, "order_reviews").distinct())
-    return rollups.review_rollup(reviews)
+    return rollups.review_rollup(rollups.review_lines(read_feed(spark, raw_dir, "order_reviews")))
 
 
 _DELIVERY = ["order_id", "delivery_days", "estimated_delivery_days", "delivery_delay_days",
@@ -424,8 +423,8 @@ def ads_customer_rfm(spark: SparkSession, raw_dir: str, out_dir: str | None = No
     # count, then ranks), so the detail is written once and read back.
     dwd = write_table(core_detail(spark, raw_dir, run_ts), out, "dwd", "dwd_order_detail",
                       _dt(run_ts))
-    snapshot, buyers = analysis.rfm_snapshot_and_size(dwd)
-    rfm = analysis.customer_rfm(dwd, scoring, run_ts, snapshot=snapshot, buyers=buyers)
+    snapshot = analysis.rfm_snapshot(dwd)
+    rfm = analysis.customer_rfm(dwd, scoring, run_ts, snapshot=snapshot)
     table = write_table(rfm, out, "ads", "ads_customer_rfm", _dt(run_ts))
     concurrently(
         lambda: write_report(analysis.segment_summary(table), out,
@@ -446,8 +445,8 @@ def rfm_segment_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def rfm_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     dwd = core_detail(spark, raw_dir)
-    snapshot, buyers = analysis.rfm_snapshot_and_size(dwd)
-    return reports.rfm_report(analysis.customer_rfm(dwd, snapshot=snapshot, buyers=buyers), snapshot)
+    snapshot = analysis.rfm_snapshot(dwd)
+    return reports.rfm_report(analysis.customer_rfm(dwd, snapshot=snapshot), snapshot)
 
 
 def valid_order_items_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -855,7 +854,10 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = N
     def build_dwd():
         state["dwd"] = write_table(core_detail(spark, raw_dir, run_ts, feeds=state["feeds"]),
                                    out, "dwd", "dwd_order_detail", dt)
-        write_report(reports.order_detail_report(state["dwd"]), out, "order_detail_report")
+        concurrently(
+            lambda: write_report(reports.order_detail_report(state["dwd"]), out, "order_detail_report"),
+            lambda: write_report(prof.column_profile(state["dwd"], "dwd_order_detail"), out,
+                                 "dwd_order_detail_profile"))
 
     def build_dws():
         state["dws"] = write_table(detail.daily_summary(state["dwd"], run_ts), out, "dws",
@@ -865,7 +867,10 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = N
     def build_ads():
         state["ads"] = write_table(detail.daily_overview(state["dws"], run_ts), out, "ads",
                                    "ads_daily_business_overview", dt)
-        write_report(reports.daily_overview_report(state["ads"]), out, "daily_overview_report")
+        concurrently(
+            lambda: write_report(reports.daily_overview_report(state["ads"]), out, "daily_overview_report"),
+            lambda: write_report(prof.column_profile(state["ads"], "ads_daily_business_overview"), out,
+                                 "ads_daily_business_overview_profile"))
 
     def checks():
         results = write_report(quality_suite.quality_suite(
@@ -902,9 +907,8 @@ def analysis_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = No
 
     def rfm():
         dwd = detail_table()
-        snapshot, buyers = analysis.rfm_snapshot_and_size(dwd)
-        table = write_table(analysis.customer_rfm(dwd, run_ts=run_ts, snapshot=snapshot,
-                                                  buyers=buyers),
+        snapshot = analysis.rfm_snapshot(dwd)
+        table = write_table(analysis.customer_rfm(dwd, run_ts=run_ts, snapshot=snapshot),
                             out, "ads", "ads_customer_rfm", _dt(run_ts))
         write_report(analysis.segment_summary(table), out, "ads_customer_rfm_segment_summary")
         write_report(reports.rfm_report(table, snapshot), out, "rfm_report")
@@ -954,19 +958,22 @@ def publish_layers(spark: SparkSession, raw_dir: str, out_dir: str | None = None
                             out, "ads", "ads_product_category_rank", dt),
         lambda: write_table(analysis.state_summary(dwd, run_ts), out, "ads",
                             "ads_geo_state_summary", dt))
-    published = []
+    expected = []
     for fd in FEEDS.values():
         catalog.register_table(spark, "ods", fd.ods_name, f"{out}/ods/{fd.ods_name}")
-        published.append(("ods", fd.ods_name, "table"))
+        expected.append(("ods", fd.ods_name))
     for name, sql in catalog.staging_view_sql("ods", dt).items():
         catalog.register_view(spark, "staging", name, sql)
-        published.append(("staging", name, "view"))
+        expected.append(("staging", name))
     for layer, name in [("dwd", "dwd_order_detail"), ("dws", "dws_daily_order_summary"),
                         ("ads", "ads_daily_business_overview"), ("ads", "ads_customer_rfm"),
                         ("ads", "ads_product_category_rank"), ("ads", "ads_geo_state_summary")]:
         catalog.register_table(spark, layer, name, f"{out}/{layer}/{name}")
-        published.append((layer, name, "table"))
-    return spark.createDataFrame(published, "namespace string, object_name string, kind string")
+        expected.append((layer, name))
+    # The catalog says what was published; objects of earlier runs are left out.
+    found = catalog.published_objects(spark, ["ods", "staging", "dwd", "dws", "ads"])
+    return found.join(spark.createDataFrame(expected, "namespace string, object_name string"),
+                      ["namespace", "object_name"])
 
 
 # ---------------------------------------------------------------- database copies

@@ -146,23 +146,43 @@ ACCEPTED = {"order_status": ORDER_STATUSES, "payment_type": PAYMENT_TYPES,
             "review_score": REVIEW_SCORES}
 
 
-def schema_test(model_df: DataFrame, model: str, column: str, test: str) -> DataFrame:
-    """One test's failure count: NULL rows, repeated values, or values outside the domain."""
+def _failures(column: str, test: str):
+    """Aggregate counting NULL rows, or distinct values outside the domain."""
     c = F.col(column)
     if test == "not_null":
-        failures = model_df.agg(F.count_if(c.isNull()).alias("failures"))
-    elif test == "unique":
-        failures = (model_df.filter(c.isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-                    .agg(F.count_if(F.col("_n") > 1).alias("failures")))
-    else:
-        failures = (model_df.filter(c.isNotNull() & ~c.isin(*ACCEPTED[column]))
-                    .agg(F.count_distinct(c).alias("failures")))
-    return failures.select(
-        F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(test).alias("test"),
-        F.col("failures").cast("bigint").alias("failures"),
-        F.when(F.col("failures") == 0, "PASS").otherwise("FAIL").alias("status"))
+        return F.count_if(c.isNull())
+    return F.count_distinct(F.when(~c.isin(*ACCEPTED[column]), c))
+
+
+def schema_tests(model_df: DataFrame, model: str, tests: list[tuple[str, str]]) -> DataFrame:
+    """One model's tests: NULL rows, repeated values, or values outside the domain.
+
+    All tests but uniqueness come from one aggregation over the model.  Repeated
+    values need their own grouping, which also counts the NULL rows of its column.
+    """
+    unique = [column for column, test in tests if test == "unique"]
+    plain = [(column, test) for column, test in tests
+             if test != "unique" and not (test == "not_null" and column in unique)]
+    parts = []
+    for column in unique:
+        groups = model_df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append((groups.agg(
+            F.count_if(F.col(column).isNotNull() & (F.col("_n") > 1)).alias("unique"),
+            F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("_n"))), F.lit(0)).alias("not_null")),
+            [(column, t, t) for c, t in tests if c == column and t in ("unique", "not_null")]))
+    if plain:
+        parts.append((model_df.agg(*[_failures(c, t).alias(f"f{i}") for i, (c, t) in enumerate(plain)]),
+                      [(c, t, f"f{i}") for i, (c, t) in enumerate(plain)]))
+    rows = _union([counts.select(F.inline(F.array(*[
+        F.struct(F.lit(column).alias("column_name"), F.lit(test).alias("test"), F.col(name).cast("bigint").alias("failures"))
+        for column, test, name in wanted]))) for counts, wanted in parts])
+    return rows.select(F.lit(model).alias("model"), "column_name", "test", "failures",
+                       F.when(F.col("failures") == 0, "PASS").otherwise("FAIL").alias("status"))
 
 
 def schema_test_suite(models: dict[str, DataFrame]) -> DataFrame:
     """All schema tests over the given staging views and marts, one row per test."""
-    return _union([schema_test(models[m], m, c, t) for m, c, t in SCHEMA_TESTS])
+    by_model: dict[str, list[tuple[str, str]]] = {}
+    for model, column, test in SCHEMA_TESTS:
+        by_model.setdefault(model, []).append((column, test))
+    return _union([schema_tests(models[m], m, tests) for m, tests in by_model.items()])

@@ -7,7 +7,7 @@ external Parquet tables over their folders (partitions recovered from the
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.functions.expressions import TS_PATTERN, WHITESPACE_CLASS
 
@@ -18,9 +18,16 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
 
 def register_table(spark: SparkSession, namespace: str, name: str, path: str,
                    partitioned: bool = True) -> None:
-    """(Re)register an external Parquet table over ``path``."""
+    """(Re)register an external Parquet table over ``path``.
+
+    A managed table of the same name holds its own data, which dropping it
+    would delete; it is left alone and the call fails.
+    """
     ensure_namespace(spark, namespace)
-    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
+    full = f"{namespace}.{name}"
+    if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType == "MANAGED":
+        raise ValueError(f"{full} is a managed table; publishing would delete its data")
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
     spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
     if partitioned:
         spark.sql(f"ALTER TABLE {namespace}.{name} RECOVER PARTITIONS")
@@ -32,6 +39,13 @@ def register_view(spark: SparkSession, namespace: str, name: str, view_sql: str)
     spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {view_sql}")
 
 
+def published_objects(spark: SparkSession, namespaces: list[str]) -> DataFrame:
+    """What the catalog holds in the given namespaces: (namespace, object_name, kind)."""
+    found = [(ns, t.name, "view" if t.tableType == "VIEW" else "table")
+             for ns in namespaces for t in spark.catalog.listTables(ns) if not t.isTemporary]
+    return spark.createDataFrame(found, "namespace string, object_name string, kind string")
+
+
 def _sql_str(pattern: str) -> str:
     return pattern.replace("\\", "\\\\")
 

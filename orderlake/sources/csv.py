@@ -7,6 +7,8 @@ character.  White space inside fields is kept on both read and write.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -68,7 +70,8 @@ def csv_scan_any_encoding(spark: SparkSession, paths: str | list[str],
     """
     groups = {True: [], False: []}
     for row in file_encodings(spark, paths).collect():
-        groups[bool(row["utf8"])].append(row["file"])
+        # File names come back as encoded URIs; a path is read as plain text.
+        groups[bool(row["utf8"])].append(unquote(row["file"]))
     parts = []
     for is_utf8, files in groups.items():
         if files:

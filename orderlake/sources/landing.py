@@ -1,9 +1,9 @@
 """Landing raw feeds as date-partitioned operational (ODS) tables.
 
 Every landed table keeps every source row, copies included, and gains
-``loaded_at`` and ``dt``.  Writes use dynamic partition overwrite, so a
-rerun with the same run stamp replaces exactly its own ``dt`` partition
-and leaves the others in place.
+``loaded_at`` and ``dt``.  A write replaces the folder of its own ``dt``
+partition and leaves the others in place, so a rerun with the same run
+stamp takes the place of the earlier one, even when it brings no rows.
 """
 
 from __future__ import annotations
@@ -44,10 +44,9 @@ def review_surrogate_key(reviews: DataFrame) -> DataFrame:
     return reviews.select(F.monotonically_increasing_id().alias("review_row_id"), "*")
 
 
-def write_partition(df: DataFrame, path: str) -> None:
-    """Write (or replace) the ``dt`` partitions present in ``df`` under ``path``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt").parquet(path))
+def write_partition(df: DataFrame, path: str, dt: str) -> None:
+    """Write (or replace) partition ``dt`` under ``path`` with the rows of ``df``, even if there are none."""
+    df.drop("dt").write.mode("overwrite").parquet(f"{path}/dt={dt}")
 
 
 def read_partition(spark: SparkSession, path: str, schema: StructType,
@@ -76,7 +75,7 @@ def land_feed(spark: SparkSession, df: DataFrame, path: str, run_ts: datetime) -
     """
     seen = Observation(f"land_{uuid.uuid4().hex}")
     write_partition(with_audit(df, "loaded_at", run_ts).observe(seen, F.count(F.lit(1)).alias("rows")),
-                    path)
+                    path, run_ts.strftime("%Y-%m-%d"))
     return int(seen.get["rows"])
 
 

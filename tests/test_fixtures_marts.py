@@ -6,9 +6,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
-from orderlake.operators.ranking import exact_rank, ntile_score, quantile_score
 from orderlake.plans import analysis, reports
 
 DETAIL_SCHEMA = ("order_id string, customer_unique_id string, customer_state string, "
@@ -24,46 +22,43 @@ def _ts(day: str) -> datetime:
 @pytest.fixture(scope="module")
 def detail(spark):
     rows = [
-        ("o1", "cA", "SP", "delivered", _ts("2018-01-01"), Decimal("100"), 1, 0, 5, 5.0),
-        ("o2", "cA", "SP", "delivered", _ts("2018-06-01"), Decimal("200"), 1, 1, 20, 3.0),
-        ("o3", "cB", "RJ", "delivered", _ts("2018-08-15"), Decimal("50"), 1, 0, 8, 4.0),
-        ("o4", "cC", "MG", "delivered", _ts("2017-02-01"), Decimal("300"), 1, 0, 10, 5.0),
-        ("o5", "cD", "SP", "canceled", _ts("2018-09-01"), Decimal("999"), 0, 0, None, None),
-        ("o6", "cE", "RJ", "shipped", _ts("2018-09-10"), Decimal("80"), 0, 0, None, 4.0),
+        ("n1", "b1", "PR", "delivered", _ts("2021-03-04"), Decimal("12.50"), 1, 0, 3, 4.0),
+        ("n2", "b1", "PR", "delivered", _ts("2021-09-30"), Decimal("37.50"), 1, 1, 31, 2.0),
+        ("n3", "b1", "PR", "invoiced", _ts("2021-12-24"), Decimal("10.00"), 0, 0, None, None),
+        ("n4", "b2", "BA", "delivered", _ts("2021-12-01"), Decimal("240.00"), 1, 0, 6, 5.0),
+        ("n5", "b3", "BA", "delivered", _ts("2020-05-17"), Decimal("60.00"), 1, 1, 14, 1.0),
+        ("n6", "b4", "PR", "unavailable", _ts("2022-01-02"), Decimal("500.00"), 0, 0, None, None),
+        ("n7", "b5", "CE", "delivered", _ts("2021-12-30"), Decimal("60.00"), 1, 0, 9, 3.0),
     ]
     return spark.createDataFrame(rows, DETAIL_SCHEMA)
 
 
 def test_rfm_quantile_scores(detail):
     got = {r["customer_unique_id"]: r for r in analysis.customer_rfm(detail).collect()}
-    assert set(got) == {"cA", "cB", "cC", "cE"}  # the cancelled buyer is left out
-    expect = {"cA": (102, 2, 300, "254", "At Risk"), "cB": (27, 1, 50, "411", "Recent"),
-              "cC": (587, 1, 300, "125", "Lost"), "cE": (1, 1, 80, "542", "Champions")}
-    for cid, (rec, freq, mon, cell, seg) in expect.items():
-        r = got[cid]
-        assert (r["recency"], r["frequency"], r["monetary"], r["rfm_cell"], r["segment"]) == (
-            rec, freq, Decimal(mon), cell, seg)
+    # The buyer of the unavailable order is left out, and that order does not move the snapshot.
+    expect = {"b1": (7, 3, 60, "451", "Champions"), "b2": (30, 1, 240, "215", "Hibernating"),
+              "b3": (593, 1, 60, "122", "Lost"), "b5": (1, 1, 60, "544", "Champions")}
+    assert {c: (r["recency"], r["frequency"], r["monetary"], r["rfm_cell"], r["segment"]) for c, r in got.items()} == expect
 
 
 def test_rfm_equal_bucket_scores(detail):
     got = {r["customer_unique_id"]: r["rfm_cell"]
            for r in analysis.customer_rfm(detail, scoring="equal").collect()}
-    assert got == {"cA": "243", "cB": "311", "cC": "124", "cE": "432"}
+    assert got == {"b1": "341", "b2": "214", "b3": "122", "b5": "433"}
 
 
 def test_segment_summary_shares(detail):
     rows = analysis.segment_summary(analysis.customer_rfm(detail)).collect()
-    assert {r["segment"]: r["monetary_pct"] for r in rows} == {
-        "At Risk": 41.10, "Recent": 6.85, "Lost": 41.10, "Champions": 10.96}
-    assert all(r["customer_pct"] == 25.0 for r in rows)
+    assert {r["segment"]: (r["customer_pct"], r["monetary_pct"]) for r in rows} == {
+        "Champions": (50.0, 28.57), "Hibernating": (25.0, 57.14), "Lost": (25.0, 14.29)}
 
 
 def test_rfm_report(detail):
     snapshot = analysis.rfm_snapshot(detail)
     r = reports.rfm_report(analysis.customer_rfm(detail, snapshot=snapshot), snapshot).first()
-    assert r["snapshot_date"] == "2018-09-11"
-    assert (r["customer_count"], r["repeat_customer_count"], r["segment_count"]) == (4, 1, 4)
-    assert r["total_monetary"] == 730.0 and r["avg_frequency"] == 1.25
+    assert r["snapshot_date"] == "2021-12-31"
+    assert (r["customer_count"], r["repeat_customer_count"], r["segment_count"]) == (4, 1, 3)
+    assert r["total_monetary"] == 420.0 and r["avg_frequency"] == 1.5
 
 
 def test_state_summary(detail):
@@ -72,9 +67,9 @@ def test_state_summary(detail):
         "aov", "delivery_rate", "late_delivery_rate", "avg_delivery_days",
         "avg_review_score").orderBy("gmv_rank").collect()]
     assert rows == [
-        (1, "MG", 300.0, 41.10, 1, 1, 300.0, 1.0, 0.0, 10.0, 5.0),
-        (2, "SP", 300.0, 41.10, 2, 1, 150.0, 1.0, 0.5, 12.5, 4.0),
-        (3, "RJ", 130.0, 17.81, 2, 2, 65.0, 0.5, 0.0, 8.0, 4.0),
+        (1, "BA", 300.0, 71.43, 2, 2, 150.0, 1.0, 0.5, 10.0, 3.0),
+        (2, "CE", 60.0, 14.29, 1, 1, 60.0, 1.0, 0.0, 9.0, 3.0),
+        (3, "PR", 60.0, 14.29, 3, 1, 20.0, 0.6667, 0.5, 17.0, 3.0),
     ]
 
 
@@ -86,19 +81,19 @@ def test_state_without_deliveries_has_null_late_rate(spark):
 
 def test_category_rank_and_report(spark):
     items = spark.createDataFrame([
-        ("o1", 1, "p1", "electronics", Decimal("500"), Decimal("20")),
-        ("o1", 2, "p2", "electronics", Decimal("300"), Decimal("10")),
-        ("o2", 1, "p3", "furniture", Decimal("200"), Decimal("30")),
-        ("o3", 1, "p4", "books", Decimal("40"), Decimal("5")),
-        ("o4", 1, "p5", "books", Decimal("60"), Decimal("5")),
+        ("n1", 1, "x1", "toys", Decimal("19.90"), Decimal("4.10")),
+        ("n1", 2, "x1", "toys", Decimal("19.90"), Decimal("4.10")),
+        ("n2", 1, "x2", "garden", Decimal("150.00"), Decimal("25.00")),
+        ("n3", 1, "x3", "toys", Decimal("10.20"), Decimal("0.00")),
+        ("n4", 1, "x4", "music", Decimal("30.00"), Decimal("6.00")),
     ], "order_id string, order_item_id int, product_id string, category string, "
        "price decimal(18,2), freight_value decimal(18,2)")
     rank = analysis.category_rank(items)
     rows = [tuple(r) for r in rank.orderBy("revenue_rank").collect()]
     assert rows == [
-        (1, "electronics", 800.0, 72.73, 72.73, 30.0, 2, 1, 2, 400.0),
-        (2, "furniture", 200.0, 18.18, 90.91, 30.0, 1, 1, 1, 200.0),
-        (3, "books", 100.0, 9.09, 100.0, 10.0, 2, 2, 2, 50.0),
+        (1, "garden", 150.0, 65.22, 65.22, 25.0, 1, 1, 1, 150.0),
+        (2, "toys", 50.0, 21.74, 86.96, 8.2, 3, 2, 2, 16.67),
+        (3, "music", 30.0, 13.04, 100.0, 6.0, 1, 1, 1, 30.0),
     ]
     assert reports.category_report(rank).first()["categories_for_80pct_revenue"] == 2
 
@@ -110,37 +105,3 @@ def test_categories_for_80_counts_one_past_the_line(spark):
         "price decimal(18,2), freight_value decimal(18,2)")
     report = reports.category_report(analysis.category_rank(items)).first()
     assert report["categories_for_80pct_revenue"] == 2
-
-
-def _scores(spark, values, direction, score=quantile_score):
-    df = spark.createDataFrame([(f"k{i:03d}", v) for i, v in enumerate(values)], "k string, v int")
-    ranked = exact_rank(df, [("v", direction), ("k", "asc")], "r")
-    return [r["s"] for r in ranked.select("k", score("r", len(values)).alias("s"))
-            .orderBy("k").collect()]
-
-
-def test_score_series(spark):
-    desc = _scores(spark, list(range(1, 11)), "desc")
-    assert desc[0] == 5 and desc[-1] == 1
-    asc = _scores(spark, list(range(10, 101, 10)), "asc")
-    assert asc[0] == 1 and asc[-1] == 5
-    tied = _scores(spark, [1] * 90 + [2] * 10, "asc")
-    assert len(tied) == 100 and set(tied) == {1, 2, 3, 4, 5}
-
-
-def test_seven_and_one_customers(spark):
-    assert sorted(_scores(spark, list(range(7)), "asc")) == [1, 1, 2, 3, 4, 5, 5]
-    assert _scores(spark, [3], "asc") == [1]
-    assert sorted(_scores(spark, list(range(4)), "asc", ntile_score)) == [1, 2, 3, 4]
-
-
-def test_bucketed_rank_equals_single_window(spark):
-    # Heavy ties on the measure: most keys share the value 1.
-    df = spark.range(5000).select(F.format_string("u%05d", "id").alias("k"),
-                                  F.when(F.col("id") % 17 == 0, F.col("id") % 5 + 2)
-                                  .otherwise(1).alias("v"))
-    single = exact_rank(df, [("v", "asc"), ("k", "asc")], "r", rows_per_bucket=10_000_000)
-    bucketed = exact_rank(df, [("v", "asc"), ("k", "asc")], "r", rows_per_bucket=300)
-    assert sorted(single.collect()) == sorted(bucketed.collect())
-    plan = bucketed._jdf.queryExecution().executedPlan().toString()
-    assert "_bucket" in plan

@@ -191,14 +191,16 @@ def test_key_constraint_counts_every_repeated_row(spark):
 
 
 def test_schema_tests_count_failures(spark):
-    from orderlake.plans.quality_suite import schema_test
+    from orderlake.plans.quality_suite import schema_tests
     df = spark.createDataFrame([("", 1), ("shipped", 2), ("Nope", 3), ("Nope", 4), (None, 5)],
                                "order_status string, k int")
-    accepted = schema_test(df, "m", "order_status", "accepted_values").first()
+    got = {r["test"]: r for r in schema_tests(df, "m", [("order_status", t) for t in (
+        "accepted_values", "unique", "not_null")]).collect()}
+    accepted = got["accepted_values"]
     assert (accepted["failures"], accepted["status"]) == (2, "FAIL")
-    unique = schema_test(df, "m", "order_status", "unique").first()
+    unique = got["unique"]
     assert unique["failures"] == 1
-    assert schema_test(df, "m", "order_status", "not_null").first()["failures"] == 1
+    assert got["not_null"]["failures"] == 1
 
 
 def test_reconcile_flags_differences(spark):
