@@ -73,3 +73,18 @@ def score_by_rank(df: DataFrame, by: list[tuple[str, str]], starts: list[int]) -
             reached = beyond | ((here == bound) & reached)
         score = score + F.when(reached, 1).otherwise(0)
     return score.cast("int")
+
+
+def rank_rows(df: DataFrame, by: list[tuple[str, str]], rank_col: str) -> DataFrame:
+    """Add ``rank_col`` = 1..n in the order ``by``, numbering each range of rows in its own task.
+
+    ``by`` must order the rows strictly.  One count per partition reaches the driver.
+    """
+    checkpoint_dir(df.sparkSession)
+    dealt = df.repartitionByRange(*_order(by)).withColumn("_part", F.spark_partition_id()).checkpoint()
+    counts = sorted((r["_part"], r["count"]) for r in dealt.groupBy("_part").count().collect())
+    before = dict(zip((part for part, _ in counts), accumulate((n for _, n in counts), initial=0)))
+    offset = F.create_map(*(F.lit(x).cast("long") for pair in before.items() for x in pair)) if before else None
+    nth = F.row_number().over(Window.partitionBy("_part").orderBy(*_order(by)))
+    rank = nth if offset is None else nth + offset[F.col("_part").cast("long")]
+    return dealt.withColumn(rank_col, rank.cast("int")).drop("_part")

@@ -690,14 +690,21 @@ def reconcile_core_layers(spark: SparkSession, raw_dir: str, out_dir: str | None
                           run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Core layers built from the raw feeds against the same built from their
     landed copies, on 23 preset totals."""
-    from orderlake.operators.reconcile import reconcile_numbers
     out = _out(spark, out_dir, "reconcile_core")
     land_all(spark, raw_dir, f"{out}/ods", run_ts, names=[f"raw_{n}" for n in CORE_FEEDS])
-    landed = _landed_feeds(spark, f"{out}/ods", _dt(run_ts), CORE_FEEDS)
+    return compare_core_builds(spark, raw_dir, _landed_feeds(spark, f"{out}/ods", _dt(run_ts), CORE_FEEDS),
+                               out, run_ts)
+
+
+def compare_core_builds(spark: SparkSession, raw_dir: str, feeds: dict[str, DataFrame], out_dir: str | None = None,
+                        run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Core layers built from the raw feeds against the same built from ``feeds``, on 23 preset totals."""
+    from orderlake.operators.reconcile import reconcile_numbers
+    out = _out(spark, out_dir, "reconcile_core")
     # Both builds are written once; the 23 metrics then read stored tables.
     left, right = concurrently(
         lambda: _written_core(spark, raw_dir, f"{out}/left", run_ts),
-        lambda: _written_core(spark, raw_dir, f"{out}/right", run_ts, feeds=landed))
+        lambda: _written_core(spark, raw_dir, f"{out}/right", run_ts, feeds=feeds))
     report = reconcile_numbers(_core_metrics(left), _core_metrics(right), _core_metric_specs())
     return write_report(report, out, "core_layer_comparison")
 
