@@ -19,6 +19,8 @@ from orderlake.llm.tables import free_name, map_texts
 
 # Texts that the model is fitted to.
 MAX_POSITIVE, MAX_UNLABELLED = 6000, 12_000
+# This part of the known good texts scores below a half.
+LOWEST_GOOD = 0.001
 MEASURES = ("length", "characters", "symbols", "capitals", "marks", "distinct", "repeats", "again", "lines")
 
 _KIND = {"symbols": b"#$%&*|<>", "capitals": bytes(range(65, 91)), "marks": b"!?.,;:"}
@@ -73,8 +75,12 @@ class QualityModel:
 
 
 def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, turns: int = 1500, rate: float = 0.02,
-        shrink: float = 1e-4) -> QualityModel:
-    """Minimise prior * E+[loss of +] + max(0, Eu[loss of -] - prior * E+[loss of -]) by Adam."""
+        shrink: float = 1e-3) -> QualityModel:
+    """Minimise prior * E+[loss of +] + max(0, Eu[loss of -] - prior * E+[loss of -]) by Adam.
+
+    The risk puts texts in order but, with few bad ones, leaves open where they
+    begin; the known good texts then settle it.
+    """
     spread = positive.std(axis=0)
     model = QualityModel(positive.mean(axis=0), np.where(spread > 1e-3, spread, 0.05), np.zeros(2 * positive.shape[1] + 1))
     p, u = model.rows(positive), model.rows(unlabelled)
@@ -89,6 +95,7 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, turns: int =
         slope = slope + shrink * model.weights
         slow, fast = 0.9 * slow + 0.1 * slope, 0.999 * fast + 0.001 * slope ** 2
         model.weights = model.weights - rate * (slow / (1 - 0.9 ** turn)) / (np.sqrt(fast / (1 - 0.999 ** turn)) + 1e-8)
+    model.weights[-1] -= np.quantile(p @ model.weights, LOWEST_GOOD)
     return model
 
 
