@@ -26,7 +26,8 @@ SESSION_CONF = {
 
 
 # Batch jobs run without the web UI, which would otherwise open a port.
-BUILD_CONF = {"spark.ui.enabled": "false"}
+# Checkpoint files go when the table that they hold is no longer in use.
+BUILD_CONF = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 
 
 def build_session(master: str | None = None, app_name: str = "orderlake",
@@ -53,8 +54,18 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the warehouse for one job run's output."""
-    return f"{warehouse_dir(spark)}/orderlake_runs/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder for one job run's output, in storage that all executors share.
+
+    That is the folder named in ``spark.checkpoint.dir``, or else the warehouse.
+    The job's result is read from there, so the folder stays; give a job its
+    own output folder to keep runs in one place.
+    """
+    base = (_configured_checkpoints(spark) or warehouse_dir(spark)).rstrip("/")
+    return f"{base}/orderlake_runs/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def _configured_checkpoints(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -68,8 +79,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
-    target = configured or f"{warehouse_dir(spark)}/orderlake_checkpoints"
+    target = _configured_checkpoints(spark) or f"{warehouse_dir(spark)}/orderlake_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
