@@ -41,11 +41,18 @@ def rows_at_ranks(df: DataFrame, by: list[tuple[str, str]], ranks: list[int]) ->
     ``by`` lists ``(column, 'asc' | 'desc')`` and must order the rows strictly.
     One count per partition reaches the driver, and one row per rank.
     """
+    # Both passes must see the same partition numbers.  Persisting fixes the ranges: a lost
+    # partition is dealt out again by the same bounds.
+    dealt = (df.select(*(c for c, _ in by)).repartitionByRange(*_order(by))
+             .withColumn("_part", F.spark_partition_id()).persist())
+    try:
+        return _lookup(dealt, by, ranks)
+    finally:
+        dealt.unpersist()
+
+
+def _lookup(dealt: DataFrame, by: list[tuple[str, str]], ranks: list[int]) -> dict[int, tuple]:
     columns = [c for c, _ in by]
-    checkpoint_dir(df.sparkSession)
-    # Partition numbers must not change between the count and the lookup.
-    dealt = (df.select(*columns).repartitionByRange(*_order(by))
-             .withColumn("_part", F.spark_partition_id()).checkpoint())
     counts = sorted((r["_part"], r["count"]) for r in dealt.groupBy("_part").count().collect())
     ends = list(accumulate(count for _, count in counts))
     wanted = {}

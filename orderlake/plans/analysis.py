@@ -9,6 +9,7 @@ window runs, so those windows are bounded by the dimension, not the data.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -80,12 +81,12 @@ def customer_rfm(detail: DataFrame, scoring: str = "quantile", run_ts: datetime
     three rankings and the result read it.
     """
     checkpoint_dir(detail.sparkSession)
-    base = rfm_base(detail, snapshot).checkpoint()
+    base = rfm_base(detail, snapshot).checkpoint(eager=False)  # written by the count below
     starts = (quantile_starts if scoring == "quantile" else ntile_starts)(base.count())
-    score = lambda measure, direction: score_by_rank(
-        base, [(measure, direction), ("customer_unique_id", "asc")], starts)
-    scored = base.withColumns({"r_score": score("recency", "desc"), "f_score": score("frequency", "asc"),
-                               "m_score": score("monetary", "asc")})
+    measures = {"r_score": ("recency", "desc"), "f_score": ("frequency", "asc"), "m_score": ("monetary", "asc")}
+    with ThreadPoolExecutor(max_workers=len(measures)) as pool:  # the rankings do not depend on each other
+        scores = pool.map(lambda by: score_by_rank(base, [by, ("customer_unique_id", "asc")], starts), measures.values())
+        scored = base.withColumns(dict(zip(measures, scores)))
     out = scored.select(
         "customer_unique_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score",
         (F.col("r_score") + F.col("f_score") + F.col("m_score")).alias("rfm_score"),
