@@ -42,11 +42,11 @@ def rfm_segment(r: str = "r_score", f: str = "f_score"):
 
 def rfm_snapshot(detail: DataFrame):
     """Latest kept purchase time plus one day (a single value, or None)."""
-    return _rfm_orders(detail).agg(
+    return rfm_orders(detail).agg(
         (F.max("order_purchase_timestamp") + F.expr("INTERVAL 1 DAY"))).first()[0]
 
 
-def _rfm_orders(detail: DataFrame) -> DataFrame:
+def rfm_orders(detail: DataFrame) -> DataFrame:
     return detail.filter(is_valid_status() & F.col("customer_unique_id").isNotNull()
                          & F.col("order_purchase_timestamp").isNotNull())
 
@@ -61,7 +61,7 @@ def rfm_base(detail: DataFrame, snapshot=None) -> DataFrame:
     """
     snapshot = rfm_snapshot(detail) if snapshot is None else snapshot
     snap = F.lit(snapshot.strftime("%Y-%m-%d %H:%M:%S") if snapshot else None).cast("timestamp_ntz")
-    per_buyer = _rfm_orders(detail).groupBy("customer_unique_id").agg(
+    per_buyer = rfm_orders(detail).groupBy("customer_unique_id").agg(
         F.max("order_purchase_timestamp").alias("last_purchase"),
         F.count("order_id").alias("frequency"),
         F.sum("total_payment_amount").cast(MONEY).alias("monetary"))

@@ -1,4 +1,4 @@
-"""Item-level marts against their DuckDB statements, and the quarantined rows."""
+"""Item-level marts and trend jobs against their DuckDB statements, and the quarantined rows."""
 
 from __future__ import annotations
 
@@ -7,13 +7,15 @@ import tempfile
 
 import pytest
 
-from orderlake.plans import items, items_sql
+from orderlake.plans import items, items_sql, trends
 
 from tests.conftest import data_dir
 from tests.test_oracle_agreement import _key, _norm, con_for
 
 CASES = {"order_item_detail": (items.dwd_order_item_detail, items_sql.ORDER_ITEM_DETAIL_SQL),
          "seller_performance": (items.dws_seller_performance_summary, items_sql.SELLER_PERFORMANCE_SQL),
+         "cohorts": (trends.ads_customer_cohort_retention, trends.COHORT_RETENTION_SQL),
+         "volumes": (trends.source_volume_checks, trends.SOURCE_VOLUME_SQL),
          "references": (items.referential_integrity_checks, items_sql.REFERENTIAL_INTEGRITY_SQL)}
 
 
