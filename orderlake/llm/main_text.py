@@ -5,7 +5,8 @@ stands in links.  An article's paragraphs are dense and menus are not, so the
 element whose children's densities sum up highest holds the article.  Its
 ancestors join it while they are clearly denser than the whole body, which
 brings in the other sections of the same article.  Elements that name
-themselves as something else (menus, adverts, comments, forms) never count.
+themselves as something else (menus, adverts, comments, forms) do not count,
+unless they turn out to be the frame around the whole page.
 """
 
 from __future__ import annotations
@@ -32,39 +33,51 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
         "option": ({"option"}, {"select"})}
 
-NOT_CONTENT = frozenset("""head title script style noscript template textarea nav footer aside form button select iframe svg
-    math dialog menu object canvas audio video xmp""".split())
+# How surely an element holds no article text: FRAME may be a frame around it, APART often outgrows it.
+CONTENT, FRAME, APART, MENU, NEVER = range(5)
+TAG_USE = {**dict.fromkeys("""head title script style noscript template textarea button select iframe svg math object canvas audio
+    video xmp""".split(), NEVER), "nav": MENU, "menu": MENU, **dict.fromkeys("footer aside form dialog".split(), FRAME)}
 # Words in class, id or role that tell what an element is for.
 OTHER_USE = frozenset("""ad ads adv advert adverts advertisement advertising adsense adslot banner sponsor sponsored promo
     promotion cookie cookies consent gdpr notice notices notification alert popup modal overlay dialog newsletter subscribe
     subscription signup login sidebar sidenav widget widgets related recommended recommendations share sharing social
     breadcrumb breadcrumbs menu menubar nav navbar navigation pagination pager footer header masthead topbar toolbar comment
     comments commentlist disqus replies respond search skip complementary contentinfo hidden""".split())
+# Those of them whose texts are often longer than the article.
+APART_WORDS = frozenset("""comment comments commentlist disqus replies respond cookie cookies consent gdpr related recommended
+    recommendations""".split())
+# What follows these words in a name tells what lies beside or inside the element.
 LAYOUT = frozenset("has with no without".split())
+# A frame leaves at most this many characters of other text outside, and this part of its own.
+OUTSIDE_CHARS, OUTSIDE_PART = 200, 0.1
 
 
-def _other_use(attributes: str) -> bool:
-    """Whether an element's class, id, role or style says that it holds no article text."""
+def _named_use(attributes: str) -> int:
+    """What an element's class, id, role or style says about its use."""
+    use = CONTENT
     for name, value in NAMING.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" and not value:
-            return True
+            return NEVER
         if name == "style":
             if re.search(r"(?i)display\s*:\s*none", value):
-                return True
+                return NEVER
             continue
         for part in value.split():
             words = re.findall(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]*", part)
-            if not (words and words[0].lower() in LAYOUT) and any(w.lower() in OTHER_USE for w in words):
-                return True
-    return False
+            for word in map(str.lower, words):
+                if word in LAYOUT:
+                    break
+                if word in OTHER_USE:
+                    use = max(use, APART if word in APART_WORDS else FRAME)
+    return use
 
 
 class _Page:
-    """Elements in page order: tag, parent, whether it is left out; and texts with their elements."""
+    """Elements in page order: tag, parent, use, whether it is left out; and texts with their elements."""
 
     def __init__(self, source: str):
-        self.tags, self.parents, self.left_out = ["html"], [-1], [False]
+        self.tags, self.parents, self.uses = ["html"], [-1], [CONTENT]
         self.texts: list[tuple[int, str]] = []
         # (element, text number before which it starts a new block); also where block elements end.
         self.breaks: set[int] = set()
@@ -86,6 +99,7 @@ class _Page:
                         close = RAW[name].search(source, at)
                         at = close.start() if close else len(source)
         self._text(source[at:])
+        self.left_out = _left_out(self)
 
     def _text(self, text: str) -> None:
         if text:
@@ -116,12 +130,16 @@ class _Page:
         if name in BLOCKS:
             self.breaks.add(len(self.texts))
         parent = self._open[-1]
-        out = name in NOT_CONTENT or (name not in ("html", "body", "main") and _other_use(attributes))
-        if name == "header":  # an article's own header holds its title
-            out = out or not (self._count.get("article") or self._count.get("main"))
+        use = TAG_USE.get(name, CONTENT)
+        if name not in ("html", "body", "main"):
+            use = max(use, _named_use(attributes))
+        if name == "article" and use == APART and not self._count.get("article"):
+            use = FRAME  # "comments-open" and the like
+        if name == "header" and not (self._count.get("article") or self._count.get("main")):
+            use = max(use, FRAME)  # an article's own header holds its title
         self.tags.append(name)
         self.parents.append(parent)
-        self.left_out.append(self.left_out[parent] or out)
+        self.uses.append(use)
         if name == "br":
             self.texts.append((parent, " "))
         if name not in VOID:
@@ -135,6 +153,54 @@ class _Page:
             self._pop()
 
 
+def _left_out(page: _Page) -> list[bool]:
+    """Which elements hold no article text, by their own use or that of an element around them.
+
+    Whole pages lie in one form or in a "content-sidebar-wrap".  So an element
+    with most of the unlinked text stays in, and its children are judged one
+    by one, if it is a form, has the page's heading or article, or leaves
+    hardly any other text.
+    """
+    n, uses = len(page.tags), page.uses[:]
+    if not any(uses):
+        return [False] * n
+    body = page.tags.index("body") if "body" in page.tags else 0
+    titled, articles = [False] * n, [False] * n
+    for i in range(n - 1, 0, -1):
+        if titled[i] and uses[i] in (APART, MENU):
+            uses[i] = FRAME
+        if uses[i] != NEVER:
+            up = page.parents[i]
+            titled[up] |= titled[i] or page.tags[i] in ("main", "h1")
+            articles[up] |= articles[i] or (page.tags[i] == "article" and uses[i] == CONTENT)
+    own = [0] * n
+    for element, text in page.texts:
+        own[element] += len(text.strip())
+
+    def unlinked(beyond: int) -> list[int]:
+        """Characters in each element outside links and outside elements whose use is ``beyond`` or surer."""
+        chars = own[:]
+        for i in range(n - 1, 0, -1):
+            if page.tags[i] != "a" and uses[i] < beyond:
+                chars[page.parents[i]] += chars[i]
+        return chars
+
+    plain, chars, sure = unlinked(FRAME), unlinked(APART), APART
+    if not (plain[body] or titled[body] or articles[body]):
+        every = unlinked(MENU)
+        if chars[body] <= OUTSIDE_PART * every[body]:  # hardly anything but comments and the like
+            chars, sure = every, MENU
+    outside, out = plain[body], [False] * n
+    for i in range(1, n):
+        out[i] = out[page.parents[i]]
+        if uses[i] and not out[i]:
+            out[i] = not (uses[i] < sure and 2 * chars[i] > chars[body] and (
+                page.tags[i] == "form" or titled[i] or articles[i] or outside <= min(OUTSIDE_CHARS, OUTSIDE_PART * chars[i])))
+            if not out[i]:  # elements with most of the text lie in each other
+                outside += plain[i]
+    return out
+
+
 def _densities(page: _Page) -> tuple[list[float], list[float]]:
     """Composite text density of every element, and the sum over its children that may be content."""
     n = len(page.tags)

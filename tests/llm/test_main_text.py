@@ -31,6 +31,25 @@ def test_layouts(page, want):
     assert main_text(page) == want
 
 
+SIDE = f"<div class=sidebar>{LONG_NOISE * 2}</div>"
+
+
+@pytest.mark.parametrize("page, want", [
+    (f"<body><form id=aspnetForm><div>{MENU}</div><div class=content><h1>Trip</h1>{P}</div></form></body>", f"Trip\n{TEXT}"),
+    (f"<body><main><form action=/>{P}<section class=comments>{LONG_NOISE * 9}</section></form></main></body>", TEXT),
+    (f"<body><h1>Site</h1><div class='content-sidebar-wrap'><div class=content>{P}</div>{SIDE}</div><footer>us</footer>", TEXT),
+    (f"<body><div class='page-with-sidebar'><div>{P}</div>{SIDE}</div>", TEXT),
+    (f"<body><form><div class='nav-wrapper'><div>{P}</div>{SIDE}</div></form>{MENU}", TEXT),
+    (f"<body><div class=footer-push><article>{P * 3}</article></div><p>{'Prices may change. ' * 14}</p>", f"{TEXT}\n{TEXT}\n{TEXT}"),
+    (f"<body><article class='post comments-open'>{P}</article><footer>us</footer>", TEXT),
+    (f"<body><nav>{MENU}<main>{P}</main>", TEXT),
+    (f"<body><div id=comments>{P}</div><footer>us</footer>", TEXT),
+    (f"<body><div>{P}</div>{SIDE}<div id=comments>{LONG_NOISE * 20}</div><div class=cookie-consent>{LONG_NOISE * 9}</div>", TEXT),
+])
+def test_frames_around_the_page_stay_and_their_children_are_judged(page, want):
+    assert main_text(page) == want
+
+
 @pytest.mark.parametrize("page", ["<div>" * 20000 + "deep", "<p><b>" * 20000 + "x", "<" * 50000, "<!--" * 20000, "<a href='" * 20000,
                                   "<ul>" + "<li>x" * 20000, "<script>" * 5000, "<p class='" + "a " * 50000 + "'>x"])
 def test_hostile_pages_end_soon(page):
