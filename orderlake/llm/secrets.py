@@ -2,8 +2,8 @@
 
 Patterns find candidates.  Every candidate's value is then counted over the
 whole corpus: one that many owners publish is an example from a manual, one
-that a single owner has looks live.  Tokens that only a prefix speaks for are
-reported when they look live.
+that a single owner has looks live.  Copies of one text say nothing about
+that, so they count as one, with one owner.
 """
 
 from __future__ import annotations
@@ -66,7 +66,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     secrets lists (start, kind, end, owners, repositories, live) in order, in
     code points, end exclusive; owners and repositories count who has the same
-    value anywhere in docs, and live means that few do.  Null owners and
+    value anywhere in docs, and live means that few do.  A text that comes more
+    than once counts for the first of its owners only.  Null owners and
     repositories count as one.  Null and empty texts have no secrets.  Rows
     that repeat both id and text come once.
     """
@@ -77,13 +78,13 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     named(repo_col).alias("repository"), F.col(text_col).alias("text")),
         "text", _scan, FIELDS, ["id", "text_key", "owner", "repository"]), "candidates")
     spans = scanned.select("id", "text_key", "owner", "repository", F.explode("found").alias("span"))
-    # Each owner and repository of a value counts once before the values meet, so common examples stay cheap.
-    spread = (spans.select(F.col("span.value").alias("value"), "owner", "repository").distinct()
+    # Each text, then each owner and repository of a value counts once before the values meet, so common examples stay cheap.
+    spread = (spans.groupBy(F.col("span.value").alias("value"), "text_key").agg(F.min(F.struct("owner", "repository")).alias("first"))
+              .select("value", "first.*").distinct()
               .groupBy("value").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")))
     names = F.array(*map(F.lit, (*KINDS, EXTRA)))
     live = F.col("owners") <= MAX_OWNERS
     judged = (spans.withColumn("value", F.col("span.value")).join(spread, "value")
-              .filter((F.col("span.kind") < len(KINDS)) | live)
               .select("id", "text_key", F.struct(
                   F.col("span.start").alias("start"), F.col("span.kind").alias("number"), F.col("span.end").alias("end"),
                   F.get(names, F.col("span.kind")).alias("kind"), "owners", "repositories", live.alias("live")).alias("secret")))
