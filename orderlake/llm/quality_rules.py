@@ -4,6 +4,7 @@ Fixed rules reject texts that are very short or mostly repeat themselves.  The
 others compare a text with its own kind: mergeable quantile sketches (KLL) of
 each measure are built per language and source, merged upwards for small
 groups, and a text goes when a measure lies far above what is usual there.
+Texts that fail the fixed rules have no say in what is usual.
 """
 
 from __future__ import annotations
@@ -25,11 +26,12 @@ CAPITAL_BYTES = np.zeros(256, bool)
 CAPITAL_BYTES[0x41:0x5B] = True
 
 FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-          "n_repeat_words long, n_capitals long")
+          "n_repeat_words long, n_capitals long, n_lines long, n_doubled_words long")
 
-# For each measure: how many times the distance from median to upper quartile
-# counts as usual, and the least distance from the median that is ever a fault.
-LIMITS = {"symbol_rate": (8.0, 0.06), "capital_rate": (8.0, 0.30), "dup_line_rate": (8.0, 0.30)}
+# For each measure: an upper quantile, how many times its distance from the median
+# counts as usual, and what is added so that groups without any spread have a limit.
+LIMITS = {"symbol_rate": (0.75, 8.0, 0.01), "capital_rate": (0.9, 8.0, 0.03), "dup_line_rate": (0.75, 8.0, 0.2),
+          "doubled_word_rate": (0.9, 8.0, 0.02)}
 # Groups with fewer texts take the limits of their language, or else those of all texts.
 MIN_GROUP = 200
 SKETCH_K = 400
@@ -47,7 +49,12 @@ def count_words_and_repeats(texts: pa.Array) -> dict[str, np.ndarray]:
         out["n_symbols"][at] = block.sums(SYMBOL_BYTES[data])
         out["n_capitals"][at] = block.sums(CAPITAL_BYTES[data])
 
-        runs, run_bounds = words.grams(block.hashes(starts, ends), bounds, REPEAT_RUN)
+        hashes = block.hashes(starts, ends)
+        doubled = np.zeros(len(starts), bool)
+        doubled[1:] = hashes[1:] == hashes[:-1]
+        doubled[bounds[:-1][np.diff(bounds) > 0]] = False  # a text's first word follows none
+        out["n_doubled_words"][at] = words.sums(doubled, bounds)
+        runs, run_bounds = words.grams(hashes, bounds, REPEAT_RUN)
         text_of = words.owners(run_bounds)
         again = np.flatnonzero(words.repeated(runs, text_of))
         opens = again + (bounds[:-1] - run_bounds[:-1])[text_of[again]]
@@ -56,12 +63,12 @@ def count_words_and_repeats(texts: pa.Array) -> dict[str, np.ndarray]:
         np.add.at(change, opens + REPEAT_RUN, -1)
         out["n_repeat_words"][at] = words.sums(np.cumsum(change)[:-1] > 0, bounds)
 
-        out["n_dup_lines"][at] = _dup_lines(block, starts)
+        out["n_lines"][at], out["n_dup_lines"][at] = _lines(block, starts)
     return out
 
 
-def _dup_lines(block: words.Block, word_starts: np.ndarray) -> np.ndarray:
-    """Lines with a word that equal an earlier line of their text."""
+def _lines(block: words.Block, word_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lines with a word, and those of them that equal an earlier line of their text."""
     breaks = np.flatnonzero(block.data == 0x0A)
     # Every text begins a line and ends one; breaks lie between.
     opens = np.concatenate([block.bounds[:-1], breaks + 1])
@@ -73,15 +80,17 @@ def _dup_lines(block: words.Block, word_starts: np.ndarray) -> np.ndarray:
     text_of = np.searchsorted(block.bounds, opens, "right") - 1
     keys = block.hashes(opens, closes) ^ words.mix(text_of.astype(np.uint64) + np.uint64(1))
     firsts = np.unique(keys, return_index=True)[1]
-    return (np.bincount(text_of, minlength=len(block))
-            - np.bincount(text_of[firsts], minlength=len(block)))
+    lines = np.bincount(text_of, minlength=len(block))
+    return lines, lines - np.bincount(text_of[firsts], minlength=len(block))
 
 
 def _rates(counts: str) -> dict[str, Column]:
     c = lambda name: F.col(f"{counts}.{name}")
     return {"symbol_rate": c("n_symbols") / F.greatest(c("word_chars"), F.lit(1)),
             "capital_rate": c("n_capitals") / F.greatest(c("word_chars"), F.lit(1)),
-            "dup_line_rate": c("n_dup_lines") / F.greatest(c("n_words"), F.lit(1))}
+            # A single repeated line or word is no fault, however short the text.
+            "dup_line_rate": F.greatest(c("n_dup_lines") - 1, F.lit(0)) / F.greatest(c("n_lines"), F.lit(1)),
+            "doubled_word_rate": F.greatest(c("n_doubled_words") - 1, F.lit(0)) / F.greatest(c("n_words"), F.lit(1))}
 
 
 def base_failed(counts: str) -> Column:
@@ -97,7 +106,7 @@ def group_limits(measured: DataFrame, counts: str, lang_col: str, source_col: st
     third of all texts costs one sketch per task.
     """
     rates = _rates(counts)
-    groups = (measured.groupBy(F.col(lang_col).alias("lang"), F.col(source_col).alias("source"))
+    groups = (measured.filter(~base_failed(counts)).groupBy(F.col(lang_col).alias("lang"), F.col(source_col).alias("source"))
               .agg(F.count("*").alias("n"),
                    *(F.kll_sketch_agg_double(rate.cast("double"), F.lit(SKETCH_K)).alias(name)
                      for name, rate in rates.items())))
@@ -113,9 +122,9 @@ def group_limits(measured: DataFrame, counts: str, lang_col: str, source_col: st
               .when(F.col("of_lang.n") >= MIN_GROUP, F.col("of_lang")).otherwise(F.col("of_all")))
 
     def limit(name: str) -> Column:
-        times, least = LIMITS[name]
+        upper, times, more = LIMITS[name]
         at = lambda rank: F.kll_sketch_get_quantile_double(f"chosen.{name}", F.lit(rank))
-        return at(0.5) + F.greatest(times * (at(0.75) - at(0.5)), F.lit(least))
+        return at(0.5) + times * (at(upper) - at(0.5)) + more
 
     return joined.select("lang", "source", chosen.alias("chosen")).select(
         "lang", "source", *(limit(name).alias(name) for name in rates))

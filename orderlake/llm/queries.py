@@ -31,7 +31,7 @@ def _span_digest(found: DataFrame, spans: str, kinds: tuple[str, ...], *more: Co
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by fixed rules and by the limits of its language and source."""
     judged = quality_rules.judge_texts(_table(spark, data_dir, "documents"), keep=["doc_id"])
-    return judged.select("doc_id", "quality.*").drop("n_capitals")
+    return judged.select("doc_id", "quality.*").drop("n_capitals", "n_lines", "n_doubled_words")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,19 @@ def test_limits_follow_the_source(spark):
     assert not kept[5000] and kept[5001]
 
 
+def test_limits_reject_what_is_unusual_beside_prose(spark):
+    """Shouting, repeated lines, doubled words and a few symbols pass the fixed rules; the texts are made up."""
+    prose = [(i, clean(i).capitalize(), "en", "prose") for i in range(300)]
+    lines = [f"line {j} here" for j in range(8)]
+    odd = ["".join(clean(900)).upper(), "\n".join(x for j in range(8) for x in (lines[j], f"menu\nv{j} w{j}")), "This " * 4 + "is is is fine fine now now then then.",
+           clean(901) + " ####### $$$"]
+    docs = spark.createDataFrame(prose + [(1000 + i, t, "en", "prose") for i, t in enumerate(odd)], "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r.quality for r in judge_texts(docs, keep=["doc_id"]).collect()}
+    assert all(got[i].kept for i in range(300))
+    assert [(got[1000 + i].base_failed, got[1000 + i].kept) for i in range(4)] == [(False, False)] * 4
+    assert (got[1001].n_lines, got[1001].n_dup_lines, got[1002].n_doubled_words) == (24, 7, 7)
+
+
 def test_filter_keeps_columns_repeated_rows_and_clashing_names(spark):
     rows = [(1, clean(1), "en", "s", 7, "x"), (1, clean(1), "en", "s", 7, "x"), (2, "short", "en", "s", 8, "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, quality int, counts string")
