@@ -22,8 +22,6 @@ PERIOD = 1000
 BLOCK_CHARS = 1_000_000
 # Parts that the texts of each source are numbered in, so that no task holds a whole source.
 PARTS = 1024
-# Target weights are the shares of all text to this power, unless they are given.
-FLATTEN = 0.5
 
 
 def slots_of(weights: dict[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
@@ -76,6 +74,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     source; one without a weight gets the least share.  Null and empty texts
     count as one character.  Clashing names get an underscore.
 
+    Without weights, each source has its share of all text, so all sources last
+    to the end.  Other weights hold until the first source ends.
+
     Sources are the named collections that weights are chosen for: one row for
     each of them reaches the driver.
     """
@@ -88,7 +89,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     sizes = rows.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     by_source = {r.source: r.size for r in sizes.groupBy("source").agg(F.sum("part_size").alias("size")).collect()}
-    weights = {s: (n / sum(by_source.values())) ** FLATTEN if weights is None else weights.get(s, 0.0)
+    weights = {s: n / sum(by_source.values()) if weights is None else weights.get(s, 0.0)
                for s, n in by_source.items()}
     period = _period_table(docs.sparkSession, slots_of(weights) if weights else {})
 

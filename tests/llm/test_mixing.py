@@ -34,6 +34,14 @@ def test_rows_come_once_and_blocks_follow_the_weights(spark):
     assert len({(r.slot_, r.place) for r in got}) == 4000
 
 
+def test_without_weights_the_mix_holds_to_the_end(spark):
+    rows = [(i, "x" * 50, "big" if i % 3 == 0 else f"s{i % 19}") for i in range(6000)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_chars=250).collect()
+    got.sort(key=lambda r: (r.slot, r.place))
+    for at in range(0, 6000, 1000):
+        assert 0.28 < sum(r.source == "big" for r in got[at:at + 1000]) / 1000 < 0.39
+
+
 def test_order_on_disk_and_odd_rows(spark):
     rows = [(1, None, "a"), (1, None, "a"), (None, "", None), (2, "t" * 5000, None), (3, "u", "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
