@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderlake.llm import contamination, main_text, mixing, near_copies, personal_data, quality_model, quality_rules, secrets, toxicity
+from orderlake.llm import (contamination, lexical_search, main_text, mixing, near_copies, personal_data, quality_model,
+                           quality_rules, repeated_passages, secrets, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,3 +93,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_model.train(docs.filter(seen), labels.filter(seen))
     return quality_model.score_texts(docs, model, keep=["doc_id"]).select(
         "doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take out of every document the long passages that an earlier one holds."""
+    return repeated_passages.remove_repeats(_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best."""
+    found = lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")

@@ -112,6 +112,12 @@ def grams(hashes: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, n
     return mix(value), runs
 
 
+def stretches(hashes: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the runs of ``size`` words that begin at the words ``first``, at one step a run whatever its size."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _power(len(hashes), "up"), dtype=np.uint64)])
+    return mix((sums[first + size] - sums[first]) * _power(len(hashes) + 1, "down")[first])
+
+
 def repeated(keys: np.ndarray, group: np.ndarray) -> np.ndarray:
     """Flags the items whose key occurs again in the same group, the first one included."""
     own = keys ^ mix(group.astype(np.uint64) + np.uint64(1))

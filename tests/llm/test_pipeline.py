@@ -48,7 +48,7 @@ def test_decisions_took_effect(spark, corpus):
 def test_queries_take_odd_tables(spark, name):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     found = getattr(queries, name)(spark, folder)
-    source = "pages" if "page_id" in found.columns else "documents"
     key = found.columns[0]
+    source = {"page_id": "pages", "item_id": "benchmark"}.get(key, "documents")
     ids = {r[0] for r in spark.read.parquet(f"{folder}/{source}.parquet").select(key).distinct().collect()}
     assert {r[0] for r in found.select(key).collect()} == ids
