@@ -129,14 +129,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Copies of a whole text go first: all their words are repeated, and their passages need no comparison.
     copies = store.keep(scanned.select("id", "row", "digest").join(_of_several(scanned, "digest", "id"), "digest")
                         .filter("id > first").select("id", "row").distinct(), "copies")
-    anchors = scanned.join(copies, ["id", "row"], "left_anti").select("id", "row", F.inline("anchors"))
-    shared = (anchors.select("row", "at", "print").join(_of_several(anchors, "print", "row").select("print"), "print")
-              .groupBy("row").agg(F.collect_set("at").alias("shared")))
+    anchors = scanned.join(copies, ["id", "row"], "left_anti").select("row", F.inline("anchors"))
+    # Keys are written before they are joined, so that Spark can split the rows of a very frequent one.
+    several = store.keep(_of_several(anchors, "print", "row").select("print"), "shared-anchors")
+    shared = anchors.join(several, "print").groupBy("row").agg(F.collect_set("at").alias("shared"))
     near = rows.join(shared, "row").join(copies, ["id", "row"], "left_anti").select("id", "row", "text", "shared")
     kind = dict(rows.dtypes)["id"]
     passages = store.keep(near.mapInArrow(_passages, f"id {kind}, row long, passages array<struct<at: int, print: long>>"),
                           "passages").select("id", "row", F.inline("passages"))
-    repeats = (passages.join(_of_several(passages, "print", "id"), "print").filter("id > first")
+    store.drop("anchors")
+    firsts = store.keep(_of_several(passages, "print", "id"), "shared-passages")
+    repeats = (passages.join(firsts, "print").filter("id > first")
                .groupBy("id", "row").agg(F.collect_set("at").alias("places")))
 
     removed = repeats.select("id", "row", F.lit(False).alias("copied"), "places").unionByName(
