@@ -103,10 +103,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "n_words", "n_removed", "text"])
 
 
-def _of_several(marks: DataFrame, key: str, id_col: str) -> DataFrame:
-    """Keys that more than one ``id_col`` has, with the smallest one as ``first``."""
-    return (marks.groupBy(key).agg(F.min(id_col).alias("first"), F.max(id_col).alias("last"))
-            .filter("first < last").select(key, "first"))
+def _of_several(marks: DataFrame, key: str, id_col: str, store: Store) -> DataFrame:
+    """Keys that more than one ``id_col`` has, with the smallest one as ``first``.
+
+    They are written before they are joined, so that Spark can split the rows of a very frequent key.
+    """
+    return store.keep(marks.groupBy(key).agg(F.min(id_col).alias("first"), F.max(id_col).alias("last"))
+                      .filter("first < last").select(key, "first"), f"shared-{key}-{id_col}")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,19 +130,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                          .filter("digest IS NOT NULL"), "anchors")
 
     # Copies of a whole text go first: all their words are repeated, and their passages need no comparison.
-    copies = store.keep(scanned.select("id", "row", "digest").join(_of_several(scanned, "digest", "id"), "digest")
+    copies = store.keep(scanned.select("id", "row", "digest").join(_of_several(scanned, "digest", "id", store), "digest")
                         .filter("id > first").select("id", "row").distinct(), "copies")
     anchors = scanned.join(copies, ["id", "row"], "left_anti").select("row", F.inline("anchors"))
-    # Keys are written before they are joined, so that Spark can split the rows of a very frequent one.
-    several = store.keep(_of_several(anchors, "print", "row").select("print"), "shared-anchors")
-    shared = anchors.join(several, "print").groupBy("row").agg(F.collect_set("at").alias("shared"))
+    shared = (anchors.join(_of_several(anchors, "print", "row", store).select("print"), "print")
+              .groupBy("row").agg(F.collect_set("at").alias("shared")))
     near = rows.join(shared, "row").join(copies, ["id", "row"], "left_anti").select("id", "row", "text", "shared")
     kind = dict(rows.dtypes)["id"]
     passages = store.keep(near.mapInArrow(_passages, f"id {kind}, row long, passages array<struct<at: int, print: long>>"),
                           "passages").select("id", "row", F.inline("passages"))
     store.drop("anchors")
-    firsts = store.keep(_of_several(passages, "print", "id"), "shared-passages")
-    repeats = (passages.join(firsts, "print").filter("id > first")
+    repeats = (passages.join(_of_several(passages, "print", "id", store), "print").filter("id > first")
                .groupBy("id", "row").agg(F.collect_set("at").alias("places")))
 
     removed = repeats.select("id", "row", F.lit(False).alias("copied"), "places").unionByName(
