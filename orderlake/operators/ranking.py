@@ -82,8 +82,8 @@ def score_by_rank(df: DataFrame, by: list[tuple[str, str]], starts: list[int]) -
     return score.cast("int")
 
 
-def rank_rows(df: DataFrame, by: list[tuple[str, str]], rank_col: str) -> DataFrame:
-    """Add ``rank_col`` = 1..n in the order ``by``, numbering each range of rows in its own task.
+def number_rows(df: DataFrame, by: list[tuple[str, str]], number_col: str) -> DataFrame:
+    """Add ``number_col`` = 1..n (long) in the order ``by``, numbering each range of rows in its own task.
 
     ``by`` must order the rows strictly.  One count per partition reaches the driver.
     """
@@ -94,4 +94,22 @@ def rank_rows(df: DataFrame, by: list[tuple[str, str]], rank_col: str) -> DataFr
     offset = F.create_map(*(F.lit(x).cast("long") for pair in before.items() for x in pair)) if before else None
     nth = F.row_number().over(Window.partitionBy("_part").orderBy(*_order(by)))
     rank = nth if offset is None else nth + offset[F.col("_part").cast("long")]
-    return dealt.withColumn(rank_col, rank.cast("int")).drop("_part")
+    return dealt.withColumn(number_col, rank.cast("long")).drop("_part")
+
+
+def rank_rows(df: DataFrame, by: list[tuple[str, str]], rank_col: str) -> DataFrame:
+    """``number_rows`` with an int column, for tables of fewer than two billion rows."""
+    return number_rows(df, by, rank_col).withColumn(rank_col, F.col(rank_col).cast("int"))
+
+
+def medians(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact median of ``value`` per group; of an even number of rows, the mean of the middle two.
+
+    Rows are numbered across all groups at once and only the middle ones are looked up, so a
+    group that holds a large share of the rows is spread over tasks like any other.
+    """
+    placed = number_rows(df.select(group, value, F.monotonically_increasing_id().alias("_row")),
+                         [(group, "asc"), (value, "asc"), ("_row", "asc")], "_at")
+    ends = placed.groupBy(group).agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+    middle = ends.select(F.explode(F.array(F.expr("(_first + _last) div 2"), F.expr("(_first + _last + 1) div 2"))).alias("_at"))
+    return placed.join(middle, "_at").groupBy(group).agg(F.avg(value).alias(value))
