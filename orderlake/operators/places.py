@@ -33,7 +33,8 @@ def distance_km(lat: str, lng: str, other_lat: str, other_lng: str) -> Column:
     """Great-circle distance between two points given in degrees."""
     half = lambda a, b: F.pow(F.sin(F.radians(F.col(b) - F.col(a)) / 2), 2)
     bend = half(lat, other_lat) + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * half(lng, other_lng)
-    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(bend, F.lit(1.0))))
+    # Rounding can take it just above 1.  (least() would turn an unknown place into 1.)
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.when(bend > 1, 1.0).otherwise(bend)))
 
 
 def _with_position(df: DataFrame) -> DataFrame:

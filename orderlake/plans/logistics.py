@@ -25,8 +25,9 @@ places AS (SELECT prefix, median(lat) AS lat, median(lng) AS lng FROM (
                        ELSE geolocation_zip_code_prefix END AS prefix, geolocation_lat AS lat, geolocation_lng AS lng FROM raw_geolocation
   WHERE isfinite(geolocation_lat) AND isfinite(geolocation_lng)) WHERE prefix IS NOT NULL GROUP BY prefix)"""
 _PADDED = "CASE WHEN length({0}) < 5 THEN lpad({0}, 5, '0') ELSE {0} END"
-_KM = """2 * 6371 * asin(sqrt(least(1, sin(radians({1}.lat - {0}.lat) / 2) ** 2
-         + cos(radians({0}.lat)) * cos(radians({1}.lat)) * sin(radians({1}.lng - {0}.lng) / 2) ** 2)))"""
+_KM = """CASE WHEN {0}.lat IS NOT NULL AND {1}.lat IS NOT NULL THEN
+         2 * 6371 * asin(sqrt(least(1, sin(radians({1}.lat - {0}.lat) / 2) ** 2
+         + cos(radians({0}.lat)) * cos(radians({1}.lat)) * sin(radians({1}.lng - {0}.lng) / 2) ** 2))) END"""
 
 LOGISTICS_DETAIL_SQL = f"""
 WITH {_PLACES},

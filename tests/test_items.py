@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from orderlake.plans import items, items_sql, trends
+from orderlake.plans import arrivals, buyers, items, items_sql, logistics, sales, trends
 
 from tests.conftest import data_dir
 from tests.test_oracle_agreement import _key, _norm, con_for
@@ -16,6 +16,16 @@ CASES = {"order_item_detail": (items.dwd_order_item_detail, items_sql.ORDER_ITEM
          "seller_performance": (items.dws_seller_performance_summary, items_sql.SELLER_PERFORMANCE_SQL),
          "cohorts": (trends.ads_customer_cohort_retention, trends.COHORT_RETENTION_SQL),
          "volumes": (trends.source_volume_checks, trends.SOURCE_VOLUME_SQL),
+         "logistics": (logistics.dwd_logistics_detail, logistics.LOGISTICS_DETAIL_SQL),
+         "lanes": (logistics.dws_delivery_performance_summary, logistics.DELIVERY_PERFORMANCE_SQL),
+         "nearest_sellers": (logistics.ads_nearest_sellers, logistics.NEAREST_SELLERS_SQL),
+         "purchases": (buyers.dws_customer_purchase_summary, buyers.PURCHASE_SUMMARY_SQL),
+         "active_buyers": (buyers.ads_active_customer_trend, buyers.ACTIVE_TREND_SQL),
+         "repurchase": (buyers.ads_repurchase_curve, buyers.REPURCHASE_CURVE_SQL),
+         "affinity": (sales.ads_category_affinity, sales.CATEGORY_AFFINITY_SQL),
+         "products": (sales.dws_product_sales_summary, sales.PRODUCT_SALES_SQL),
+         "payment_types": (sales.dws_payment_type_summary, sales.PAYMENT_TYPE_SQL),
+         "arrivals": (arrivals.streaming_order_refresh, arrivals.DAILY_ORDERS_SQL),
          "references": (items.referential_integrity_checks, items_sql.REFERENTIAL_INTEGRITY_SQL)}
 
 
