@@ -2,11 +2,12 @@
 
 Each element has a density: characters per tag, lowered by the part that
 stands in links.  An article's paragraphs are dense and menus are not, so the
-element whose children's densities sum up highest holds the article.  Its
-ancestors join it while they are clearly denser than the whole body, which
-brings in the other sections of the same article.  Elements that name
-themselves as something else (menus, adverts, comments, forms) do not count,
-unless they turn out to be the frame around the whole page.
+element whose children's densities sum up highest holds the article.  On the
+path from it to the body, whatever is at least as dense as the path's thinnest
+element belongs to the article too, and so do its headings.  Elements that are
+named as something else (menus, adverts, comments, forms) do not count, unless
+they turn out to be the frame around the whole page.  A name that only partly
+says so is a hint, which density has to confirm.
 """
 
 from __future__ import annotations
@@ -48,29 +49,49 @@ APART_WORDS = frozenset("""comment comments commentlist disqus replies respond c
     recommendations""".split())
 # What follows these words in a name tells what lies beside or inside the element.
 LAYOUT = frozenset("has with no without".split())
+# Words that say nothing about the text.  A name with any other word, such as "market-share" or "entry-header",
+# may be about the article itself.
+PLAIN = frozenset("""area bar block body bottom box btn button buttons col column container content section div element float group
+    holder html icon icons id in inner item items js left link links list main mobile desktop outer panel placeholder posts articles
+    stories primary right row secondary site slot small large sticky fixed tertiary text title top unit view wrap wrapper zone
+    form global list message""".split())
+# Words that keep their meaning in any class name, and words that begin classes for an article's topics.
+ADVERTS = frozenset("ad ads advert adverts advertisement advertising adsense adslot sponsor sponsored cookie cookies gdpr disqus".split())
+TOPICS = frozenset("category cat tag topic".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A frame leaves at most this many characters of other text outside, and this part of its own.
 OUTSIDE_CHARS, OUTSIDE_PART = 200, 0.1
 
 
-def _named_use(attributes: str) -> int:
-    """What an element's class, id, role or style says about its use."""
-    use = CONTENT
+def _named_use(tag: str, attributes: str) -> tuple[int, bool]:
+    """What an element's class, id, role or style says about its use, and whether that is a mere hint.
+
+    Classes that list the topics of an article are passed over.
+
+    Ids of headings and paragraphs are made from their text, so they say nothing.
+    """
+    use, hint = CONTENT, False
     for name, value in NAMING.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" and not value:
-            return NEVER
+            return NEVER, False
         if name == "style":
             if re.search(r"(?i)display\s*:\s*none", value):
-                return NEVER
+                return NEVER, False
+            continue
+        if name == "id" and (tag == "p" or tag in HEADINGS):
             continue
         for part in value.split():
-            words = re.findall(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]*", part)
-            for word in map(str.lower, words):
-                if word in LAYOUT:
-                    break
-                if word in OTHER_USE:
-                    use = max(use, APART if word in APART_WORDS else FRAME)
-    return use
+            words = [word.lower() for word in re.findall(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]*", part)]
+            words = words[:next((i for i, word in enumerate(words) if word in LAYOUT), None)]
+            named = [word for word in words if word in OTHER_USE]
+            if not named or words[0] in TOPICS:
+                continue
+            if all(word in OTHER_USE or word in PLAIN for word in words) or (name == "class" and ADVERTS.intersection(words)):
+                use = max(use, APART if APART_WORDS.intersection(words) else FRAME)
+            else:
+                hint = True
+    return use, hint and not use
 
 
 class _Page:
@@ -78,6 +99,7 @@ class _Page:
 
     def __init__(self, source: str):
         self.tags, self.parents, self.uses = ["html"], [-1], [CONTENT]
+        self.hints: set[int] = set()
         self.texts: list[tuple[int, str]] = []
         # (element, text number before which it starts a new block); also where block elements end.
         self.breaks: set[int] = set()
@@ -132,7 +154,11 @@ class _Page:
         parent = self._open[-1]
         use = TAG_USE.get(name, CONTENT)
         if name not in ("html", "body", "main"):
-            use = max(use, _named_use(attributes))
+            named, hint = _named_use(name, attributes)
+            if hint:
+                self.hints.add(len(self.tags))
+            else:
+                use = max(use, named)
         if name == "article" and use == APART and not self._count.get("article"):
             use = FRAME  # "comments-open" and the like
         if name == "header" and not (self._count.get("article") or self._count.get("main")):
@@ -205,6 +231,7 @@ def _densities(page: _Page) -> tuple[list[float], list[float]]:
     """Composite text density of every element, and the sum over its children that may be content."""
     n = len(page.tags)
     chars, link_chars, tags, links = [0] * n, [0] * n, [0] * n, [0] * n
+    titled = [tag in HEADINGS or tag in ("article", "main") for tag in page.tags]
     for element, text in page.texts:
         chars[element] += len(text.strip())
     for i in range(n - 1, -1, -1):
@@ -216,19 +243,64 @@ def _densities(page: _Page) -> tuple[list[float], list[float]]:
             link_chars[up] += link_chars[i]
             tags[up] += tags[i] + 1
             links[up] += links[i]
+            titled[up] |= titled[i]
     body = page.tags.index("body") if "body" in page.tags else 0
     linked = link_chars[body] / max(chars[body], 1)
-    density, total = [0.0] * n, [0.0] * n
+    density, total, out = [0.0] * n, [0.0] * n, page.left_out
     for i in range(n):
         if chars[i]:
             c, lc, t, lt = chars[i], max(link_chars[i], 1), max(tags[i], 1), max(links[i], 1)
             base = math.log(c / max(c - link_chars[i], 1) * link_chars[i] + linked * c + math.e)
             density[i] = c / t * math.log(max(c / lc * t / lt, 1) + 1) / math.log(base + 1)
-        if i and not page.left_out[i]:
+    for i in range(1, n):
+        thin = density[i] < density[body] and (not titled[i] or 2 * link_chars[i] > chars[i])
+        out[i] = out[i] or out[page.parents[i]] or (i in page.hints and thin)
+        if not out[i]:
             total[page.parents[i]] += density[i]
     return density, total
 
 
+def _within(page: _Page, top: int) -> list[int]:
+    """An element and all those inside it that may be content."""
+    inside = {top}
+    for i in range(top + 1, len(page.tags)):
+        if page.parents[i] in inside and not page.left_out[i]:
+            inside.add(i)
+    return sorted(inside)
+
+
+def _article(page: _Page, density: list[float], chosen: int, body: int) -> set[int]:
+    """The elements that make up the article around its densest part.
+
+    An ancestor joins as a whole if it is clearly denser than the body or marked as an article.  Of others
+    only the parts do that are as dense as the thinnest element on the path, and the headings before them.
+    """
+    path = [chosen]
+    while path[-1] not in (0, body):
+        path.append(page.parents[path[-1]])
+    least = min(density[i] for i in path)
+    beside: dict[int, list[int]] = {up: [] for up in path[1:]}
+    for i in range(1, len(page.tags)):
+        if page.parents[i] in beside and not page.left_out[i]:
+            beside[page.parents[i]].append(i)
+    found, marked = {chosen}, page.tags[chosen] in ("article", "main")
+    for inner, up in zip(path, path[1:]):
+        own = page.tags[up] in ("article", "main")
+        if own or (up not in (0, body) and not marked and density[up] > 1.1 * density[body]):
+            found, marked = {up}, marked or own
+            continue
+        next_joins = False
+        for i in reversed(beside[up]):
+            heading = page.tags[i] in HEADINGS
+            if i == inner:  # what stands before a frame around the page is the site's heading
+                next_joins = not page.uses[inner]
+                continue
+            next_joins = next_joins if heading else not marked and density[i] >= least and page.tags[i] in BLOCKS
+            if next_joins:
+                found.add(i)
+    return found
+
+
 def main_text(source: str | None) -> str:
     """The blocks of a page's main text, one on each line; empty if there is none."""
     if not source:
@@ -237,18 +309,17 @@ def main_text(source: str | None) -> str:
     density, total = _densities(page)
     content = [i for i in range(len(page.tags)) if not page.left_out[i]]
     body = page.tags.index("body") if "body" in page.tags else 0
+    articles = [i for i in content if page.tags[i] == "article" and total[i]]
+    if len(articles) == 1:  # a page with one article says itself where to look
+        content = _within(page, articles[0])
     # The last of equals is the innermost.
     chosen = max(content, key=lambda i: (total[i], i)) if any(total[i] for i in content) else body
     while page.tags[chosen] not in BLOCKS:
         chosen = page.parents[chosen]
-    up = chosen
-    while up > 0 and up != body:
-        if density[up] > 1.1 * density[body] or page.tags[up] in ("article", "main"):
-            chosen = up
-        up = page.parents[up]
+    article = _article(page, density, chosen, body)
     inside = [False] * len(page.tags)
-    for i in range(chosen, len(page.tags)):
-        inside[i] = not page.left_out[i] and (i == chosen or inside[page.parents[i]])
+    for i in range(min(article), len(page.tags)):
+        inside[i] = not page.left_out[i] and (i in article or (i > 0 and inside[page.parents[i]]))
     blocks, parts = [], []
     for number, (element, text) in enumerate(page.texts):
         if number in page.breaks:

@@ -50,6 +50,21 @@ def test_frames_around_the_page_stay_and_their_children_are_judged(page, want):
     assert main_text(page) == want
 
 
+@pytest.mark.parametrize("page, want", [
+    (f"<body>{MENU}<div><article class='post category-promotion tag-banner'><h1>Trip</h1>{P}</article><div class=column>{LONG_NOISE * 6}</div></div>",
+     f"Trip\n{TEXT}"),
+    (f"<body>{MENU}<article><header class='entry-header'><h1>Trip</h1></header>{P}</article>", f"Trip\n{TEXT}"),
+    (f"<body>{MENU}<article><div class='article-header'><h1>Trip</h1></div>{P}</article>", f"Trip\n{TEXT}"),
+    (f"<body>{MENU}<div><h2 id=login>Login</h2><section id='market-share'>{P}</section><section id='related-work'>{P}</section><p id=search>Find it.</p></div>",
+     f"Login\n{TEXT}\n{TEXT}\nFind it."),
+    (f"<body>{MENU}<div class=row><div>{P}</div><div>{P}</div>{SIDE}</div>", f"{TEXT}\n{TEXT}"),
+    (f"<body><div>{P}</div><div>{P}</div>{SIDE}<div>{MENU}</div>", f"{TEXT}\n{TEXT}"),
+    (f"<body><div>{MENU}</div><h1>Trip</h1><div id=text>{P}</div><div>{MENU}</div>", f"Trip\n{TEXT}"),
+])
+def test_titles_and_sections_belong_to_the_article(page, want):
+    assert main_text(page) == want
+
+
 @pytest.mark.parametrize("page", ["<div>" * 20000 + "deep", "<p><b>" * 20000 + "x", "<" * 50000, "<!--" * 20000, "<a href='" * 20000,
                                   "<ul>" + "<li>x" * 20000, "<script>" * 5000, "<p class='" + "a " * 50000 + "'>x"])
 def test_hostile_pages_end_soon(page):
