@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from orderlake.llm import near_copies
 from orderlake.llm.links import components
 from orderlake.llm.near_copies import find_groups, keep_one_of_each, likely_similar, registers
 from orderlake.llm.tables import Store
@@ -77,6 +78,26 @@ def test_groups_equal_comparing_all_pairs(spark):
     assert got == plain_groups(rows)
 
 
+def test_work_on_texts_of_one_template_grows_with_their_number(spark, monkeypatch):
+    held = []
+    blocks = near_copies._blocks
+
+    def counted(placed, bands, sets):
+        held.append(bands.selectExpr("coalesce(sum((members - main_size) * members), 0)").first()[0])
+        return blocks(placed, bands, sets)
+    monkeypatch.setattr(near_copies, "_blocks", counted)
+    monkeypatch.setattr(near_copies, "CROWD", 16)
+    rng, template, work = random.Random(7), " ".join(f"t{i}" for i in range(160)), []
+    for n in (400, 800):
+        rows = [(i, f"{template} " + " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(80))) for i in range(n)]
+        rows += [(10 ** 6 + i, rows[7 * i][1] + " and more") for i in range(20)]
+        got = {r.id: (r.n_shingles, r.component_id) for r in find_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert got == plain_groups(rows)
+        work.append(sum(held))
+        held.clear()
+    assert work[1] < 3 * work[0] and work[1] < 40 * 800 * 16
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame(
         [(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (9, "A b c d e f"), (None, None)],
