@@ -2,8 +2,9 @@
 
 Fixed rules reject texts that are very short or mostly repeat themselves.  The
 others compare a text with its own kind: mergeable quantile sketches (KLL) of
-each measure are built per language and source, merged upwards for small
-groups, and a text goes when a measure lies far above what is usual there.
+each measure are built per language and source, and a text goes when a measure
+lies far above what is usual there.  The fewer texts a group has, the more its
+limits follow those of its language, and a language's those of all texts.
 Texts that fail the fixed rules have no say in what is usual.
 """
 
@@ -32,8 +33,8 @@ FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
 # counts as usual, and what is added so that groups without any spread have a limit.
 LIMITS = {"symbol_rate": (0.75, 8.0, 0.01), "capital_rate": (0.9, 8.0, 0.03), "dup_line_rate": (0.75, 8.0, 0.2),
           "doubled_word_rate": (0.9, 8.0, 0.02)}
-# Groups with fewer texts take the limits of their language, or else those of all texts.
-MIN_GROUP = 200
+# With so many texts a group's own limits weigh as much as those of the wider group.
+EVEN_GROUP = 100
 SKETCH_K = 400
 
 
@@ -118,16 +119,20 @@ def group_limits(measured: DataFrame, counts: str, lang_col: str, source_col: st
               .join(level(by_lang, "of_lang").withColumnRenamed("lang", "lang_"),
                     F.col("lang").eqNullSafe(F.col("lang_")))
               .join(F.broadcast(level(whole, "of_all"))))  # one row
-    chosen = (F.when(F.col("own.n") >= MIN_GROUP, F.col("own"))
-              .when(F.col("of_lang.n") >= MIN_GROUP, F.col("of_lang")).otherwise(F.col("of_all")))
 
-    def limit(name: str) -> Column:
+    def limit(name: str, group: str) -> Column:
         upper, times, more = LIMITS[name]
-        at = lambda rank: F.kll_sketch_get_quantile_double(f"chosen.{name}", F.lit(rank))
+        at = lambda rank: F.kll_sketch_get_quantile_double(f"{group}.{name}", F.lit(rank))
         return at(0.5) + times * (at(upper) - at(0.5)) + more
 
-    return joined.select("lang", "source", chosen.alias("chosen")).select(
-        "lang", "source", *(limit(name).alias(name) for name in rates))
+    def blended(name: str) -> Column:
+        found = limit(name, "of_all")
+        for group in ("of_lang", "own"):
+            n = F.col(f"{group}.n")
+            found = (n * limit(name, group) + EVEN_GROUP * found) / (n + EVEN_GROUP)
+        return found
+
+    return joined.select("lang", "source", *(blended(name).alias(name) for name in rates))
 
 
 def judge_texts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",

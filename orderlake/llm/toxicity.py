@@ -27,10 +27,8 @@ BEGINNINGS = (4, 5, 6, 7)
 # Evidence needs so many different words before it in toxic texts, and at most
 # this part of its texts may be clean.
 MIN_PLACES, MAX_CLEAN = 6, 0.2
-MAX_EVIDENCE = 50_000
 # Words taken into a chain on each side of evidence.
 AROUND = 3
-MAX_CHAINS = 8000
 # Longer chains are cut.
 MAX_LENGTH = 16
 SPAN_AT = 0.5
@@ -129,7 +127,7 @@ def _evidence(labelled: DataFrame) -> np.ndarray:
     toxic, clean = (F.count_if("toxic" if x else ~F.col("toxic")) for x in (1, 0))
     found = (places.groupBy("trait").agg(toxic.alias("toxic"), clean.alias("clean"))
              .filter((F.col("toxic") >= MIN_PLACES) & (F.col("clean") <= MAX_CLEAN * F.col("toxic")))
-             .orderBy(F.desc("toxic"), "trait").limit(MAX_EVIDENCE).select("trait").toArrow())
+             .select("trait").toArrow())
     return np.sort(found["trait"].to_numpy().view(np.uint64))
 
 
@@ -184,7 +182,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     wide = 1 + len(BEGINNINGS)
     rows = (labelled.mapInArrow(run, "features array<bigint>, toxic int").groupBy("features", "toxic").count()
-            .orderBy(F.xxhash64("features"), "toxic").limit(MAX_CHAINS).toArrow())
+            .orderBy(F.xxhash64("features"), "toxic").toArrow())
     n_features = len(toxic.evidence) + 1
     if not len(rows):
         toxic.model, toxic.balance = ChainField(np.zeros((n_features, 2)), np.zeros((2, 2))), np.array([-5.0, 0, 0, 0])
