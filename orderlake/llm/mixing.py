@@ -20,8 +20,8 @@ from orderlake.llm.tables import free_name
 # Slots of a period: weights are kept to a thousandth.
 PERIOD = 1000
 BLOCK_CHARS = 1_000_000
-# Parts that the texts of each source are numbered in, so that no task holds a whole source.
-PARTS = 1024
+# Parts, by hash, that each source is measured in; with many sources fewer each, so that all fit a broadcast.
+PART_BITS, ALL_PARTS_BITS = 10, 20
 
 
 def slots_of(weights: dict[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
@@ -67,12 +67,16 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 keep: list[str] | None = None) -> DataFrame:
     """Columns ``keep`` of docs (all by default), and ``slot`` and ``place``: the order to read them in.
 
-    Rows are read by slot, then by place (characters of the block before the
-    row).  A slot holds one block of one source.  All rows come out once: when
+    Rows are read by slot, then by place (a number that shuffles the rows of a
+    block).  A slot holds one block of one source.  All rows come out once: when
     a source ends, its later slots stay empty and the others go on in their
-    proportions.  Texts of a source are shuffled by a hash.  A null source is a
-    source; one without a weight gets the least share.  Null and empty texts
-    count as one character.  Clashing names get an underscore.
+    proportions.  A null source is a source; one without a weight gets the least
+    share.  Null and empty texts count as one character.  Clashing names get an
+    underscore.
+
+    A row's place in its source follows from a hash and the measured size of its
+    part of the source.  So no row is moved or sorted to find it, however large
+    a source is, and a block holds ``block_chars`` characters but for chance.
 
     Without weights, each source has its share of all text, so all sources last
     to the end.  Other weights hold until the first source ends.
@@ -84,28 +88,28 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     slot, place = (free_name(docs.select(keep), name) for name in ("slot", "place"))
     size = F.greatest(F.coalesce(F.length(text_col), F.lit(1)), F.lit(1)).cast("long")
     rows = docs.select(F.struct(*keep).alias("row"), F.col(source_col).cast("string").alias("source"), size.alias("size"),
-                       F.xxhash64(id_col, text_col).alias("shuffled"))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("shuffled"), F.lit(PARTS)))
+                       F.xxhash64(F.xxhash64(id_col, text_col)).alias("shuffled"))
+    part = lambda bits: F.shiftrightunsigned("shuffled", 64 - bits) if bits else F.lit(0).cast("long")
 
-    sizes = rows.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
-    by_source = {r.source: r.size for r in sizes.groupBy("source").agg(F.sum("part_size").alias("size")).collect()}
+    sizes = rows.groupBy("source", part(PART_BITS).alias("part")).agg(F.sum("size").alias("size"))
+    by_source = {r.source: r.size for r in sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     weights = {s: n / sum(by_source.values()) if weights is None else weights.get(s, 0.0)
                for s, n in by_source.items()}
     period = _period_table(docs.sparkSession, slots_of(weights) if weights else {})
 
+    bits = max(0, min(PART_BITS, ALL_PARTS_BITS - len(weights).bit_length()))
+    sizes = sizes.groupBy("source", F.shiftright("part", PART_BITS - bits).alias("part")).agg(F.sum("size").alias("part_size"))
     before = F.coalesce(F.sum("part_size").over(
         W.partitionBy("source").orderBy("part").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
-    offsets = sizes.select(F.col("source").alias("source_"), F.col("part").alias("part_"), before.alias("offset"))
-    inside = F.sum("size").over(W.partitionBy("source", "part").orderBy("shuffled")
-                                .rowsBetween(W.unboundedPreceding, W.currentRow)) - F.col("size")
-    placed = (rows.withColumn("inside", inside)
+    offsets = F.broadcast(sizes.select(F.col("source").alias("source_"), F.col("part").alias("part_"), "part_size", before.alias("offset")))
+    inside = F.shiftrightunsigned(F.shiftleft("shuffled", bits), 1) / float(1 << 63)
+    placed = (rows.withColumn("part", part(bits))
               .join(offsets, F.col("source").eqNullSafe(F.col("source_")) & (F.col("part") == F.col("part_")))
-              .withColumn("begin", F.col("offset") + F.col("inside"))
-              .withColumn("block", F.floor(F.col("begin") / block_chars)))
+              .withColumn("block", F.floor((F.col("offset") + inside * F.col("part_size")) / block_chars)))
     slots = F.broadcast(period)  # at most PERIOD rows, or four for each source
     same = F.col("source").eqNullSafe(F.col("mix_source")) & (F.expr("block % per_period") == F.col("nth"))
     turn = F.expr("block div per_period") * max(PERIOD, 4 * len(weights)) + F.col("at")
-    return placed.join(slots, same).select("row.*", turn.alias(slot), (F.col("begin") % block_chars).alias(place))
+    return placed.join(slots, same).select("row.*", turn.alias(slot), F.col("shuffled").alias(place))
 
 
 def interleave(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
