@@ -7,6 +7,7 @@ character.  White space inside fields is kept on both read and write.
 
 from __future__ import annotations
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,19 +67,20 @@ def csv_scan_any_encoding(spark: SparkSession, paths: str | list[str],
 
     One pass over the raw bytes classifies every file; the file list (not
     the data) comes back to the driver, and each encoding group is read by
-    one distributed CSV scan.  Rows carry their ``source_file``.
+    one distributed CSV scan.  Rows carry their ``source_file``.  Empty files
+    have no rows.
     """
     groups = {True: [], False: []}
     for row in file_encodings(spark, paths).collect():
-        # File names come back as encoded URIs; a path is read as plain text.
-        groups[bool(row["utf8"])].append(unquote(row["file"]))
+        # File names come back as encoded URIs; a path is read as plain text in which some signs are patterns.
+        groups[bool(row["utf8"])].append(re.sub(r"([\\*?{}\[\]])", r"\\\1", unquote(row["file"])))
     parts = []
     for is_utf8, files in groups.items():
         if files:
             df = csv_scan(spark, files, schema, multiline=True,
                           encoding="UTF-8" if is_utf8 else "ISO-8859-1")
             parts.append(df.withColumn("source_file", F.input_file_name()))
-    out = parts[0]
+    out = parts[0] if parts else spark.createDataFrame([], StructType([*schema]).add("source_file", "string"))
     for p in parts[1:]:
         out = out.unionByName(p)
     first = schema.fieldNames()[0]

@@ -236,6 +236,21 @@ def test_encoding_detection_reads_latin1_and_bom(spark):
     assert by_file == {"utf8.csv": expect, "bom.csv": expect, "latin1.csv": expect}
 
 
+def test_csv_files_with_signs_in_their_names_and_empty_files(spark):
+    from orderlake.sources.csv import csv_scan_any_encoding
+    schema = feed("category_translation").schema
+    folder, empty = fresh(), fresh()
+    for name in ("feed[1].csv", "feed 1 {a}*?.csv", "100%.csv"):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write("local,english\nmóveis,furniture\n".encode("latin-1"))
+    for where in (folder, empty):
+        open(os.path.join(where, "none.csv"), "wb").close()
+    found = csv_scan_any_encoding(spark, folder, schema).collect()
+    assert [tuple(r)[:2] for r in found] == [("móveis", "furniture")] * 3
+    nothing = csv_scan_any_encoding(spark, empty, schema)
+    assert nothing.count() == 0 and nothing.columns == [*schema.names, "source_file"]
+
+
 def test_sample_rows_keep_copies(spark):
     from orderlake.operators.profile import sample_rows
     df = spark.createDataFrame([("b",), ("a",), ("a",), ("c",), ("d",), ("e",), ("f",)], "k string")
