@@ -14,9 +14,9 @@ sketches: first only the nearest members are verified, then, for classes that
 are still apart, every member that may be similar.
 
 Texts made from one template crowd into bands without ever joining a group.
-Members of such bands are compared only if they share one of their rarest
-runs, which similar sets must.  A template's own runs are common, so the work
-grows with the number of texts and not with its square.
+From crowded bands, members leave that have too many runs of their own to be
+as similar as required to any other.  So the work on such texts grows with
+their number and not with its square.
 """
 
 from __future__ import annotations
@@ -47,8 +47,8 @@ ASKED, BLOCK = 512, 4096
 # Members of a block that are verified for each undecided class before all others.
 NEAREST = 2
 
-# Undecided members from which on a band counts as crowded, and counters for how common a run is.
-CROWD, COUNTERS = 256, 1 << 20
+# Undecided members from which on a band counts as crowded.
+CROWD = 256
 
 # More registers, of which one byte each is kept, for classes that share a band: they settle most pairs just below
 # the required similarity without their full sets.
@@ -165,8 +165,7 @@ def finely_similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _undecided_pairs(batches, nearest: int | None = None):
     """Pairs within blocks that may be similar; rows come sorted by block.
 
-    A pair that shares several bands is given out for the first of them only;
-    blocks without a band number may give out a pair several times.
+    A pair that shares several bands is given out for the first of them only.
     nearest: give out only so many for each undecided class and block.
     """
     def pairs(block):
@@ -183,9 +182,8 @@ def _undecided_pairs(batches, nearest: int | None = None):
             stay = ((group[a] != group[b]) & (column("main")[b] | (node[a] > node[b]))
                     & (100 * np.minimum(n[a], n[b]) >= PERCENT * np.maximum(n[a], n[b])))
             a, b = a[stay], b[stay]
-            if number >= 0:
-                first = (bands[a] == bands[b]).argmax(axis=1) == number
-                a, b = a[first], b[first]
+            first = (bands[a] == bands[b]).argmax(axis=1) == number
+            a, b = a[first], b[first]
             likely = likely_similar(sketch[a], sketch[b], n[a].astype(float), n[b].astype(float))
             a, b = a[likely], b[likely]
             likely = finely_similar(fine[a], fine[b])
@@ -264,48 +262,23 @@ def _blocks(placed: DataFrame, bands: DataFrame, sets: DataFrame) -> DataFrame:
             .repartition(*key).sortWithinPartitions(*key))
 
 
-def _undecided(placed: DataFrame, bands: DataFrame, sets: DataFrame, nearest: int | None) -> DataFrame:
-    """Pairs (a, b) of members of a band, not in one group yet, that may be similar."""
-    bands = bands.select("band", "members", "main", F.col("main.size").alias("main_size"))
-    return _blocks(placed, bands, sets).mapInArrow(partial(_undecided_pairs, nearest=nearest), "a long, b long")
+def _without_loners(members: DataFrame, groups: DataFrame | None, sets: DataFrame, store: Store) -> DataFrame:
+    """members without those of crowded bands that are similar to no other member of such a band.
 
-
-def _common_runs(sets: DataFrame) -> np.ndarray:
-    """How many of the sets' runs fall on each of COUNTERS counters."""
-    def count(batches):
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            total += np.bincount(batch.column("shingles").flatten().to_numpy() & (COUNTERS - 1), minlength=COUNTERS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
-
-    table = sets.select("shingles").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    common = np.zeros(COUNTERS, np.int64)
-    common[table["counter"].to_numpy()] = table["n"].to_numpy()
-    return common
-
-
-def _rare_members(sets: DataFrame) -> DataFrame:
-    """The sets (node, shingles) as members of "bands" that are their rarest runs.
-
-    With the runs of all sets in one order, two sets as similar as required share
-    one of the first n - PERCENT % of n + 1, whatever the order is.  Rare runs
-    come first, so that few others share them.
+    A run that only one set has cannot be shared.  A set with more such runs than
+    the required similarity leaves room for has no partner, whatever the others are.
     """
-    common = _common_runs(sets)
-
-    def rarest(batches):
-        for batch in batches:
-            runs = batch.column("shingles")
-            bounds = np.concatenate([[0], np.cumsum(runs.value_lengths().to_numpy())])
-            runs, sizes, owner = runs.flatten().to_numpy(), np.diff(bounds), words.owners(bounds)
-            order = np.lexsort((runs, common[runs & (COUNTERS - 1)], owner))
-            first = np.arange(len(runs)) - bounds[owner] <= (sizes - -(-sizes * PERCENT // 100))[owner]
-            of = owner[first]
-            yield pa.RecordBatch.from_arrays([pa.array(runs[order][first]), pa.array(np.full(len(of), -1, np.int32)),
-                                              batch.column("node").take(pa.array(of)), pa.array(sizes[of])],
-                                             names=["band", "number", "node", "n"])
-    return sets.select("node", "shingles").mapInArrow(rarest, "band long, number int, node long, n long")
+    _, bands = _split_bands(members, groups, TURNS)
+    crowded = store.keep(bands.filter(F.col("members") - F.col("main.size") > CROWD).select("band"), "crowded")
+    if crowded.isEmpty():
+        return members
+    crowd = members.join(crowded, "band").select("band", "node")
+    runs = sets.join(crowd.select("node"), "node", "left_semi").select("node", F.explode("shingles").alias("run"))
+    own = (runs.groupBy("run").agg(F.count("*").alias("sets"), F.min("node").alias("node")).filter("sets = 1")
+           .groupBy("node").agg(F.count("*").alias("own")))
+    loners = (own.join(sets.select("node", F.size("shingles").alias("n")), "node")
+              .filter(100 * (F.col("n") - F.col("own")) < PERCENT * F.col("n")).select("node"))
+    return store.keep(members.join(crowd.join(loners, "node"), ["band", "node"], "left_anti"), "company")
 
 
 def _joined(groups: DataFrame | None, links: DataFrame, store: Store, name: str) -> DataFrame:
@@ -353,17 +326,11 @@ def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                  .select("a", F.explode(F.slice("pivots", 1, PAIRS)["node"]).alias("b")))
         groups = _joined(groups, _confirm(pairs, sets), store, f"groups-{turn}")
 
-    crowded = F.col("members") - F.col("main.size") > CROWD
-    placed, bands = _split_bands(members, groups, TURNS)
-    bands = store.keep(bands, "bands")
-    crowd = store.keep(placed.join(bands.filter(crowded).select("band"), "band").select("node").distinct(), "crowd")
-    rare = store.keep(_rare_members(sets.join(crowd, "node", "left_semi")), "rare") if not crowd.isEmpty() else None
+    members = _without_loners(members, groups, sets, store)
     for turn, nearest in enumerate((NEAREST, None), TURNS):
-        if turn > TURNS:
-            placed, bands = _split_bands(members, groups, turn)
-        pairs = _undecided(placed, bands.filter(~crowded), sets, nearest)
-        if rare is not None:
-            pairs = pairs.union(_undecided(*_split_bands(rare, groups, turn), sets, nearest)).distinct()
+        placed, bands = _split_bands(members, groups, turn)
+        bands = bands.select("band", "members", "main", F.col("main.size").alias("main_size"))
+        pairs = _blocks(placed, bands, sets).mapInArrow(partial(_undecided_pairs, nearest=nearest), "a long, b long")
         groups = _joined(groups, _confirm(pairs, sets), store, f"groups-{turn}")
 
     placed = (classes.join(groups, "node", "left")
