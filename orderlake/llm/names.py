@@ -4,7 +4,9 @@ Reading starts where a name could be: at capitalised words in a row, and at
 cues such as titles, greetings and words for streets.  The field sees each
 word there as a kind (given name, initial, street word, any capitalised word)
 and small words as themselves, so it carries over to names it never saw.
-Capitalised words alone are no name; a known given name or a cue makes one.
+Capitalised words alone are no name; what people do or what is done with them
+("asked", "lives in") makes one of any two, and so does a known given name,
+unless a word for a thing follows it.
 """
 
 from __future__ import annotations
@@ -48,7 +50,14 @@ STREET_END = ("straße", "strasse", "gasse", "allee", "weg", "platz", "damm")
 # What is often called after a person.
 THINGS = frozenset("""university college school hospital station park lake river bridge airport island museum award prize church
     cathedral library hall stadium tower foundation institute center centre company inc ltd gmbh theorem day cup bay mountain
-    county city house hotel union license""".split())
+    county city house hotel union license service services support team department office desk store shop group bank press news
+    value language method function model network layer filter test error rule set list table code data file system server library
+    plus pro phone period game show party club league act street journal""".split())
+# How words for things end, in several languages; few family names do.
+THING_END = ("ing", "tion", "sion", "ment", "age", "ity", "ness", "ware", "izer", "iser", "ance", "ence", "ism", "logy", "ics", "heit",
+             "keit", "ung", "ción", "dad")
+# Capitalised at the start of a sentence, these still say what follows.
+CUES = frozenset("dear regards sincerely name address the in on by der die das le la el contact ask call tell email thank meet".split())
 
 UPPER = "".join(re.escape(chr(c)) for c in range(0x530) if chr(c).isupper())
 PLACE = re.compile(
@@ -58,10 +67,11 @@ PLACE = re.compile(
 WORD = re.compile(r"\w+|[^\w \t]")
 
 # Sentences made up for training: N is a name, G a given name, L a family name that a cue makes known, T a title,
-# S a street with its number, R one without, X capitalised words that are neither, W one such word.
+# S a street with its number, R one without, X capitalised words that are neither, W one such word,
+# O a thing or an office.
 PATTERNS = """
 My name is N and I live in W.|My name is G.|my name is L L , I am new here|Her name is G , not W.|I met N in W last year.
-Please contact N for details.|Please contact X for details.|N wrote to us on W.|X wrote to us on W.|Yesterday N and N came to X.
+Please contact N for details.|Please contact O for details.|N wrote to us on W.|O wrote to us on W.|Yesterday N and N came to X.
 Dear N ,|Dear T L ,|Dear G ,|Dear X ,|Best regards, N|Kind regards , L L|Regards, N|Sincerely, L L|Signed by N , X|T L will see you now.
 T L L was there.|We asked T N about it.|The patient , N , was born in W.|Name: L L|Name: N|name : N , phone :|by N|by X
 Ich heiße N und wohne in W.|Ich heiße L L.|Herr L kommt aus W.|Frau N hat W gekauft.|Me llamo L L y vivo en W.|Me llamo N|Je m'appelle N.
@@ -75,9 +85,15 @@ In 2019 X sold 12 W.|On 5 W 2020 X opened.|12 W W were sold.|The way to X.|W Str
 the book of N is new|N , N and N agreed.|- N|N (W)|" I know , " said N .|said X .|thanks to N !|thanks to X !|call N today|I am N from W
 T L called.|T L saw the W.|I spoke to T L and T L.|T L and T L left|ask T L or T L|W. W abcde abcde.|abcde abcde. W. W abcde , abcde W.
 abcde. W. abcde|W abcde abcde. W abcde , abcde. W|abcde W W abcde abcde|W abcde W. W. W abcde|abcde abcde N abcde abcde|N abcde abcde , abcde
+Contact L L today.|contact L L at W|Contact O today.|contact O at W|Ask L L about it.|Ask O about it.|ask L L|Call L L now.|Call O now.|Tell L L that
+L L lives in W.|L L lives near X.|L L works at the O.|L L works at the abcde.|L L said abcde.|L L said that W abcde.
+Licensed under CC BY 4 . 0|Licensed under CC BY - CC 4 . 0|under CC BY - CC 4 . 0 abcde|the CC W abcde|CC W W abcde|W W was abcde.|W W was abcde abcde W.|W W works for abcde.|W W works in abcde abcde.|O works in W.|L L was born in W.|L L , who lives in W , left|I met L L in W.
+I met L L yesterday.|we spoke to L L about it|we spoke to O about it|L L told us that|O told us that|Email L L today.|Email O today.|my friend L L
+my colleague L L said|my wife L L and I|Thank L L for it.|G O is abcde.|Use G O here.|the G O abcde|We use G O in X.|a G O abcde|G O|with G O and G O
+G O abcde abcde|abcde G O abcde|abcde abcde G O.|apply G O to the abcde|in G O , abcde|The G O is abcde|G O lives in W|O lives in W
 abcde abcde. A. W abcde abcde|abcde. A. W , abcde abcde.|W. A. W. A. W abcde|abcde B. W abcde|W W. A. W abcde
 """.strip().replace("\n", "|").split("|")
-PARTS = re.compile(r"\b[NGLTSRXW]\b|'s|\w+|[^\w \t]")
+PARTS = re.compile(r"\b[NGLTSRXWO]\b|'s|\w+|[^\w \t]")
 # Small words that the patterns teach the use of; all others are alike.
 SMALL = frozenset(word for pattern in PATTERNS for word in PARTS.findall(pattern) if word.islower()) - {"abcde"}
 
@@ -96,8 +112,12 @@ def _kind(word: str) -> str:
             return name
     if low.endswith(STREET_END) and len(low) > 6:
         return "D"
-    if low in ("dear", "regards", "sincerely", "name", "address", "the", "in", "on", "by", "der", "die", "das", "le", "la", "el"):
+    if len(word) > 1 and word.isupper():
+        return "C"
+    if low in CUES:
         return f"A{low}"
+    if low.endswith(THING_END) and len(low) > 5:
+        return "X"
     return "I" if len(word) == 1 else "A"
 
 
@@ -151,6 +171,8 @@ def _examples(times: int = 12) -> list[tuple[list[str], list[int]]]:
                                                           [draw.choice(given).title(), plain(), draw.choice(things).title()]])
                 if pattern.find("G X") >= 0:
                     new = [draw.choice(things).title()]
+            elif part == "O":
+                new = [draw.choice(things).title()] if "G O" in pattern else [plain(), draw.choice(things).title()]
             elif part == "W":
                 new = [plain()]
             else:
