@@ -55,8 +55,8 @@ def known_at_purchase(f: dict[str, DataFrame]) -> DataFrame:
         "is_late_delivery", *(F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in INPUTS))
 
 
-def learn_lateness(orders: DataFrame, cutoff: datetime) -> PipelineModel:
-    """A logistic model of lateness, from what was known at the cutoff.
+def learn_lateness(orders: DataFrame, cutoff: datetime, path: str | None = None) -> PipelineModel:
+    """Store a logistic model of lateness, learned from what was known at the cutoff, and return it.
 
     It learns from orders that had been delivered by then and were due by then.  Leaving out those
     due later keeps the early ones among them from making deliveries look better than they are.
@@ -68,7 +68,11 @@ def learn_lateness(orders: DataFrame, cutoff: datetime) -> PipelineModel:
     prior = orders.sparkSession.range(2).select(F.col("id").cast("double").alias("late"), *(F.lit(0.0).alias(c) for c in INPUTS))
     rows = past.select(F.col("is_late_delivery").cast("double").alias("late"), *INPUTS).unionByName(prior)
     model = LogisticRegression(featuresCol="inputs", labelCol="late", regParam=1e-4, maxIter=50)
-    return Pipeline(stages=[VectorAssembler(inputCols=INPUTS, outputCol="inputs"), model]).fit(rows)
+    path = path or fresh_dir(orders.sparkSession, "late_delivery_model")
+    Pipeline(stages=[VectorAssembler(inputCols=INPUTS, outputCol="inputs"), model]).fit(rows).write().overwrite().save(path)
+    # A model fresh from training holds on to its session, which cannot be sent to tasks once a
+    # query in it has been observed; the stored model holds only what was learned.
+    return PipelineModel.load(path)
 
 
 def forecast_lateness(orders: DataFrame, model: PipelineModel, cutoff: datetime, run_ts: datetime) -> DataFrame:
@@ -86,6 +90,5 @@ def ads_late_delivery_forecast(spark: SparkSession, raw_dir: str, out_dir: str |
     """Learn and store the model of late deliveries, and build and write the forecast."""
     out = out_dir or fresh_dir(spark, "forecast")
     orders = known_at_purchase(read_feeds(spark, raw_dir, FORECAST_FEEDS))
-    model = learn_lateness(orders, cutoff)
-    model.write().overwrite().save(f"{out}/models/late_delivery")
+    model = learn_lateness(orders, cutoff, f"{out}/models/late_delivery")
     return write_table(forecast_lateness(orders, model, cutoff, run_ts), out, "ads", "ads_late_delivery_forecast", run_ts.strftime("%Y-%m-%d"))

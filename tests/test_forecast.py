@@ -7,6 +7,8 @@ from datetime import datetime
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from orderlake.plans import forecast
 from orderlake.schemas import feed
@@ -72,3 +74,12 @@ def test_outcomes_after_the_cutoff_and_own_steps_change_nothing(spark):
         model = forecast.learn_lateness(orders, forecast.CUTOFF)
         chances += [r.late_probability for r in forecast.forecast_lateness(orders, model, forecast.CUTOFF, RUN).collect()]
     assert len(chances) == 2 and chances[0] == pytest.approx(chances[1], abs=1e-9) and 0 < chances[0] < 1
+
+
+def test_forecast_in_a_session_with_observed_queries(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    orders = orders_of(spark, [order("a", "2023-01-01 00:00:00", "2023-01-09 00:00:00")])
+    found = forecast.forecast_lateness(orders, forecast.learn_lateness(orders, forecast.CUTOFF), forecast.CUTOFF, RUN)
+    assert [r.order_id for r in found.collect()] == ["a"]
