@@ -15,17 +15,31 @@ from orderlake.functions import (MONEY, calendar_days, elapsed_days, flag, has_t
                                  ratio)
 
 
+def item_lines(items: DataFrame, copies: bool = True) -> DataFrame:
+    """Distinct raw items, with hashes in place of the product and seller ids, which are only counted.
+
+    Rows are dealt out by order in blocks of a hundred items.  So most orders lie whole in one
+    task, where ``item_rollup`` leaves one row of each to shuffle, and a huge order is still spread.
+    Items without ``copies`` stay where they are.
+    """
+    hashed = lambda c: F.when(F.col(c).isNotNull(), F.xxhash64(c))
+    lines = items.withColumns({c: hashed(c) for c in ("product_id", "seller_id")})
+    if not copies:
+        return lines
+    return lines.withColumn("block", F.expr("order_item_id div 100")).repartition("order_id", "block").distinct().drop("block")
+
+
 def item_rollup(items: DataFrame) -> DataFrame:
     """Item rows, distinct products and sellers, price and freight sums per order.
 
-    Expects staged items (cents).  The two distinct counts are planned by
-    Catalyst as an expand plus two-level aggregation, which stays balanced
-    even when one order holds many distinct products.
+    Expects staged items (cents).  Distinct ids are gathered per order, inside each task
+    first, so items are not shuffled once per count.
     """
+    distinct = lambda c: F.size(F.collect_set(c)).cast("bigint")
     return items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("order_item_count"),
-        F.count_distinct("product_id").alias("product_count"),
-        F.count_distinct("seller_id").alias("seller_count"),
+        distinct("product_id").alias("product_count"),
+        distinct("seller_id").alias("seller_count"),
         F.sum("price").cast(MONEY).alias("total_product_amount"),
         F.sum("freight_value").cast(MONEY).alias("total_freight_amount"))
 
@@ -68,11 +82,12 @@ def main_payment_type(payments: DataFrame) -> DataFrame:
 def review_lines(reviews: DataFrame) -> DataFrame:
     """Distinct raw reviews, with a flag and a row hash in place of their texts.
 
-    The texts are looked at before copies are removed, so no shuffle carries them.
+    The texts are looked at before copies are removed, so no shuffle carries them, nor the
+    review ids, which are only counted.
     """
     commented = flag(has_text("review_comment_title") | has_text("review_comment_message"))
     return reviews.select(
-        "review_id", "order_id", F.col("review_score").cast("int").alias("review_score"),
+        "order_id", F.col("review_id").isNotNull().alias("has_id"), F.col("review_score").cast("int").alias("review_score"),
         commented.alias("commented"), F.xxhash64(*reviews.columns).alias("row_hash")).distinct()
 
 
@@ -84,7 +99,7 @@ def review_rollup(reviews: DataFrame) -> DataFrame:
     agg = reviews.groupBy("order_id").agg(
         F.sum("review_score").alias("score_sum"),
         F.count("review_score").alias("score_n"),
-        F.count("review_id").alias("review_count"),
+        F.count_if("has_id").alias("review_count"),
         F.max("commented").alias("has_review_comment"))
     return agg.select(
         "order_id",

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import (MONEY, date_key, flag, month_key, parse_ts, ratio,
                                  to_cents, with_audit)
-from orderlake.operators.rollups import (delivery_metrics, item_rollup, payment_rollup,
-                                         review_lines, review_rollup)
+from orderlake.operators.rollups import (delivery_metrics, item_lines, item_rollup,
+                                         payment_rollup, review_lines, review_rollup)
 from orderlake.operators.staging import (stg_customers, stg_order_items,
                                          stg_order_payments, stg_orders)
 from orderlake.operators.windows import (moving_average, period_change, period_growth,
@@ -65,21 +65,24 @@ def order_lines(orders: DataFrame, calendar: bool = False) -> DataFrame:
 
 def order_detail(orders: DataFrame, customers: DataFrame, items: DataFrame,
                  payments: DataFrame, reviews: DataFrame, run_ts: datetime | None = None,
-                 calendar: bool = False) -> DataFrame:
+                 calendar: bool = False, copies: bool = True) -> DataFrame:
     """One row per distinct order, any status, with buyer and rollup columns.
 
     Exact copy rows of every feed count once.  Orders without items,
     payments or reviews get zeros, 'unknown' and a NULL score.  With
-    ``run_ts`` the table ends with ``dwd_loaded_at`` and ``dt``.
+    ``run_ts`` the table ends with ``dwd_loaded_at`` and ``dt``.  Without
+    ``copies``, items and payments are known to be distinct.
     """
     # Rows of one buyer record are copies; grouping by its key leaves them dealt out for the join.
     buyers = stg_customers(customers).drop("customer_zip_code_prefix").dropDuplicates(["customer_id"])
-    item_totals = item_rollup(stg_order_items(items.distinct()))
-    pay_totals = payment_rollup(stg_order_payments(payments.distinct()))
+    item_totals = item_rollup(stg_order_items(item_lines(items, copies)))
+    # The first step of the payment rollup groups by these two, so copies are removed along the way.
+    paid = payments.repartition("order_id", "payment_type").distinct() if copies else payments
+    pay_totals = payment_rollup(stg_order_payments(paid))
     review_totals = review_rollup(review_lines(reviews))
-    # Buyers join on customer_id first, so the wide result is never re-shuffled;
-    # the three rollups then meet the orders on order_id.
-    joined = (order_lines(orders, calendar).join(buyers, "customer_id", "left")
+    # Orders are dealt out by buyer record once, to remove copies and to join the buyers;
+    # the three rollups then meet them on order_id.
+    joined = (order_lines(orders.repartition("customer_id"), calendar).join(buyers, "customer_id", "left")
               .join(item_totals, "order_id", "left")
               .join(pay_totals, "order_id", "left")
               .join(review_totals, "order_id", "left"))

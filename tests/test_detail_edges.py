@@ -7,6 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.operators import rollups
+from orderlake.operators.staging import stg_order_items
 from orderlake.plans import detail, reports
 from orderlake.schemas import feed
 
@@ -172,3 +174,19 @@ def test_hot_order_is_pre_aggregated_before_the_shuffle(spark):
     assert d.count() == 3001
     plan = rollup._jdf.queryExecution().executedPlan().toString()
     assert "partial_" in plan or "HashAggregate(keys=[order_id" in plan
+
+
+def test_items_are_counted_without_a_shuffle_for_each_count(spark):
+    # A huge order lies in several blocks of items; copies and unknown ids count as before.
+    rows = [("o1", i, f"p{i % 70}" if i % 7 else None, f"s{i % 3}", None, 1.0, 0.5) for i in range(350)]
+    rollup = rollups.item_rollup(stg_order_items(rollups.item_lines(raw(spark, "order_items", rows + rows[:40] + [("o2", None, "p", None, None, 2.0, 1.0)]))))
+    assert {r["order_id"]: tuple(r)[1:4] for r in rollup.collect()} == {"o1": (350, 60, 3), "o2": (1, 1, 0)}
+    plan = build(spark, [order("o1")], items=rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
+
+
+def test_rows_known_to_be_distinct_give_the_same_detail(spark):
+    tables = [raw(spark, "orders", [order("o1")]), raw(spark, "customers", [("c-o1", "u", "01037", "são paulo", "SP")]),
+              raw(spark, "order_items", [("o1", 1, "p", "s", None, 3.0, 1.0), ("o1", 2, "p", "t", None, 3.0, 1.0)]),
+              raw(spark, "order_payments", [("o1", 1, "voucher", 1, 2.0), ("o1", 2, "voucher", 1, 2.0)]), raw(spark, "order_reviews", [])]
+    assert detail.order_detail(*tables, copies=False).collect() == detail.order_detail(*tables).collect()
