@@ -86,15 +86,17 @@ def stored_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _file_rows(delivered: DataFrame, name: str, months: DataFrame, read: set[str | None], out_dir: str) -> DataFrame:
     """Add delivered rows of a feed to the stored ones; returns all rows of the orders in ``months``."""
-    schema, path = feed(name).schema, f"{out_dir}/ods/{feed(name).ods_name}"
-    stored = (_read(delivered.sparkSession, path, StructType([*schema]).add("purchase_month", StringType()))
-              .filter(_among("purchase_month", read)).join(months, "order_id", "left_semi").select(*schema.names, "purchase_month"))
-    rows = stored.drop("purchase_month").unionByName(delivered.select(*schema.names)).distinct()
+    names, path = feed(name).schema.names, f"{out_dir}/ods/{feed(name).ods_name}"
+    stored = (_read(delivered.sparkSession, path, StructType([*feed(name).schema]).add("purchase_month", StringType()))
+              .filter(_among("purchase_month", read)).select(*names, F.struct("purchase_month").alias("stored")))
     # Rows whose order has come or moved since are filed again under its month.
-    filed = rows.join(months, "order_id").select(*stored.columns).checkpoint()
-    (filed.subtract(stored).hint("rebalance", "purchase_month")
+    filed = F.col("stored").isNotNull() & F.col("stored.purchase_month").eqNullSafe(F.col("purchase_month"))
+    # The months deal rows out by order, which also brings copies together.
+    rows = (stored.unionByName(delivered.select(*names), allowMissingColumns=True).join(months, "order_id")
+            .groupBy(*names, "purchase_month").agg(F.max(filed).alias("filed")).checkpoint())
+    (rows.filter("NOT filed").drop("filed").hint("rebalance", "purchase_month")
      .write.mode("append").partitionBy("purchase_month").parquet(path))
-    return filed.drop("purchase_month")
+    return rows.select(*names)
 
 
 def merge_delivery(spark: SparkSession, delivery: dict[str, DataFrame], out_dir: str, run_ts: datetime) -> DataFrame:
@@ -112,11 +114,12 @@ def merge_delivery(spark: SparkSession, delivery: dict[str, DataFrame], out_dir:
     touched = orders.select("order_id")
     for name in ORDER_ROWS:
         touched = touched.unionByName(delivery[name].select("order_id"))
+    touched = touched.distinct().checkpoint()
     earlier = detail.join(touched, "order_id", "left_semi").checkpoint()
     orders = orders.unionByName(_as_delivered(earlier.join(orders, "order_id", "left_anti")))
 
     month = month_key(parse_ts("order_purchase_timestamp")).alias("purchase_month")
-    months = touched.distinct().join(orders.select("order_id", month), "order_id", "left").checkpoint()
+    months = touched.join(orders.select("order_id", month), "order_id", "left").checkpoint()
     read = {None} | _values(months, "purchase_month") | _values(earlier, "purchase_month")
     rows = [_file_rows(delivery[name], name, months, read, out_dir) for name in ORDER_ROWS]
 
@@ -124,7 +127,7 @@ def merge_delivery(spark: SparkSession, delivery: dict[str, DataFrame], out_dir:
         earlier.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
         .join(delivery["customers"], "customer_id", "left_anti"), allowMissingColumns=True)
     row = F.struct(*ORDER_DETAIL_COLUMNS)
-    changes = (order_detail(orders, buyers, *rows, run_ts=run_ts).withColumn("row", row)
+    changes = (order_detail(orders, buyers, *rows, run_ts=run_ts, copies=False).withColumn("row", row)
                .join(earlier.select("order_id", row.alias("earlier")), "order_id", "left")
                .filter(~F.col("row").eqNullSafe(F.col("earlier"))).drop("row").checkpoint())
 
