@@ -26,6 +26,11 @@ RFM_COLUMNS = ["customer_unique_id", "recency", "frequency", "monetary", "r_scor
                "f_score", "m_score", "rfm_score", "rfm_cell", "segment"]
 
 
+# Columns of the order detail that buyer scores and the state summary are made of.
+MART_INPUTS = ["order_id", "customer_unique_id", "customer_state", "order_status", "order_purchase_timestamp",
+               "total_payment_amount", "average_review_score", "delivery_days", "is_delivered", "is_late_delivery"]
+
+
 def is_valid_status(status_col: str = "order_status"):
     """Normalised status not cancelled or unavailable ('' counts as valid)."""
     return ~F.col(status_col).isin(*INVALID_STATUSES)
@@ -125,7 +130,8 @@ def valid_order_items_by_category(orders: DataFrame, items: DataFrame, products:
     # only two of their columns are read and nothing wide is shuffled.
     valid_ids = (orders.select("order_id", normalize_status("order_status").alias("order_status"))
                  .filter(is_valid_status()).select("order_id"))
-    kept = items.distinct().join(valid_ids, "order_id", "left_semi")
+    # Copies are removed after it, where they already lie in one task.
+    kept = items.join(valid_ids, "order_id", "left_semi").distinct()
     prods = products.select("product_id", "product_category_name").distinct()
     names = translation.select("product_category_name", "product_category_name_english").distinct()
     labelled = (kept.join(prods, "product_id", "left")

@@ -296,8 +296,8 @@ def stg_category_translation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def item_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Items, distinct products and sellers, price and freight per order."""
-    items = staging.stg_order_items(read_feed(spark, raw_dir, "order_items").distinct())
-    return rollups.item_rollup(items)
+    items = rollups.item_lines(read_feed(spark, raw_dir, "order_items"))
+    return rollups.item_rollup(staging.stg_order_items(items))
 
 
 def payment_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -739,9 +739,9 @@ def reconcile_analysis_marts(spark: SparkSession, raw_dir: str, out_dir: str | N
     landed = _landed_feeds(spark, f"{out}/ods", _dt(run_ts), names)
 
     def build(feeds, side):
-        # Each build writes its detail once; the three marts read it back.
-        dwd = write_table(core_detail(spark, raw_dir, run_ts, feeds=feeds), f"{out}/{side}", "dwd",
-                          "dwd_order_detail", _dt(run_ts))
+        # Each build writes what the marts need of its detail once, and they read it back.
+        dwd = write_table(core_detail(spark, raw_dir, run_ts, feeds=feeds).select(*analysis.MART_INPUTS),
+                          f"{out}/{side}", "dwd", "dwd_order_detail", _dt(run_ts))
         return (analysis.customer_rfm(dwd), analysis.category_rank(_labelled_items(spark, raw_dir, feeds)),
                 analysis.state_summary(dwd))
     metrics = [Metric("rfm__customer_count", 0.0, "rfm"), Metric("rfm__total_monetary", 1.0, "rfm"),
