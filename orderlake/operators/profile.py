@@ -23,7 +23,7 @@ def _missing(df: DataFrame, c: str) -> Column:
 
 
 def _row_text(df: DataFrame, cols) -> Column:
-    """Exact text of a row's values (NULL fields left out), for grouping copies.
+    """MD5 digest of the exact text of a row's values (NULL fields left out), for grouping copies.
 
     Doubles get ``+ 0.0`` so -0.0 and 0.0 serialise alike, as grouping treats them.
     """
@@ -33,14 +33,14 @@ def _row_text(df: DataFrame, cols) -> Column:
         if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
             col = col + F.lit(0.0)
         fields.append(col.alias(c))
-    return F.to_json(F.struct(*fields))
+    return F.unhex(F.md5(F.to_json(F.struct(*fields))))
 
 
 def table_profiles(tables: dict[str, tuple[DataFrame, tuple[str, ...]]]) -> DataFrame:
     """Per table: rows, columns, and surplus copy rows in full and by key (NULLs equal).
 
-    Every row contributes its full text and its key text to one stream;
-    grouping that stream by (table, kind, text) and then by (table, kind)
+    Every row contributes digests of its full text and its key text to one stream;
+    grouping that stream by (table, kind, digest) and then by (table, kind)
     gives rows minus distinct rows for every table in one job.  With no key
     the key count is NULL.
     """
@@ -48,13 +48,13 @@ def table_profiles(tables: dict[str, tuple[DataFrame, tuple[str, ...]]]) -> Data
     parts = None
     for t, name in enumerate(names):
         df, key = tables[name]
-        kinds = [F.struct(F.lit("full").alias("kind"), _row_text(df, df.columns).alias("txt"))]
+        kinds = [F.struct(F.lit("full").alias("kind"), _row_text(df, df.columns).alias("digest"))]
         if key:
-            kinds.append(F.struct(F.lit("key").alias("kind"), _row_text(df, key).alias("txt")))
+            kinds.append(F.struct(F.lit("key").alias("kind"), _row_text(df, key).alias("digest")))
         part = df.select(F.lit(t).alias("t"), F.explode(F.array(*kinds)).alias("e")).select(
-            "t", "e.kind", "e.txt")
+            "t", "e.kind", "e.digest")
         parts = part if parts is None else parts.unionByName(part)
-    counts = (parts.groupBy("t", "kind", "txt").agg(F.count(F.lit(1)).alias("n"))
+    counts = (parts.groupBy("t", "kind", "digest").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("t").agg(
                   F.sum(F.when(F.col("kind") == "full", F.col("n"))).alias("row_count"),
                   F.sum(F.when(F.col("kind") == "full", F.col("n") - 1)).alias("full_dups"),

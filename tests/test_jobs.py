@@ -10,8 +10,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.operators import profile as prof
 from orderlake.operators.quality import check_summary
-from orderlake.plans import jobs, quality_suite
+from orderlake.plans import analysis, jobs, quality_suite
 from orderlake.schemas import feed
 from orderlake.sources.csv import csv_export, csv_scan
 from orderlake.sources.feeds import read_feed
@@ -340,3 +341,18 @@ def test_command_line_runs_a_job(small):
     assert proc.returncode == 0, proc.stderr[-2000:]
     assert "Customer RFM Segmentation" in proc.stdout
     assert os.path.isdir(os.path.join(out, "ads", "ads_customer_rfm", "dt=2024-02-03"))
+
+
+def test_marts_are_compared_on_the_columns_that_they_read(spark, small):
+    out = fresh()
+    jobs.reconcile_analysis_marts(spark, small, out)
+    for side in ("left", "right"):
+        stored = spark.read.parquet(f"{out}/{side}/dwd/dwd_order_detail")
+        assert stored.drop("dt").columns == analysis.MART_INPUTS
+        assert stored.count() == jobs.order_delivery_metrics(spark, small).count()
+
+
+def test_long_rows_are_compared_by_digest(spark):
+    rows = spark.createDataFrame([("a" * 5000, 0.0), ("a" * 5000, -0.0), ("a" * 4999 + "b", 0.0), (None, 0.0)], "text string, x double")
+    assert {len(r[0]) for r in rows.select(prof._row_text(rows, rows.columns)).collect()} == {16}
+    assert tuple(prof.table_profile(rows, "t", ("x",)).first()) == ("t", 4, 2, 1, "x", 3)
